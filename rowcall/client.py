@@ -22,18 +22,26 @@ SessionFactory = Callable[[], requests.Session]
 MASK = "***"
 
 
-def _test_domain(url: str) -> bool:
-    host = requests.utils.urlparse(url).hostname or ""
-    return host == "test" or host.endswith(".test")
+# Names reserved for testing and documentation (RFC 2606, RFC 6761): top-level
+# domains, then second-level domains.
+RESERVED_TLDS = ("test", "example", "invalid")
+RESERVED_DOMAINS = ("example.com", "example.net", "example.org")
+
+
+def _reserved_host(url: str) -> bool:
+    host = (requests.utils.urlparse(url).hostname or "").lower().rstrip(".")
+    names = RESERVED_TLDS + RESERVED_DOMAINS
+    return any(host == n or host.endswith("." + n) for n in names)
 
 
 class _TestDomainRouter(requests.adapters.HTTPAdapter):
-    """Answers hosts under the reserved ``.test`` domain in process.
+    """Answers hosts under reserved test and documentation names in process.
 
-    ``.test`` (RFC 6761) never resolves on a real network, so a call to it
-    could only fail.  Routing it to the bundled test service lets a pipeline
-    that names ``.test`` hosts run end to end without any server; every other
-    host goes through the normal transport.
+    Such names (``.test``, ``.example``, ``.invalid``, ``example.com`` and
+    the like) never reach a real service, so a call to them could only fail.
+    Routing them to the bundled test service lets a pipeline that names them
+    run end to end without any server; every other host goes through the
+    normal transport.
     """
 
     def __init__(self) -> None:
@@ -41,7 +49,7 @@ class _TestDomainRouter(requests.adapters.HTTPAdapter):
         self._service = None
 
     def send(self, request, **kwargs):
-        if _test_domain(request.url):
+        if _reserved_host(request.url):
             if self._service is None:
                 self._service = TestService()
             return self._service.send(request, **kwargs)

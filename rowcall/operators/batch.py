@@ -16,12 +16,14 @@ from __future__ import annotations
 
 import csv
 import io
+import itertools
 import logging
 from typing import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rowcall import client, schema as S
 from rowcall._shipping import ship_package
@@ -94,7 +96,8 @@ def http_batch(
     chunk's rows as dicts; ``request_handler(payload, session, url, headers,
     params, method, connect_ms, read_ms)`` replaces the call.
 
-    Output: ``rowcall.schema.BATCH_RESPONSE_SCHEMA``, one row per chunk.  A
+    Output: ``rowcall.schema.BATCH_RESPONSE_SCHEMA``, one row per chunk,
+    followed by the ``batch_key`` columns (constant within a chunk).  A
     failed call keeps all of its ids and its payload, with the error text.
     """
     what = "http_batch"
@@ -108,6 +111,9 @@ def http_batch(
         S.require_string(df, S.DATA, what)
     keys = [batch_key] if isinstance(batch_key, str) else list(batch_key or [])
     S.require_columns(df, keys, what)
+    clash = sorted(set(keys) & {f.name for f in S.BATCH_RESPONSE_SCHEMA.fields})
+    if clash:
+        raise ValueError(f"{what}: batch key column(s) {clash} clash with response columns")
 
     helpers = [F.col(S.ID).cast("string").alias(_ID_TEXT)]
     if keys:
@@ -131,7 +137,7 @@ def http_batch(
         connect_ms=connect_timeout_ms,
         read_ms=read_timeout_ms,
         size=batch_size,
-        keyed=bool(keys),
+        keys=keys,
     )
     log.info(
         "http_batch url=%s method=%s header_names=%s param_names=%s batch_size=%d",
@@ -142,7 +148,8 @@ def http_batch(
         batch_size,
     )
     ship_package()
-    return source.mapInArrow(settings.run, S.BATCH_RESPONSE_SCHEMA)
+    out_schema = T.StructType(S.BATCH_RESPONSE_SCHEMA.fields + [df.schema[k] for k in keys])
+    return source.mapInArrow(settings.run, out_schema)
 
 
 class _BatchSettings:
@@ -156,10 +163,10 @@ class _BatchSettings:
         chunk: list[dict] = []
         key = None
         for row in rows:
-            if chunk and (len(chunk) >= self.size or (self.keyed and row[_KEY] != key)):
+            if chunk and (len(chunk) >= self.size or (self.keys and row[_KEY] != key)):
                 yield chunk
                 chunk = []
-            if self.keyed:
+            if self.keys:
                 key = row[_KEY]
             chunk.append(row)
         if chunk:
@@ -167,6 +174,8 @@ class _BatchSettings:
 
     def call(self, chunk: list[dict]) -> tuple:
         ids = [r[_ID_TEXT] for r in chunk]
+        key = chunk[0][_KEY] if self.keys else {}
+        tail = tuple(key[k] for k in self.keys)
         handed = [{k: v for k, v in r.items() if k not in (_ID_TEXT, _KEY)} for r in chunk]
         session = self.session()
         try:
@@ -182,13 +191,21 @@ class _BatchSettings:
             failure = ValueError("request handler returned no response")
         if failure is not None:
             text = client.redact(client.error_text(failure), client.secret_variants(self.hidden))
-            return (ids, None, [], None, None, text, elapsed, self.url, payload)
+            return (ids, None, [], None, None, text, elapsed, self.url, payload) + tail
         body, header_list, status, reason = client.response_fields(response)
-        return (ids, body, header_list, status, reason, None, elapsed, self.url, payload)
+        return (ids, body, header_list, status, reason, None, elapsed, self.url, payload) + tail
 
     def run(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        writer = BatchWriter(S.ARROW_BATCH_RESPONSE_SCHEMA)
-        for chunk in self.chunks(iter_rows(batches)):
+        batches = iter(batches)
+        first = next(batches, None)
+        if first is None:
+            return
+        key_fields = []
+        if self.keys:
+            key_type = first.schema.field(_KEY).type
+            key_fields = [key_type.field(k) for k in self.keys]
+        writer = BatchWriter(pa.schema(list(S.ARROW_BATCH_RESPONSE_SCHEMA) + key_fields))
+        for chunk in self.chunks(iter_rows(itertools.chain([first], batches))):
             out = writer.add(self.call(chunk))
             if out is not None:
                 yield out

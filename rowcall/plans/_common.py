@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rowcall import schema as S
 from rowcall.operators.responses import parse_json
+from rowcall.sources.sinks import materialize
 
 # Reply schema of the profile route: {"data": {age, country, full_name, salary}}.
 PROFILE_DDL = "data STRUCT<age: BIGINT, country: STRING, full_name: STRING, salary: BIGINT>"
@@ -53,3 +54,41 @@ def parse_echo(responses: DataFrame) -> DataFrame:
             "body STRING, headers MAP<STRING,STRING>, method STRING, params MAP<STRING,STRING>",
         ),
     )
+
+
+def global_rank(df: DataFrame, order: list[str], name: str = "rn", partitions: int | None = None) -> DataFrame:
+    """Add the 1-based rank of each row in the total order of ``order``.
+
+    No task sees more than its share: rows are range-partitioned and sorted
+    by the order columns, tagged with their partition and position, and
+    written once so that positions are fixed.  A count per partition (one
+    small row each) then gives each partition its offset.  This replaces a
+    window without PARTITION BY, which would pull every row into one task.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    tagged = materialize(
+        ordered.select("*", F.spark_partition_id().alias("__part"), F.monotonically_increasing_id().alias("__mono")),
+        "rank",
+    )
+    counts = dict(tagged.groupBy("__part").count().collect())
+    offsets, running = [], 0
+    for part in range(max(counts, default=-1) + 1):
+        offsets.append(running)
+        running += counts.get(part, 0)
+    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets] or [F.lit(0).cast("long")]), F.col("__part") + 1)
+    position = F.col("__mono") - F.shiftleft(F.col("__part").cast("long"), 33)
+    return tagged.withColumn(name, offset + position + 1).drop("__part", "__mono")
+
+
+def ranked_batches(df: DataFrame, order: list[str], size: int, name: str = "batch_no") -> DataFrame:
+    """Number rows by ``order`` and lay them out for ``http_batch(batch_key=name)``.
+
+    Batch b holds ranks (b * size, (b + 1) * size]; each batch lands whole in
+    one partition, in rank order, and partitions hold many batches, so the
+    calls spread over all tasks.
+    """
+    ranked = global_rank(df, order, "__rank")
+    numbered = ranked.withColumn(name, F.floor((F.col("__rank") - 1) / size).cast("long"))
+    return numbered.repartition(name).sortWithinPartitions(name, "__rank").drop("__rank")
