@@ -102,6 +102,29 @@ def _encode(body: str | None) -> bytes | None:
     return None if body is None else body.encode("utf-8")
 
 
+def header_value(value) -> str | bytes | None:
+    """A header value as a recipient would read it (RFC 9110, section 5.5).
+
+    CR, LF and NUL become spaces and surrounding whitespace is dropped, so a
+    stray line break or padding in the data can neither inject a header nor
+    fail the call.  Text outside Latin-1 is sent as UTF-8 bytes.
+    """
+    if value is None:
+        return None
+    text = str(value).replace("\r", " ").replace("\n", " ").replace("\0", " ").strip()
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return text.encode("utf-8")
+    return text
+
+
+def prepare_headers(headers: dict | None) -> dict | None:
+    if not headers:
+        return None
+    return {name: header_value(value) for name, value in headers.items() if value is not None}
+
+
 def send(
     session: requests.Session,
     method: str,
@@ -125,7 +148,7 @@ def send(
     return session.request(
         verb,
         url,
-        headers=headers or None,
+        headers=prepare_headers(headers),
         params=params or None,
         data=data,
         timeout=_timeouts(connect_ms, read_ms),

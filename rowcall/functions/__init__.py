@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EMPTY_MAP = F.create_map().cast("map<string,string>")
+
+def empty_string_map() -> Column:
+    """An empty ``MAP<STRING,STRING>``."""
+    return F.create_map().cast("map<string,string>")
 
 
 def encode_path_segment(text: Column | str) -> Column:
@@ -49,9 +52,9 @@ def merge_maps(*maps: Column | str) -> Column:
     A NULL map counts as empty; keys compare as exact text.  Keys that a
     later map sets move to that map's position.
     """
-    merged = F.coalesce(_col(maps[0]), _EMPTY_MAP)
+    merged = F.coalesce(_col(maps[0]), empty_string_map())
     for m in maps[1:]:
-        later = F.coalesce(_col(m), _EMPTY_MAP)
+        later = F.coalesce(_col(m), empty_string_map())
         kept = F.map_filter(merged, lambda k, v: ~F.array_contains(F.map_keys(later), k))
         merged = F.map_concat(kept, later)
     return merged
@@ -73,6 +76,7 @@ def first_header(header: Column | str, name: str) -> Column:
 
 
 __all__ = [
+    "empty_string_map",
     "encode_path_segment",
     "raw_url",
     "json_object",

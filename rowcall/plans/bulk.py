@@ -278,7 +278,7 @@ def wrap_payload(before: str, after: str):
         return session.request(
             "POST",
             url,
-            headers=headers or None,
+            headers=client.prepare_headers(headers),
             params=params or None,
             data=body.encode("utf-8"),
             timeout=(connect_ms / 1000.0, read_ms / 1000.0),
@@ -328,3 +328,101 @@ def partition_controlled_batches(
     out = batches.select("batch_no", _n_ids(), F.col(S.STATUS_CODE).alias("status_code"))
     return materialize(out, "partition-controlled-batches")
 
+
+
+# Expected rows of the newline batches: ordered orders cut every 1000 ranks.
+ORDER_NEWLINE_BATCHES_SQL = """
+WITH r AS (
+  SELECT o_orderkey,
+         '{' || concat_ws(',', '"o_orderkey":' || o_orderkey,
+                          CASE WHEN o_orderstatus IS NOT NULL THEN '"o_orderstatus":' || to_json(o_orderstatus)::VARCHAR END)
+             || '}' AS body,
+         row_number() OVER (ORDER BY o_orderkey) AS rn
+  FROM orders)
+SELECT CAST((rn - 1) // 1000 AS BIGINT) AS batch_no,
+       CAST(arg_min(o_orderkey, rn) AS VARCHAR) AS first_id,
+       CAST(count(*) AS INTEGER) AS n_ids,
+       string_agg(body, chr(10) ORDER BY rn) AS payload,
+       string_agg(body, chr(10) ORDER BY rn) AS body_received,
+       200 AS status_code
+FROM r GROUP BY 1
+"""
+
+# Expected rows of the JSON-array batches: one echoed item per event.
+EVENTS_UNBATCHED_SQL = """
+SELECT CAST(event_id AS VARCHAR) AS id, event_type, 200 AS status_code FROM events
+"""
+
+# Expected rows of the CSV uploads: a header line, then RFC 4180 lines by key.
+PART_CSV_BATCHES_SQL = """
+WITH r AS (
+  SELECT p_partkey,
+         concat_ws(',', CAST(p_partkey AS VARCHAR),
+           CASE WHEN p_name IS NULL THEN ''
+                WHEN regexp_matches(p_name, '[,"\\r\\n]') THEN '"' || replace(p_name, '"', '""') || '"'
+                ELSE p_name END,
+           coalesce(CAST(p_size AS VARCHAR), '')) AS line,
+         row_number() OVER (ORDER BY p_partkey) AS rn
+  FROM part)
+SELECT CAST((rn - 1) // 100 AS BIGINT) AS batch_no,
+       CAST(count(*) AS INTEGER) AS n_ids,
+       'p_partkey,p_name,p_size' || chr(10) || string_agg(line, chr(10) ORDER BY rn) AS payload,
+       'p_partkey,p_name,p_size' || chr(10) || string_agg(line, chr(10) ORDER BY rn) AS body_received,
+       200 AS status_code
+FROM r GROUP BY 1
+"""
+
+# Nation names cut into batches of ten by key, shared by the method checks.
+_NATION_BATCHES = """(
+  SELECT CAST((rn - 1) // 10 AS INTEGER) AS batch_no,
+         string_agg(coalesce(n_name, 'null'), chr(10) ORDER BY rn) AS names,
+         CAST(count(*) AS INTEGER) AS n_ids
+  FROM (SELECT n_name, row_number() OVER (ORDER BY n_nationkey) AS rn FROM nation)
+  GROUP BY 1)"""
+
+# Expected rows of the write-verb batches: the payload is sent and echoed.
+NATION_WRITE_BATCHES_SQL = f"""
+SELECT m.method, b.batch_no, m.method AS method_received, b.names AS body_received,
+       b.names AS data, 200 AS status_code
+FROM {_NATION_BATCHES} b, (VALUES ('POST'), ('PUT'), ('DELETE')) m(method)
+"""
+
+# Expected rows of the read-verb batches: the payload is recorded, not sent.
+NATION_READ_BATCHES_SQL = f"""
+SELECT m.method, b.batch_no, 0 AS received_length, b.names AS data, b.n_ids, 200 AS status_code
+FROM {_NATION_BATCHES} b, (VALUES ('GET'), ('HEAD'), ('OPTIONS')) m(method)
+"""
+
+# Expected rows of the batch timeouts: the slow route times out for everyone.
+SUPPLIER_BATCH_TIMEOUTS_SQL = """
+SELECT 'http://api.test/slow/' || ms AS url, s_suppkey,
+       CASE WHEN ms = 500 THEN 200 END AS status_code, ms = 5000 AS timed_out, true AS in_payload
+FROM supplier, (VALUES (500), (5000)) t(ms)
+"""
+
+# Expected rows of the batch failures: every customer kept once per run.
+CUSTOMER_BATCH_FAILURES_SQL = """
+SELECT 'http://api.test/' || route AS url, c_custkey,
+       CASE WHEN route = 'status/503' THEN 503 END AS status_code, route = 'fail' AS error_present,
+       true AS in_payload
+FROM customer, (VALUES ('status/503'), ('fail')) t(route)
+"""
+
+# Expected rows of the wrapping batch handler: batches of 40 suppliers by key.
+SUPPLIER_WRAPPED_BATCHES_SQL = """
+WITH b AS (
+  SELECT CAST((rn - 1) // 40 AS BIGINT) AS batch_no,
+         string_agg(coalesce(s_name, 'null'), chr(10) ORDER BY rn) AS payload
+  FROM (SELECT s_name, row_number() OVER (ORDER BY s_suppkey) AS rn FROM supplier)
+  GROUP BY 1)
+SELECT batch_no, 'BEGIN' || chr(10) || payload || chr(10) || 'END' AS body_received,
+       payload AS data, 200 AS status_code
+FROM b
+"""
+
+# Expected rows of the partition-controlled batches: cuts every 3000 ranks.
+EVENT_BATCH_SIZES_SQL = """
+SELECT CAST((rn - 1) // 3000 AS BIGINT) AS batch_no, CAST(count(*) AS INTEGER) AS n_ids, 200 AS status_code
+FROM (SELECT row_number() OVER (ORDER BY event_id, event_type, ts) AS rn FROM events)
+GROUP BY 1
+"""

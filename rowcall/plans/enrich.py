@@ -389,3 +389,89 @@ def bulk_people_unbatch(
         F.col(S.STATUS_CODE).alias("status_code"),
     )
     return materialize(out, "bulk-people-unbatch")
+
+
+# Expected rows of the POST enrichment (DuckDB SQL over the same tables): the
+# profile service answers every person, joining the names as sent.
+PEOPLE_PROFILES_SQL = """
+SELECT person_id,
+       coalesce(first_name, '') || coalesce(last_name, '') AS full_name,
+       country,
+       CAST(25 AS BIGINT) AS age,
+       CAST(25000 AS DOUBLE) AS salary,
+       200 AS status_code
+FROM people
+"""
+
+# Expected rows of the session enrichment: the POST rows plus the request URL.
+PEOPLE_PROFILES_WITH_URL_SQL = """
+SELECT person_id,
+       coalesce(first_name, '') || coalesce(last_name, '') AS full_name,
+       country,
+       CAST(25 AS BIGINT) AS age,
+       CAST(25000 AS DOUBLE) AS salary,
+       200 AS status_code,
+       'http://api.test/person' AS url
+FROM people
+"""
+
+# Expected rows of the GET enrichment: nothing is sent for a NULL name part.
+PEOPLE_PROFILES_BY_PATH_SQL = """
+SELECT person_id,
+       CASE WHEN sent THEN first_name || last_name END AS full_name,
+       CASE WHEN sent THEN country END AS country,
+       CASE WHEN sent THEN CAST(25 AS BIGINT) END AS age,
+       CASE WHEN sent THEN CAST(25000 AS DOUBLE) END AS salary,
+       CASE WHEN sent THEN 200 END AS status_code
+FROM (SELECT *, first_name IS NOT NULL AND last_name IS NOT NULL AND country IS NOT NULL AS sent FROM people)
+"""
+
+# Expected rows of the per-row-maps enrichment: replies beside the request's
+# URL, exact body and the three maps rendered as {key -> value}.
+PEOPLE_PROFILES_WITH_MAPS_SQL = """
+SELECT person_id,
+       coalesce(first_name, '') || coalesce(last_name, '') AS full_name,
+       country,
+       CAST(25 AS BIGINT) AS age,
+       CAST(25000 AS DOUBLE) AS salary,
+       200 AS status_code,
+       'http://api.test/person' AS http_request_url,
+       '{"first_name":' || coalesce(to_json(first_name)::VARCHAR, 'null')
+         || ',"last_name":' || coalesce(to_json(last_name)::VARCHAR, 'null')
+         || ',"country":' || coalesce(to_json(country)::VARCHAR, 'null') || '} ' AS http_payload,
+       '{data -> ' || coalesce(first_name, 'null') || '}' AS http_request_headers,
+       '{params -> ' || coalesce(last_name, 'null') || '}' AS http_request_params,
+       '{hidden_params -> ' || coalesce(country, 'null') || '}' AS http_request__hidden_params
+FROM people
+"""
+
+# Expected rows of the customer enrichment: customers with a nation, names
+# joined without the '#', the nation as country.
+CUSTOMER_PROFILES_SQL = """
+SELECT c_custkey,
+       replace(c_name, '#', '') AS full_name,
+       n_name AS country,
+       CAST(25 AS BIGINT) AS age,
+       CAST(25000 AS DOUBLE) AS salary,
+       200 AS status_code,
+       c_mktsegment
+FROM customer JOIN nation ON c_nationkey = n_nationkey
+"""
+
+# Expected rows of the SQL-sourced enrichment: people with a country.
+PEOPLE_WITH_COUNTRY_PROFILES_SQL = """
+SELECT person_id,
+       coalesce(first_name, '') || coalesce(last_name, '') AS full_name,
+       country,
+       CAST(25 AS BIGINT) AS age,
+       CAST(25000 AS DOUBLE) AS salary,
+       200 AS status_code
+FROM people
+WHERE country IS NOT NULL
+"""
+
+# Expected rows of the bulk unbatching: each person's stored fields, echoed.
+PEOPLE_ECHOED_SQL = """
+SELECT CAST(person_id AS VARCHAR) AS id, first_name, last_name, country, 200 AS status_code
+FROM people
+"""

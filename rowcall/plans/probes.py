@@ -241,7 +241,7 @@ def patch_with_column(column: str):
         return session.request(
             "PATCH",
             url,
-            headers=headers or None,
+            headers=client.prepare_headers(headers),
             params=params or None,
             data=None if body is None else str(body).encode("utf-8"),
             timeout=(connect_ms / 1000.0, read_ms / 1000.0),
@@ -435,3 +435,149 @@ def http_hidden_params(
         "secret_in_url",
     )
     return materialize(out, "http-hidden-params")
+
+
+# JSON object of a person's names and country with NULL fields left out, as
+# DuckDB SQL; shared by the expected-row queries below.
+_PERSON_JSON = """'{' || concat_ws(',',
+    CASE WHEN first_name IS NOT NULL THEN '"first_name":' || to_json(first_name)::VARCHAR END,
+    CASE WHEN last_name IS NOT NULL THEN '"last_name":' || to_json(last_name)::VARCHAR END,
+    CASE WHEN country IS NOT NULL THEN '"country":' || to_json(country)::VARCHAR END) || '}'"""
+
+# Expected rows of the GET lookup: the decoded path is the stored text.
+CUSTOMER_PATH_LOOKUP_SQL = """
+SELECT c_custkey, c_name AS full_name, n_name AS country, 200 AS status_code, '' AS data
+FROM customer JOIN nation ON c_nationkey = n_nationkey
+"""
+
+# Expected rows of the POST body check: the body arrives byte for byte.
+PEOPLE_BODY_ECHO_SQL = f"""
+SELECT person_id, 'POST' AS method_received, {_PERSON_JSON} AS body_received,
+       {_PERSON_JSON} AS data, 200 AS status_code
+FROM people
+"""
+
+# Expected rows of the PUT document check: digests of the text itself.
+DOCUMENT_DIGESTS_SQL = """
+SELECT doc_id, 'PUT' AS method_received, md5(text) AS body_md5, md5(text) AS data_md5, 200 AS status_code
+FROM documents
+"""
+
+# Expected rows of the DELETE check: the JSON body arrives and is echoed.
+SUPPLIER_DELETE_ECHO_SQL = """
+SELECT s_suppkey, 'DELETE' AS method_received, body AS body_received, body AS data, 200 AS status_code
+FROM (SELECT s_suppkey, '{"s_suppkey":' || s_suppkey || ',"s_name":' || to_json(s_name)::VARCHAR || '}' AS body
+      FROM supplier)
+"""
+
+# Expected rows of the HEAD and OPTIONS page probes.
+PAGE_PROBE_SQL = """
+SELECT page_id, 200 AS status_code, 'GET, POST, PUT, DELETE, HEAD, OPTIONS' AS allow,
+       '' AS body, '' AS data, url
+FROM pages
+"""
+
+# Expected rows of the invalid-verb request: one error row per nation.
+INVALID_METHOD_SQL = """
+SELECT n_nationkey, 'Invalid Method: PATCH' AS error, CAST(NULL AS INTEGER) AS status_code,
+       CAST(NULL AS VARCHAR) AS body, 0 AS header_count, '' AS data
+FROM nation
+"""
+
+# Expected rows of the response capture.
+SUPPLIER_RESPONSE_CAPTURE_SQL = """
+SELECT s_suppkey, 200 AS status_code, 'OK' AS status_msg, ['a', 'b'] AS x_tag,
+       'http://api.test/echo?src=' || s_suppkey AS url, s_name AS data, true AS elapsed_ok,
+       CAST(NULL AS VARCHAR) AS error
+FROM supplier
+"""
+
+# Expected rows of the error-status check: the code chosen by key, body kept.
+CUSTOMER_STATUS_ROWS_SQL = """
+SELECT c_custkey, code AS status_code, '{"code":' || code || '}' AS body, CAST(NULL AS VARCHAR) AS error
+FROM (SELECT c_custkey, [200, 404, 500, 503][c_custkey % 4 + 1] AS code FROM customer)
+"""
+
+# Expected rows of the failure check: every tenth customer fails.
+CUSTOMER_FAILURE_ROWS_SQL = """
+SELECT c_custkey, failed,
+       CASE WHEN failed THEN NULL ELSE 200 END AS status_code,
+       CASE WHEN failed THEN 0 ELSE 2 END AS header_count,
+       CASE WHEN failed THEN 'refused: http://api.test/fail?key=' || c_custkey END AS error
+FROM (SELECT c_custkey, c_custkey % 10 = 0 AS failed FROM customer)
+"""
+
+# Expected rows of the custom PATCH handler.
+PART_PATCH_ECHO_SQL = """
+SELECT p_partkey, 'PATCH' AS method_received, p_name AS body_received, 200 AS status_code, '' AS data
+FROM part
+"""
+
+# Expected rows of the timeout check: slower than the 1 s read timeout fails.
+SLOW_REQUEST_OUTCOMES_SQL = """
+SELECT CAST(id AS VARCHAR) AS __ID__, ms, ms > 1000 AS timed_out,
+       CASE WHEN ms > 1000 THEN NULL ELSE 200 END AS status_code, ms <= 1000 AS error_is_null
+FROM (SELECT DISTINCT __ID__ AS id,
+             CAST(regexp_extract(__URL__, '^http://api\\.test/slow/([0-9]+)$', 1) AS INTEGER) AS ms
+      FROM request_queue
+      WHERE regexp_full_match(__URL__, 'http://api\\.test/slow/[0-9]+'))
+"""
+
+# Expected rows of the session chunks: calls numbered within chunks of 7 by key.
+SUPPLIER_SESSION_CALLS_SQL = """
+SELECT s_suppkey, 200 AS status_code, CAST((row_number() OVER (ORDER BY s_suppkey) - 1) % 7 + 1 AS INTEGER) AS call_number
+FROM supplier
+"""
+
+# Requests of the header, param and secret checks: distinct ids with a URL.
+_ECHO_QUEUE = """(SELECT DISTINCT ON (__ID__) * FROM request_queue WHERE __URL__ IS NOT NULL)"""
+
+# Expected rows of the header merge: the row's value when it sets the name.
+HEADER_MERGE_SQL = f"""
+WITH q AS (SELECT __ID__, coalesce(__HEADERS__, MAP {{}}::MAP(VARCHAR, VARCHAR)) AS h FROM {_ECHO_QUEUE}),
+names AS (
+  SELECT __ID__, h, unnest(['accept', 'x-static']) AS k FROM q
+  UNION
+  SELECT __ID__, h, unnest(map_keys(h)) AS k FROM q
+)
+SELECT CAST(__ID__ AS VARCHAR) AS __ID__, k AS header_name,
+       CASE WHEN list_contains(map_keys(h), k) THEN h[k]
+            WHEN k = 'accept' THEN 'application/json' ELSE 's1' END AS header_value
+FROM names
+"""
+
+# Expected rows of the param merge.
+PARAM_MERGE_SQL = f"""
+WITH q AS (SELECT __ID__, coalesce(__PARAMS__, MAP {{}}::MAP(VARCHAR, VARCHAR)) AS p FROM {_ECHO_QUEUE}),
+names AS (
+  SELECT __ID__, p, unnest(['lang', 'format']) AS k FROM q
+  UNION
+  SELECT __ID__, p, unnest(map_keys(p)) AS k FROM q
+)
+SELECT CAST(__ID__ AS VARCHAR) AS __ID__, k AS param_name,
+       CASE WHEN list_contains(map_keys(p), k) THEN p[k]
+            WHEN k = 'lang' THEN 'en' ELSE 'json' END AS param_value,
+       'http://api.test/echo' AS url
+FROM names
+"""
+
+# Expected rows of the hidden-param check, by four-level precedence.
+HIDDEN_PARAMS_SQL = f"""
+WITH q AS (
+  SELECT __ID__, coalesce(__PARAMS__, MAP {{}}::MAP(VARCHAR, VARCHAR)) AS p,
+         coalesce(__HIDDEN_PARAMS__, MAP {{}}::MAP(VARCHAR, VARCHAR)) AS hp
+  FROM {_ECHO_QUEUE}),
+names AS (
+  SELECT __ID__, p, hp, unnest(['username', 'lang', 'api_key']) AS k FROM q
+  UNION SELECT __ID__, p, hp, unnest(map_keys(p)) AS k FROM q
+  UNION SELECT __ID__, p, hp, unnest(map_keys(hp)) AS k FROM q
+)
+SELECT CAST(__ID__ AS VARCHAR) AS __ID__, k AS param_name,
+       CASE WHEN list_contains(map_keys(hp), k) THEN hp[k]
+            WHEN k = 'username' THEN 'svc_hidden'
+            WHEN k = 'api_key' THEN 'tk_static'
+            WHEN list_contains(map_keys(p), k) THEN p[k]
+            WHEN k = 'lang' THEN 'en' END AS param_value,
+       false AS secret_in_url
+FROM names
+"""

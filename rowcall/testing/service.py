@@ -40,6 +40,10 @@ def _json(value) -> bytes:
     return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False).encode("utf-8")
 
 
+def _text(value) -> str:
+    return value.decode("utf-8", errors="replace") if isinstance(value, bytes) else value
+
+
 def _profile(full_name, country) -> bytes:
     return _json({"data": {"age": PROFILE_AGE, "country": country, "full_name": full_name, "salary": PROFILE_SALARY}})
 
@@ -61,7 +65,7 @@ class TestService(HTTPAdapter):
             body = body.encode("utf-8")
         read_s = timeout[1] if isinstance(timeout, tuple) else timeout
         route = segments[0] if segments else ""
-        has_token = request.headers.get("Authorization") == f"Bearer {TOKEN}"
+        has_token = _text(request.headers.get("Authorization")) == f"Bearer {TOKEN}"
 
         if route == "person" and len(segments) == 1 and method == "POST":
             try:
@@ -87,7 +91,7 @@ class TestService(HTTPAdapter):
             received = body.decode("utf-8", errors="replace") if body is not None else None
             echo = {
                 "body": received,
-                "headers": {k.lower(): v for k, v in request.headers.items()},
+                "headers": {k.lower(): _text(v) for k, v in request.headers.items()},
                 "method": method,
                 "params": dict(parse_qsl(parts.query, keep_blank_values=True)),
             }
