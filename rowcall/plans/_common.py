@@ -92,3 +92,14 @@ def ranked_batches(df: DataFrame, order: list[str], size: int, name: str = "batc
     ranked = global_rank(df, order, "__rank")
     numbered = ranked.withColumn(name, F.floor((F.col("__rank") - 1) / size).cast("long"))
     return numbered.repartition(name).sortWithinPartitions(name, "__rank").drop("__rank")
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
+    """Broadcast a configuration table only after checking its size.
+
+    Counting a small table is cheap and proves the bound; above ``max_rows``
+    the table is joined like any other and the optimizer picks the strategy.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
