@@ -13,6 +13,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
@@ -53,13 +54,22 @@ def materialize(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
     return spark.read.schema(df.schema).parquet(target)
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a readable Parquet table exists at ``path``."""
+    try:
+        spark.read.parquet(path).schema
+    except AnalysisException:
+        return False
+    return True
+
+
 def append(df: DataFrame, path: str) -> DataFrame:
     """Append ``df`` to the Parquet table at ``path`` and return just those rows.
 
-    The rows are first written to a run folder beside the table, then copied
-    into it, so the return value holds exactly this run's rows.
+    The rows are first written to a run folder, then copied into the table,
+    so the return value holds exactly this run's rows and a failed run never
+    leaves half its calls in the table.
     """
-    spark = df.sparkSession
     written = materialize(df, "append")
     written.write.mode("append").parquet(path)
     return written
