@@ -41,17 +41,24 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex}")
 
 
-def materialize(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
+def materialize(
+    df: DataFrame, name: str, path: str | None = None, partition_by: list[str] | None = None
+) -> DataFrame:
     """Write ``df`` once as Parquet and return a DataFrame reading it back.
 
     Downstream actions, sorts and joins then read the written rows instead
     of re-running the plan (and its calls).  Task retries of the write may
-    still call again, so delivery stays at least once.
+    still call again, so delivery stays at least once.  ``partition_by``
+    writes one folder per value, which later filters on those columns prune.
     """
     spark = df.sparkSession
     target = path or run_folder(spark, name)
-    df.write.mode("errorifexists").parquet(target)
-    return spark.read.schema(df.schema).parquet(target)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(target)
+    read = spark.read.schema(df.schema).parquet(target)
+    return read.select(*df.columns)
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
