@@ -1,0 +1,122 @@
+"""A per-partition call journal that keeps task retries from calling twice.
+
+Spark re-runs a task when it fails, when its executor is lost, or when it is
+slow and speculation starts a second copy.  Each attempt of a partition
+appends to its own file in ``<journal>/part-<n>/``: a ``claim`` line before a
+call and a ``result`` line after it.  Before calling, an attempt consults
+what its siblings wrote:
+
+- an id with a result is answered: that response is returned, not sent again;
+- an id a sibling claimed first is awaited until its result appears; when
+  two attempts claim at once, the lower attempt number calls and the other
+  waits;
+- if no result appears within the wait (the sibling died mid-call), the call
+  is made, since nobody can know whether the first one arrived.
+
+Without speculation, attempts of a partition never overlap, so an attempt
+reads its siblings' files once, when it starts.  With speculation it looks
+again before every call.  The journal lives under the session's shared
+checkpoint folder, so attempts on different executors see each other; the
+folder must be a file system path (local, NFS or HDFS).
+"""
+
+from __future__ import annotations
+
+import json
+import os
+import threading
+import time
+import uuid
+
+from pyarrow import fs as pafs
+
+CLAIM = "claim"
+RESULT = "result"
+
+
+def _filesystem(root: str) -> tuple[pafs.FileSystem, str]:
+    if "://" in root:
+        return pafs.FileSystem.from_uri(root)
+    return pafs.LocalFileSystem(), os.path.abspath(root)
+
+
+class Journal:
+    """The journal of one task attempt for one partition."""
+
+    def __init__(self, root: str, partition: int, attempt: int, wait_s: float, watch: bool = True) -> None:
+        self.fs, base = _filesystem(root)
+        self.folder = f"{base}/part-{partition:05d}"
+        self.fs.create_dir(self.folder, recursive=True)
+        self.attempt = attempt
+        self.wait_s = wait_s
+        self.watch = watch
+        self.path = f"{self.folder}/attempt-{attempt:03d}-{uuid.uuid4().hex}.jsonl"
+        self._out = self.fs.open_output_stream(self.path)
+        self._lock = threading.Lock()
+        self._offsets: dict[str, int] = {}
+        self.results: dict[str, list] = {}
+        self.claims: dict[str, int] = {}
+        self.refresh()
+
+    def refresh(self) -> None:
+        """Read what sibling attempts appended since the last look."""
+        with self._lock:
+            self._refresh()
+
+    def _refresh(self) -> None:
+        selector = pafs.FileSelector(self.folder)
+        for info in self.fs.get_file_info(selector):
+            if info.path == self.path or not info.path.endswith(".jsonl"):
+                continue
+            start = self._offsets.get(info.path, 0)
+            if info.size is None or info.size <= start:
+                continue
+            with self.fs.open_input_file(info.path) as handle:
+                handle.seek(start)
+                chunk = handle.read(info.size - start).decode("utf-8")
+            complete = chunk.rfind("\n") + 1
+            self._offsets[info.path] = start + len(chunk[:complete].encode("utf-8"))
+            for line in chunk[:complete].splitlines():
+                entry = json.loads(line)
+                if entry["kind"] == RESULT:
+                    self.results[entry["id"]] = entry["row"]
+                else:
+                    holder = self.claims.get(entry["id"])
+                    self.claims[entry["id"]] = entry["attempt"] if holder is None else min(holder, entry["attempt"])
+
+    def _append(self, entry: dict) -> None:
+        with self._lock:
+            self._out.write((json.dumps(entry) + "\n").encode("utf-8"))
+            self._out.flush()
+
+    def answered(self, rid: str) -> list | None:
+        """A sibling's response for ``rid``, or None when this attempt should call."""
+        if self.watch:
+            self.refresh()
+        if rid in self.results:
+            return list(self.results[rid])
+        holder = self.claims.get(rid)
+        if holder is None:
+            self._append({"kind": CLAIM, "id": rid, "attempt": self.attempt})
+            if not self.watch:
+                return None
+            self.refresh()
+            if rid in self.results:
+                return list(self.results[rid])
+            holder = self.claims.get(rid)
+            if holder is None or holder > self.attempt:
+                return None
+        deadline = time.monotonic() + self.wait_s
+        while time.monotonic() < deadline:
+            time.sleep(0.05)
+            self.refresh()
+            if rid in self.results:
+                return list(self.results[rid])
+        return None
+
+    def record(self, rid: str, row: tuple) -> None:
+        """Journal the nine response fields of ``rid``."""
+        self._append({"kind": RESULT, "id": rid, "row": list(row)})
+
+    def close(self) -> None:
+        self._out.close()

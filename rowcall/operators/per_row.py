@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 from rowcall import client, schema as S
 from rowcall._shipping import ship_package
 from rowcall.operators._rows import BatchWriter, iter_rows
+from rowcall.operators.journal import Journal
 
 log = logging.getLogger("rowcall.http")
 
@@ -68,6 +69,8 @@ def http_request(
     thread_pool_size: int = 1,
     batch_size: int = 5000,
     carry: Sequence[str] = (),
+    journal: str | None = None,
+    journal_wait_ms: int = 120000,
 ) -> DataFrame:
     """Send one request per row and return one response row per input row.
 
@@ -92,6 +95,12 @@ def http_request(
     call saves joining the responses back to their source, a shuffle of both
     sides at scale.
 
+    ``journal`` names a shared folder (``rowcall.operators.journal``) where
+    each task attempt records its calls, so that a retried or speculative
+    attempt of the same partition returns the recorded response instead of
+    calling again; ``journal_wait_ms`` bounds how long an attempt waits for
+    a sibling's call in flight.
+
     Output: ``rowcall.schema.RESPONSE_SCHEMA``.  A reply of any status is an
     ordinary row with a NULL ``__ERROR__``; an exception becomes a row with a
     NULL status, an empty header map and the error text.
@@ -144,6 +153,9 @@ def http_request(
         pool=thread_pool_size,
         per_session=batch_size,
         carry=carry,
+        journal=journal,
+        journal_wait_s=journal_wait_ms / 1000.0,
+        journal_watch=df.sparkSession.sparkContext.getConf().get("spark.speculation", "false").lower() == "true",
     )
     log.info(
         "http_request method=%s header_names=%s param_names=%s hidden_param_names=%s pool=%d per_session=%d",
@@ -168,7 +180,20 @@ class _Settings:
     def __repr__(self) -> str:
         return "<rowcall http_request settings>"
 
-    def call(self, row: dict, session) -> tuple:
+    def call(self, row: dict, session, journal=None) -> tuple:
+        carried = tuple(row[c] for c in self.carry)
+        rid = row[_ID_TEXT]
+        if journal is None or rid is None:
+            return self._call(row, session) + carried
+        recorded = journal.answered(rid)
+        if recorded is not None:
+            recorded[2] = [tuple(pair) for pair in recorded[2]]
+            return tuple(recorded) + carried
+        result = self._call(row, session)
+        journal.record(rid, result)
+        return result + carried
+
+    def _call(self, row: dict, session) -> tuple:
         rid = row[_ID_TEXT]
         url = row[_URL_TEXT]
         method = self.method if self.method is not None else row.get(_METHOD)
@@ -176,10 +201,9 @@ class _Settings:
         connect = self.connect_ms if self.connect_ms is not None else row.get(_CONNECT)
         read = self.read_ms if self.read_ms is not None else row.get(_READ)
         echoed = row.get(S.DATA) if verb in S.METHODS_WITH_BODY else ""
-        carried = tuple(row[c] for c in self.carry)
         if rid is None or url is None:
             missing = S.ID if rid is None else S.URL
-            return (rid, None, [], None, None, f"missing {missing}: nothing sent", 0, url, echoed) + carried
+            return (rid, None, [], None, None, f"missing {missing}: nothing sent", 0, url, echoed)
         headers = {**self.headers, **(row.get(S.HEADERS) or {})}
         params = {**self.params, **(row.get(S.PARAMS) or {})}
         hidden = {**self.hidden, **(row.get(S.HIDDEN_PARAMS) or {})}
@@ -196,9 +220,9 @@ class _Settings:
         if failure is not None:
             secrets = client.secret_variants(hidden.values())
             text = client.redact(client.error_text(failure), secrets)
-            return (rid, None, [], None, None, text, elapsed, url, echoed) + carried
+            return (rid, None, [], None, None, text, elapsed, url, echoed)
         body, header_list, status, reason = client.response_fields(response)
-        return (rid, body, header_list, status, reason, None, elapsed, url, echoed) + carried
+        return (rid, body, header_list, status, reason, None, elapsed, url, echoed)
 
     def run(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = iter(batches)
@@ -208,16 +232,31 @@ class _Settings:
         fields = list(S.ARROW_RESPONSE_SCHEMA) + [first.schema.field(c) for c in self.carry]
         writer = BatchWriter(pa.schema(fields))
         rows = iter_rows(itertools.chain([first], batches))
-        results = self._serial(rows) if self.pool == 1 else self._threaded(rows)
-        for result in results:
-            out = writer.add(result)
-            if out is not None:
-                yield out
+        journal = self._open_journal()
+        try:
+            results = self._serial(rows, journal) if self.pool == 1 else self._threaded(rows, journal)
+            for result in results:
+                out = writer.add(result)
+                if out is not None:
+                    yield out
+        finally:
+            if journal is not None:
+                journal.close()
         out = writer.flush()
         if out is not None:
             yield out
 
-    def _serial(self, rows: Iterator[dict]) -> Iterator[tuple]:
+    def _open_journal(self):
+        if not self.journal:
+            return None
+        from pyspark import TaskContext
+
+        context = TaskContext.get()
+        return Journal(
+            self.journal, context.partitionId(), context.attemptNumber(), self.journal_wait_s, self.journal_watch
+        )
+
+    def _serial(self, rows: Iterator[dict], journal=None) -> Iterator[tuple]:
         session, used = None, 0
         try:
             for row in rows:
@@ -226,12 +265,12 @@ class _Settings:
                         session.close()
                     session, used = self.session(), 0
                 used += 1
-                yield self.call(row, session)
+                yield self.call(row, session, journal)
         finally:
             if session is not None:
                 session.close()
 
-    def _threaded(self, rows: Iterator[dict]) -> Iterator[tuple]:
+    def _threaded(self, rows: Iterator[dict], journal=None) -> Iterator[tuple]:
         local = threading.local()
         opened: list = []
         lock = threading.Lock()
@@ -245,7 +284,7 @@ class _Settings:
                 with lock:
                     opened.append(state["session"])
             state["used"] += 1
-            return self.call(row, state["session"])
+            return self.call(row, state["session"], journal)
 
         window = self.pool * 4
         pending: deque = deque()

@@ -20,7 +20,7 @@ from rowcall.functions import encode_path_segment, json_object, merge_maps, rend
 from rowcall.operators.per_row import http_request
 from rowcall.plans import SERVICE_URL
 from rowcall.plans._common import broadcast_if_small
-from rowcall.sources.sinks import append, materialize, table_exists
+from rowcall.sources.sinks import append, materialize, run_folder, table_exists
 from rowcall.sources.tables import read_table
 
 DEFAULT_BATCH_SIZE = 5000
@@ -165,6 +165,7 @@ def dispatch_requests(
     session: client.SessionFactory = client.new_session,
     thread_pool_size: int = 4,
     carry: list[str] | None = None,
+    journal: str | None = None,
 ) -> DataFrame:
     """Send queue rows already joined to their endpoint settings.
 
@@ -193,6 +194,7 @@ def dispatch_requests(
         read_timeout_ms=F.col("read_timeout_ms"),
         thread_pool_size=thread_pool_size,
         carry=["endpoint_id", *(carry or [])],
+        journal=journal,
     )
 
 
@@ -203,23 +205,50 @@ def dispatch_request_queue(
     session: client.SessionFactory = client.new_session,
     thread_pool_size: int = 4,
     log_path: str | None = None,
+    journal: str | None = None,
 ) -> DataFrame:
     """Send every queued request once to its endpoint; land every outcome in the log.
 
     Copies of an ``__ID__`` are sent once; rows without a URL or of a
     disabled (or unknown) endpoint are not sent (``quarantine_invalid_requests``
     lists them).  The responses are appended to ``log_path`` when given,
-    else written to a new run folder, and returned.
+    else written to a new run folder, and returned.  ``journal`` turns on
+    the call journal that keeps task retries from calling twice.
     """
     queue = read_table(spark, tables_dir, "request_queue")
     unique = distinct_requests(queue, call_partitions(spark))
     requests = sendable(unique, _endpoints(spark, tables_dir))
-    responses = dispatch_requests(requests, session=session, thread_pool_size=thread_pool_size)
+    responses = dispatch_requests(requests, session=session, thread_pool_size=thread_pool_size, journal=journal)
     if log_path:
         return append(responses, log_path)
     return materialize(responses, "dispatch-responses")
 
 
+def delivery_once_under_task_retries(
+    spark: SparkSession,
+    tables_dir: str,
+    *,
+    session: client.SessionFactory = client.new_session,
+    thread_pool_size: int = 4,
+    log_path: str | None = None,
+) -> DataFrame:
+    """Dispatch the queue so that retried and speculative tasks never call twice.
+
+    The dispatch runs with a call journal in a new folder under the shared
+    checkpoint folder: a task attempt that finds a request answered by an
+    earlier attempt of its partition returns that response instead of
+    sending the request again.
+    """
+    return dispatch_request_queue(
+        spark,
+        tables_dir,
+        session=session,
+        thread_pool_size=thread_pool_size,
+        log_path=log_path,
+        journal=run_folder(spark, "call-journal"),
+    )
+
+
 def resume_dispatch_after_stop(
     spark: SparkSession,
     tables_dir: str,
