@@ -216,7 +216,7 @@ def _unbatched_outcomes(batches: DataFrame, source: DataFrame, key: str, text: s
         F.col(S.URL).alias("url"),
         key,
         F.col(S.STATUS_CODE).alias("status_code"),
-        F.array_contains(F.split(F.col(S.DATA), "\n", -1), F.col(text)).alias("in_payload"),
+        F.array_contains(F.split(F.col(S.DATA), "\n", -1), F.coalesce(F.col(text), F.lit("null"))).alias("in_payload"),
         F.col(S.ERROR),
     )
 

@@ -446,10 +446,11 @@ FROM people
 """
 
 # Expected rows of the customer enrichment: customers with a nation, names
-# joined without the '#', the nation as country.
+# joined without the '#' (empty when the customer has no name), the nation as
+# country.
 CUSTOMER_PROFILES_SQL = """
 SELECT c_custkey,
-       replace(c_name, '#', '') AS full_name,
+       replace(coalesce(c_name, ''), '#', '') AS full_name,
        n_name AS country,
        CAST(25 AS BIGINT) AS age,
        CAST(25000 AS DOUBLE) AS salary,

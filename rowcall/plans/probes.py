@@ -444,10 +444,16 @@ _PERSON_JSON = """'{' || concat_ws(',',
     CASE WHEN last_name IS NOT NULL THEN '"last_name":' || to_json(last_name)::VARCHAR END,
     CASE WHEN country IS NOT NULL THEN '"country":' || to_json(country)::VARCHAR END) || '}'"""
 
-# Expected rows of the GET lookup: the decoded path is the stored text.
+# Expected rows of the GET lookup: the decoded path is the stored text; a NULL
+# name or nation leaves the URL NULL and nothing is sent.
 CUSTOMER_PATH_LOOKUP_SQL = """
-SELECT c_custkey, c_name AS full_name, n_name AS country, 200 AS status_code, '' AS data
-FROM customer JOIN nation ON c_nationkey = n_nationkey
+SELECT c_custkey,
+       CASE WHEN sent THEN c_name END AS full_name,
+       CASE WHEN sent THEN n_name END AS country,
+       CASE WHEN sent THEN 200 END AS status_code,
+       '' AS data
+FROM (SELECT *, c_name IS NOT NULL AND n_name IS NOT NULL AS sent
+      FROM customer JOIN nation ON c_nationkey = n_nationkey)
 """
 
 # Expected rows of the POST body check: the body arrives byte for byte.
@@ -466,14 +472,19 @@ FROM documents
 # Expected rows of the DELETE check: the JSON body arrives and is echoed.
 SUPPLIER_DELETE_ECHO_SQL = """
 SELECT s_suppkey, 'DELETE' AS method_received, body AS body_received, body AS data, 200 AS status_code
-FROM (SELECT s_suppkey, '{"s_suppkey":' || s_suppkey || ',"s_name":' || to_json(s_name)::VARCHAR || '}' AS body
+FROM (SELECT s_suppkey,
+             '{' || concat_ws(',', '"s_suppkey":' || s_suppkey,
+                              CASE WHEN s_name IS NOT NULL THEN '"s_name":' || to_json(s_name)::VARCHAR END) || '}' AS body
       FROM supplier)
 """
 
-# Expected rows of the HEAD and OPTIONS page probes.
+# Expected rows of the HEAD and OPTIONS page probes; a page without a URL is
+# an error row and nothing is sent.
 PAGE_PROBE_SQL = """
-SELECT page_id, 200 AS status_code, 'GET, POST, PUT, DELETE, HEAD, OPTIONS' AS allow,
-       '' AS body, '' AS data, url
+SELECT page_id,
+       CASE WHEN url IS NOT NULL THEN 200 END AS status_code,
+       CASE WHEN url IS NOT NULL THEN 'GET, POST, PUT, DELETE, HEAD, OPTIONS' END AS allow,
+       CASE WHEN url IS NOT NULL THEN '' END AS body, '' AS data, url
 FROM pages
 """
 
