@@ -56,9 +56,17 @@ class _TestDomainRouter(requests.adapters.HTTPAdapter):
         return super().send(request, **kwargs)
 
 
-def new_session() -> requests.Session:
-    """The default session factory: a fresh ``requests.Session``."""
+def new_session(trust_env: bool = False) -> requests.Session:
+    """The default session factory: a fresh ``requests.Session``.
+
+    Proxy settings and ``.netrc`` credentials are not read from the
+    environment unless ``trust_env`` is set: the lookups cost file reads on
+    every call, and an executor's environment is rarely meant to configure a
+    job's calls.  Pass ``functools.partial(new_session, trust_env=True)`` as
+    the factory to restore them.
+    """
     session = requests.Session()
+    session.trust_env = trust_env
     router = _TestDomainRouter()
     session.mount("http://", router)
     session.mount("https://", router)
