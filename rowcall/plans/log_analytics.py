@@ -274,7 +274,7 @@ def infer_reply_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame([(schema_to_ddl(schema),)], "ddl STRING")
 
 
-# The reference's path-name-type lists, as (path, name, type) triples.
+# Fields of a profile reply to flatten, as (path, name, type) triples.
 PROFILE_FIELDS = [
     (S.ID, "id", "STRING"),
     ("data.full_name", "full_name", "STRING"),
