@@ -9,6 +9,7 @@ unbatch and join back to its source.
 from rowcall.client import login_session, new_session
 from rowcall.operators.batch import csv_payload, http_batch, json_array_payload, newline_payload
 from rowcall.operators.per_row import http_request
+from rowcall.sources.requests import build_requests
 from rowcall.operators.responses import (
     flatten,
     infer_body_schema,
@@ -22,6 +23,7 @@ from rowcall.operators.responses import (
 __all__ = [
     "http_request",
     "http_batch",
+    "build_requests",
     "newline_payload",
     "json_array_payload",
     "csv_payload",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rowcall import schema as S
 from rowcall.operators.responses import parse_json
@@ -103,3 +104,47 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def hot_keys(
+    df: DataFrame, key: str, share: float = 0.001, sample: float = 0.01, min_hits: int = 30, seed: int = 7
+) -> list:
+    """Values of ``key`` that hold more than ``share`` of the rows, found on a sample.
+
+    A value counts as hot only with at least ``min_hits`` sampled rows, so a
+    small table has no hot keys by chance.  The sample only finds candidates
+    to split; it never decides a result.  At most ``1 / share`` values can
+    qualify, so the list is bounded.
+    """
+    seen = df.sample(fraction=sample, seed=seed).select(F.col(key).alias("k"))
+    total = seen.count()
+    if total == 0:
+        return []
+    threshold = max(total * share, min_hits)
+    rows = seen.groupBy("k").count().where(F.col("count") > threshold).orderBy(F.desc("count"))
+    return [r["k"] for r in rows.limit(int(1 / share)).collect() if r["k"] is not None]
+
+
+def salted_join(
+    big: DataFrame, small: DataFrame, big_key: str, small_key: str, how: str = "inner", salts: int = 64
+) -> DataFrame:
+    """Join ``big.big_key == small.small_key``, splitting the big side's hot keys.
+
+    A key holding a large share of ``big`` would send all its rows to one
+    task.  Rows of such keys get a salt from a hash of the whole row (stable
+    across task retries) and the small side's rows for those keys are
+    repeated once per salt; every other key joins on salt 0.  The result
+    equals the plain join for inner and left joins.
+    """
+    hot = [F.lit(k) for k in hot_keys(big, big_key)]
+    if not hot:
+        return big.join(small, big[big_key] == small[small_key], how)
+    hashable = [f.name for f in big.schema.fields if not isinstance(f.dataType, T.MapType)]
+    row_hash = F.xxhash64(*[F.col(c) for c in hashable])
+    salted_big = big.withColumn(
+        "__salt", F.when(F.col(big_key).isin(*hot), F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0))
+    )
+    fan_out = F.when(F.col(small_key).isin(*hot), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    salted_small = small.withColumn("__salt_small", F.explode(fan_out))
+    condition = (salted_big[big_key] == salted_small[small_key]) & (salted_big["__salt"] == salted_small["__salt_small"])
+    return salted_big.join(salted_small, condition, how).drop("__salt", "__salt_small")

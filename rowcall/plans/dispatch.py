@@ -21,6 +21,7 @@ from rowcall.operators.per_row import http_request
 from rowcall.plans import SERVICE_URL
 from rowcall.plans._common import broadcast_if_small
 from rowcall.sources.sinks import append, materialize, run_folder, table_exists
+from rowcall.sources.requests import build_requests
 from rowcall.sources.tables import read_table
 
 DEFAULT_BATCH_SIZE = 5000
@@ -117,11 +118,12 @@ def build_request_table(spark: SparkSession, tables_dir: str, base_url: str = SE
         F.lit("/"),
         encode_path_segment("country"),
     )
-    return people.select(
-        rid.alias(S.ID),
-        url.alias(S.URL),
-        json_object("first_name", "last_name", "country").alias(S.DATA),
-        F.create_map(F.lit("x-person-id"), rid).alias(S.HEADERS),
+    return build_requests(
+        people,
+        id=rid,
+        url=url,
+        data=json_object("first_name", "last_name", "country"),
+        headers=F.create_map(F.lit("x-person-id"), rid),
     )
 
 
@@ -159,6 +161,19 @@ def sendable(queue: DataFrame, endpoints: DataFrame) -> DataFrame:
     return queue.where(F.col(S.URL).isNotNull()).join(live, "endpoint_id", "inner")
 
 
+def sendable_queue(queue: DataFrame, endpoints: DataFrame, partitions: int) -> DataFrame:
+    """The distinct sendable requests with their endpoint settings.
+
+    Rows without a URL or of a disabled endpoint are dropped before the
+    shuffle that removes copies (copies are identical, so filtering first
+    is exact), and the endpoint settings join after it, so the shuffle
+    carries only the request columns.
+    """
+    live_ids = endpoints.where(F.col("enabled")).select("endpoint_id")
+    candidates = queue.where(F.col(S.URL).isNotNull()).join(live_ids, "endpoint_id", "left_semi")
+    return sendable(distinct_requests(candidates, partitions), endpoints)
+
+
 def dispatch_requests(
     requests: DataFrame,
     *,
@@ -216,8 +231,7 @@ def dispatch_request_queue(
     the call journal that keeps task retries from calling twice.
     """
     queue = read_table(spark, tables_dir, "request_queue")
-    unique = distinct_requests(queue, call_partitions(spark))
-    requests = sendable(unique, _endpoints(spark, tables_dir))
+    requests = sendable_queue(queue, _endpoints(spark, tables_dir), call_partitions(spark))
     responses = dispatch_requests(requests, session=session, thread_pool_size=thread_pool_size, journal=journal)
     if log_path:
         return append(responses, log_path)
@@ -269,8 +283,7 @@ def resume_dispatch_after_stop(
     queue = read_table(spark, tables_dir, "request_queue")
     done = log_ids.distinct()
     pending = queue.join(done, F.col(S.ID).cast("string") == done["logged_id"], "left_anti")
-    unique = distinct_requests(pending, call_partitions(spark))
-    requests = sendable(unique, _endpoints(spark, tables_dir))
+    requests = sendable_queue(pending, _endpoints(spark, tables_dir), call_partitions(spark))
     responses = dispatch_requests(requests, session=session, thread_pool_size=thread_pool_size)
     if log_path:
         return append(responses, log_path)
@@ -300,11 +313,10 @@ def retry_failed_requests(
     """
     S.require_positive(max_attempts, "max_attempts")
     queue = read_table(spark, tables_dir, "request_queue")
-    unique = distinct_requests(queue, call_partitions(spark))
     kept = {S.ID: "req_id", S.URL: "req_url", S.DATA: "req_data", S.HEADERS: "req_headers",
             S.PARAMS: "req_params", S.HIDDEN_PARAMS: "req_hidden"}
     settings = ["static_headers", "static_params", "hidden_params", "method", "connect_timeout_ms", "read_timeout_ms"]
-    pending = sendable(unique, _endpoints(spark, tables_dir)).select(
+    pending = sendable_queue(queue, _endpoints(spark, tables_dir), call_partitions(spark)).select(
         *[F.col(src).alias(dst) for src, dst in kept.items()], *settings, "endpoint_id"
     )
     carried = list(kept.values()) + settings

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from rowcall import schema as S
 from rowcall.functions import encode_path_segment, first_header, header_values
 from rowcall.operators.responses import flatten, infer_body_schema, missing_rows, parse_json, schema_to_ddl
-from rowcall.plans._common import PROFILE_DDL, broadcast_if_small
+from rowcall.plans._common import PROFILE_DDL, broadcast_if_small, salted_join
 from rowcall.sources.sinks import materialize
 from rowcall.sources.tables import distinct_copies, read_table
 
@@ -152,9 +152,8 @@ def secret_leak_audit(spark: SparkSession, tables_dir: str, min_length: int = 8)
     row_secrets = queue.where(long_enough(F.col("secret"))).groupBy("qid").agg(
         F.collect_set("secret").alias("row_secrets")
     )
-    joined = log.join(broadcast_if_small(endpoints), "endpoint_id", "left").join(
-        row_secrets, log[S.ID] == row_secrets["qid"], "left"
-    )
+    with_endpoint = log.join(broadcast_if_small(endpoints), "endpoint_id", "left")
+    joined = salted_join(with_endpoint, row_secrets, S.ID, "qid", "left")
     empty = F.array().cast("array<string>")
     ep = F.coalesce(F.col("endpoint_secrets"), empty)
     rw = F.coalesce(F.col("row_secrets"), empty)
@@ -293,12 +292,16 @@ def flatten_typed_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def join_responses_back(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Join landed responses to the queued requests they answer, ids compared as text."""
+    """Join landed responses to the queued requests they answer, ids compared as text.
+
+    The monitoring probe id owns a large share of the log; ``salted_join``
+    spreads such keys over many tasks instead of one.
+    """
     log = _responses(spark, tables_dir).select(S.ID, "attempt", S.STATUS_CODE, "fetched_at")
     queue = read_table(spark, tables_dir, "request_queue").select(
         F.col(S.ID).cast("string").alias("qid"), "person_id", "endpoint_id", "enqueued_at"
     )
-    joined = log.join(queue, log[S.ID] == queue["qid"], "inner")
+    joined = salted_join(log, queue, S.ID, "qid", "inner")
     return joined.select(
         S.ID, "person_id", "endpoint_id", "enqueued_at", "attempt",
         F.col(S.STATUS_CODE).alias("status_code"), "fetched_at",

@@ -69,7 +69,9 @@ class _SendOnce:
         target = os.path.join(self.log_path, f"{EPOCH}={epoch_id}")
         if _committed(spark, target):
             return
-        unique = distinct_requests(batch, call_partitions(spark))
+        live_ids = self.endpoints.where(F.col("enabled")).select("endpoint_id")
+        candidates = batch.where(F.col(S.URL).isNotNull()).join(live_ids, "endpoint_id", "left_semi")
+        unique = distinct_requests(candidates, call_partitions(spark))
         ids = unique.select(F.col(S.ID).cast("string").alias("qid"))
         if table_exists(spark, self.log_path):
             answered = (

@@ -265,3 +265,21 @@ def test_service_session_answers_any_host(spark):
     rows = [(1, "https://anything.invalid.example.com/echo", None, None, None, None)]
     row = http_request(requests_df(spark, rows), "GET", session=service_session).collect()[0]
     assert row[S.STATUS_CODE] == 200
+
+
+def test_written_results_are_not_sent_again(spark):
+    from rowcall import build_requests
+    from rowcall.sources.sinks import materialize
+
+    sent = spark.sparkContext.accumulator(0)
+
+    def counted(row, session, url, headers, params, method, connect_ms, read_ms):
+        sent.add(1)
+        return client.send(session, method, url, headers, params, row.get("__DATA__"), connect_ms, read_ms)
+
+    source = spark.range(50).withColumn("name", F.concat(F.lit("n"), F.col("id").cast("string")))
+    requests_table = build_requests(source, id="id", url=F.lit(f"{BASE}/echo"), data="name", keep=["name"])
+    written = materialize(http_request(requests_table, "POST", request_handler=counted, carry=["name"]), "sent-once")
+    assert written.count() == 50 and written.orderBy("name").count() == 50
+    assert written.join(source, written["name"] == source["name"]).count() == 50
+    assert sent.value == 50
