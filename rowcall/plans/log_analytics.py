@@ -338,6 +338,42 @@ def count_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def request_turnaround(spark: SparkSession, tables_dir: str, within_s: int = 3600) -> DataFrame:
+    """Per endpoint: how long queued requests waited for their first landed outcome.
+
+    A request is a distinct id of the queue, enqueued at its earliest
+    enqueue; its wait runs to the earliest ``fetched_at`` of any landed row
+    with its id.  Both sides are reduced to one row per id before the join,
+    so the monitoring probe id, a large share of the log, is combined
+    map-side into a single row and never meets the join as a hot key; the
+    two reductions share their partitioning by id, so the join adds no
+    shuffle of its own.  Output per endpoint: queued, answered, mean and
+    greatest wait in seconds (NULL when nothing was answered), answers within ``within_s`` seconds, and
+    answers stamped before their enqueue (clock or replay anomalies).
+    """
+    queue = (
+        read_table(spark, tables_dir, "request_queue")
+        .select(F.col(S.ID).cast("string").alias("qid"), "endpoint_id", "enqueued_at")
+        .groupBy("qid")
+        .agg(F.min("endpoint_id").alias("endpoint_id"), F.min("enqueued_at").alias("enqueued_at"))
+    )
+    first = _responses(spark, tables_dir).groupBy(S.ID).agg(F.min("fetched_at").alias("first_fetched_at"))
+    joined = queue.join(first, queue["qid"] == first[S.ID], "left")
+    wait_us = F.unix_micros("first_fetched_at") - F.unix_micros("enqueued_at")
+    waits = joined.select("endpoint_id", F.col(S.ID).isNotNull().alias("answered"), wait_us.alias("wait_us"))
+    # Waits are summed exactly (38 digits hold any count of microsecond
+    # waits) and divided once, so the mean does not depend on summation order.
+    total_us = F.sum(F.col("wait_us").cast("decimal(38,0)")).cast("double")
+    return waits.groupBy("endpoint_id").agg(
+        F.count(F.lit(1)).alias("queued"),
+        F.count(F.when(F.col("answered"), True)).alias("answered"),
+        (F.try_divide(total_us, F.count("wait_us")) / F.lit(1e6)).alias("mean_wait_s"),
+        (F.max("wait_us") / F.lit(1e6)).alias("max_wait_s"),
+        F.count(F.when(F.col("wait_us").between(0, within_s * 1_000_000), True)).alias("answered_within"),
+        F.count(F.when(F.col("wait_us") < 0, True)).alias("answered_before_enqueue"),
+    )
+
+
 # Landed calls once each (DuckDB SQL); shared by the expected-row queries below.
 _DISTINCT_LOG = "(SELECT DISTINCT ON (__ID__, attempt, fetched_at) * FROM responses)"
 
@@ -464,3 +500,19 @@ SELECT __ID__, attempt, fetched_at, __STATUS_CODE__ AS status_code,
 FROM (SELECT *, CASE WHEN json_valid(__BODY__) AND json_type(__BODY__) = 'OBJECT' THEN __BODY__ END AS b FROM responses)
 WHERE endpoint_id IN (1, 2)
 """
+
+# Expected rows of the queue-to-answer turnaround (one-hour bound).
+REQUEST_TURNAROUND_SQL = """
+WITH q AS (SELECT CAST(__ID__ AS VARCHAR) AS qid, min(endpoint_id) AS endpoint_id, min(enqueued_at) AS enqueued_at
+           FROM request_queue GROUP BY 1),
+r AS (SELECT __ID__, min(fetched_at) AS first_fetched_at FROM responses GROUP BY 1),
+w AS (SELECT q.endpoint_id, r.__ID__ IS NOT NULL AS answered,
+             epoch_us(r.first_fetched_at) - epoch_us(q.enqueued_at) AS wait_us
+      FROM q LEFT JOIN r ON q.qid = r.__ID__)
+SELECT endpoint_id, count(*) AS queued, count(*) FILTER (WHERE answered) AS answered,
+       CAST(sum(CAST(wait_us AS DECIMAL(38, 0))) AS DOUBLE) / count(wait_us) / 1e6 AS mean_wait_s,
+       max(wait_us) / 1e6 AS max_wait_s,
+       count(*) FILTER (WHERE wait_us BETWEEN 0 AND 3600000000) AS answered_within,
+       count(*) FILTER (WHERE wait_us < 0) AS answered_before_enqueue
+FROM w GROUP BY 1
+"""

@@ -235,6 +235,42 @@ def test_outbox_bulk_delivery_laws(spark, odd):
     assert {r[S.URL] for r in rows} == {"http://bulk.test/v2/objects/batch", "http://bulk.test/v2/events/batch"}
 
 
+def test_record_outcomes_follow_their_batch_when_routes_fail(spark, odd):
+    import requests
+
+    from rowcall.testing import TestService
+
+    def outage_session():
+        # A made-up outage for the test: the objects route refuses
+        # connections and the events route answers 503.
+        class Outage(TestService):
+            def send(self, request, **kwargs):
+                if "/v2/objects/" in request.url:
+                    raise requests.exceptions.ConnectionError("refused", request=request)
+                if "/v2/events/" in request.url:
+                    return self._reply(request, 503, b'{"error":"busy"}')
+                return super().send(request, **kwargs)
+
+        session = requests.Session()
+        session.trust_env = False
+        session.mount("http://", Outage())
+        return session
+
+    sent = _outbox_expectation(odd)
+    rows = delivery.outbox_delivery_join_back(spark, odd, session=outage_session).collect()
+    by_record = Counter(r["record_id"] for r in rows)
+    assert set(by_record.values()) == {1}
+    outcomes = {str(r["record_id"]): (r["endpoint_id"], r["outcome"], r["status_code"], r["error"]) for r in rows}
+    for record_id, (endpoint, outcome, status, error) in outcomes.items():
+        if record_id not in sent:
+            assert (endpoint, outcome, status) == (13, "quarantined", None)
+        elif endpoint == 13:
+            assert outcome == "failed" and status is None and "refused" in error
+        else:
+            assert (outcome, status, error) == ("rejected", 503, None)
+    assert set(sent) <= set(outcomes)
+
+
 def test_account_delivery_keeps_tenants_apart_and_spreads_the_hot_one(spark, sf01):
     sent = _outbox_expectation(sf01)
     rows = delivery.account_skew_delivery(spark, sf01).collect()
