@@ -17,15 +17,33 @@ PROFILE_DDL = "data STRUCT<age: BIGINT, country: STRING, full_name: STRING, sala
 ECHO_DDL = "echo STRUCT<body: STRING, headers: MAP<STRING,STRING>, method: STRING, params: MAP<STRING,STRING>>"
 
 
-def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Give a call step at least one task per core.
+# Calls one task sends at most when the step's size is decided by rows: a
+# lost executor then costs at most this many calls to redo per task.
+CALLS_PER_TASK = 50_000
 
-    Calls cost latency, not bytes, so a table stored as one large row group
-    would otherwise send every request from a single task.  Round-robin
-    repartitioning moves only the request columns.
+
+def call_tasks(df: DataFrame, rows_per_task: int = CALLS_PER_TASK) -> int:
+    """Tasks for a call step over ``df``: one per core at least, and enough
+    that no task sends more than ``rows_per_task`` calls.
+
+    Counting the request rows is one cheap pass (a count of a projection
+    reads no column data from Parquet), against calls that each cost a
+    network round trip.
     """
-    spark = df.sparkSession
-    target = partitions or spark.sparkContext.defaultParallelism
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return max(cores, -(-df.count() // rows_per_task))
+
+
+def spread(df: DataFrame, partitions: int | None = None, rows_per_task: int = CALLS_PER_TASK) -> DataFrame:
+    """Lay out a call step's requests over enough tasks.
+
+    Calls cost latency, not bytes: a scan split of a narrow table can hold
+    millions of rows, and a table stored as one large row group would send
+    every request from a single task.  Without ``partitions`` the step gets
+    ``call_tasks`` tasks; round-robin repartitioning moves only the request
+    columns, and happens only when the input has fewer partitions.
+    """
+    target = partitions or call_tasks(df, rows_per_task)
     if partitions is not None or df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df

@@ -19,7 +19,7 @@ from rowcall import client, schema as S
 from rowcall.functions import encode_path_segment, json_object, merge_maps, render_map
 from rowcall.operators.per_row import http_request
 from rowcall.plans import SERVICE_URL
-from rowcall.plans._common import broadcast_if_small
+from rowcall.plans._common import broadcast_if_small, call_tasks
 from rowcall.sources.sinks import append, materialize, run_folder, table_exists
 from rowcall.sources.requests import build_requests
 from rowcall.sources.tables import read_table
@@ -29,10 +29,13 @@ RETRYABLE_STATUS = (429,)
 DISPATCH_COLUMNS = S.RESPONSE_COLUMNS + ["endpoint_id"]
 
 
-def call_partitions(spark: SparkSession) -> int:
-    """Tasks for a call step: at least one per core of the cluster."""
+def call_partitions(spark: SparkSession, requests: DataFrame | None = None) -> int:
+    """Tasks for a call step: at least one per core and one per shuffle partition,
+    and, when the ``requests`` are given, enough that no task sends more than
+    ``CALLS_PER_TASK`` calls."""
     shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, shuffle)
+    floor = max(spark.sparkContext.defaultParallelism, shuffle)
+    return floor if requests is None else max(floor, call_tasks(requests))
 
 
 def distinct_requests(queue: DataFrame, partitions: int) -> DataFrame:
@@ -231,7 +234,7 @@ def dispatch_request_queue(
     the call journal that keeps task retries from calling twice.
     """
     queue = read_table(spark, tables_dir, "request_queue")
-    requests = sendable_queue(queue, _endpoints(spark, tables_dir), call_partitions(spark))
+    requests = sendable_queue(queue, _endpoints(spark, tables_dir), call_partitions(spark, queue))
     responses = dispatch_requests(requests, session=session, thread_pool_size=thread_pool_size, journal=journal)
     if log_path:
         return append(responses, log_path)
@@ -283,7 +286,8 @@ def resume_dispatch_after_stop(
     queue = read_table(spark, tables_dir, "request_queue")
     done = log_ids.distinct()
     pending = queue.join(done, F.col(S.ID).cast("string") == done["logged_id"], "left_anti")
-    requests = sendable_queue(pending, _endpoints(spark, tables_dir), call_partitions(spark))
+    # The queue bounds the pending rows and counts from file metadata alone.
+    requests = sendable_queue(pending, _endpoints(spark, tables_dir), call_partitions(spark, queue))
     responses = dispatch_requests(requests, session=session, thread_pool_size=thread_pool_size)
     if log_path:
         return append(responses, log_path)
@@ -316,7 +320,7 @@ def retry_failed_requests(
     kept = {S.ID: "req_id", S.URL: "req_url", S.DATA: "req_data", S.HEADERS: "req_headers",
             S.PARAMS: "req_params", S.HIDDEN_PARAMS: "req_hidden"}
     settings = ["static_headers", "static_params", "hidden_params", "method", "connect_timeout_ms", "read_timeout_ms"]
-    pending = sendable_queue(queue, _endpoints(spark, tables_dir), call_partitions(spark)).select(
+    pending = sendable_queue(queue, _endpoints(spark, tables_dir), call_partitions(spark, queue)).select(
         *[F.col(src).alias(dst) for src, dst in kept.items()], *settings, "endpoint_id"
     )
     carried = list(kept.values()) + settings

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import normalize
-from rowcall.plans._common import global_rank, hot_keys, salted_join
+from rowcall.plans._common import global_rank, hot_keys, salted_join, spread
 
 
 def skewed(spark):
@@ -39,3 +39,11 @@ def test_global_rank_is_dense_and_ordered(spark):
     df = spark.range(1000).select((F.lit(999) - F.col("id")).alias("k")).repartition(7)
     ranked = global_rank(df, ["k"], "rn").collect()
     assert sorted((r["rn"], r["k"]) for r in ranked) == [(i + 1, i) for i in range(1000)]
+
+
+def test_call_steps_cap_calls_per_task(spark):
+    one_task = spark.range(1000).coalesce(1)
+    laid_out = spread(one_task, rows_per_task=64)
+    sizes = laid_out.rdd.glom().map(len).collect()
+    assert len(sizes) == max(spark.sparkContext.defaultParallelism, 16)
+    assert sum(sizes) == 1000 and max(sizes) <= 64
