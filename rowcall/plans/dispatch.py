@@ -12,8 +12,11 @@ reads it again.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rowcall import client, schema as S
 from rowcall.functions import encode_path_segment, json_object, merge_maps, render_map
@@ -182,6 +185,7 @@ def dispatch_requests(
     *,
     session: client.SessionFactory = client.new_session,
     thread_pool_size: int = 4,
+    batch_size: int = DEFAULT_BATCH_SIZE,
     carry: list[str] | None = None,
     journal: str | None = None,
 ) -> DataFrame:
@@ -189,7 +193,9 @@ def dispatch_requests(
 
     The endpoint's static maps are merged under the row's; hidden params
     travel as data in ``__HIDDEN_PARAMS__`` and never appear in the output.
-    Output: the response columns and ``endpoint_id`` (plus ``carry``).
+    ``batch_size`` is the number of calls a session serves before a new one
+    is opened.  Output: the response columns and ``endpoint_id`` (plus
+    ``carry``).
     """
     prepared = requests.select(
         S.ID,
@@ -211,6 +217,7 @@ def dispatch_requests(
         connect_timeout_ms=F.col("connect_timeout_ms"),
         read_timeout_ms=F.col("read_timeout_ms"),
         thread_pool_size=thread_pool_size,
+        batch_size=batch_size,
         carry=["endpoint_id", *(carry or [])],
         journal=journal,
     )
@@ -241,6 +248,93 @@ def dispatch_request_queue(
     return materialize(responses, "dispatch-responses")
 
 
+# Distinct (pool size, calls per session) pairs sent as they are configured;
+# beyond this many, both are rounded down to powers of two.
+EXACT_POOL_GROUPS = 32
+
+
+def pool_groups(endpoints: DataFrame) -> DataFrame:
+    """Enabled endpoints with the pool size and calls per session their calls use.
+
+    A NULL or non-positive ``thread_pool_size`` means one call at a time and
+    a NULL ``batch_size`` the default.  With more than ``EXACT_POOL_GROUPS``
+    distinct pairs both are rounded down to powers of two: the number of send
+    steps stays bounded, and no endpoint gets more calls in flight or more
+    calls per session than it allows.
+    """
+    live = endpoints.where(F.col("enabled")).select(
+        "endpoint_id",
+        F.greatest(F.coalesce("thread_pool_size", F.lit(1)), F.lit(1)).alias("pool"),
+        F.greatest(F.coalesce("batch_size", F.lit(DEFAULT_BATCH_SIZE)), F.lit(1)).alias("per_session"),
+    )
+    pairs = live.select("pool", "per_session").distinct()
+    if pairs.limit(EXACT_POOL_GROUPS + 1).count() <= EXACT_POOL_GROUPS:
+        return live
+
+    def power_of_two_below(c: Column) -> Column:
+        return F.pow(F.lit(2), F.floor(F.log2(c))).cast("int")
+
+    return live.select(
+        "endpoint_id",
+        power_of_two_below(F.col("pool")).alias("pool"),
+        power_of_two_below(F.col("per_session")).alias("per_session"),
+    )
+
+
+def dispatch_per_endpoint_pools(
+    spark: SparkSession,
+    tables_dir: str,
+    *,
+    session: client.SessionFactory = client.new_session,
+    log_path: str | None = None,
+) -> DataFrame:
+    """Send every queued request once, with its endpoint's own pool size and calls per session.
+
+    Each distinct (pool size, calls per session) pair of the enabled
+    endpoints gets its own send step over that pair's endpoints.  All steps
+    read the same distinct, id-partitioned queue: the steps are branches of
+    one union, so Spark shuffles the queue once and every branch reuses that
+    exchange, already spread over the dispatch's call tasks.  A task of a
+    step holds calls of one pair only, so no task has more calls of an
+    endpoint in flight than the endpoint's ``thread_pool_size``.
+
+    Output and log as ``dispatch_request_queue``.
+    """
+    queue = read_table(spark, tables_dir, "request_queue")
+    endpoints = _endpoints(spark, tables_dir)
+    live_ids = endpoints.where(F.col("enabled")).select("endpoint_id")
+    candidates = queue.where(F.col(S.URL).isNotNull()).join(live_ids, "endpoint_id", "left_semi")
+    distinct = distinct_requests(candidates, call_partitions(spark, queue))
+    # Steps only for endpoints with queued rows (a one-column read of the
+    # queue, made distinct map-side).  At most EXACT_POOL_GROUPS pairs, or the
+    # few powers of two below the largest settings; the endpoint lists are
+    # bounded by the size-checked configuration table.
+    queued = candidates.select("endpoint_id").distinct()
+    plan = (
+        pool_groups(endpoints)
+        .join(queued, "endpoint_id", "left_semi")
+        .groupBy("pool", "per_session")
+        .agg(F.collect_list("endpoint_id").alias("endpoint_ids"))
+        .collect()
+    )
+    steps = [
+        dispatch_requests(
+            sendable(distinct.where(F.col("endpoint_id").isin(*step["endpoint_ids"])), endpoints),
+            session=session,
+            thread_pool_size=step["pool"],
+            batch_size=step["per_session"],
+        )
+        for step in sorted(plan, key=lambda r: (r["pool"], r["per_session"]))
+    ]
+    if not steps:
+        empty = T.StructType(S.RESPONSE_SCHEMA.fields + [queue.schema["endpoint_id"]])
+        return spark.createDataFrame([], empty)
+    responses = functools.reduce(DataFrame.unionByName, steps)
+    if log_path:
+        return append(responses, log_path)
+    return materialize(responses, "dispatch-responses")
+
+
 def delivery_once_under_task_retries(
     spark: SparkSession,
     tables_dir: str,

@@ -1,5 +1,5 @@
 """In-process test service for running pipelines without a server or network."""
 
-from rowcall.testing.service import TestService, service_session
+from rowcall.testing.service import InFlightService, TestService, in_flight_session, service_session
 
-__all__ = ["TestService", "service_session"]
+__all__ = ["InFlightService", "TestService", "in_flight_session", "service_session"]

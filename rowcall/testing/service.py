@@ -23,6 +23,9 @@ from __future__ import annotations
 
 import io
 import json
+import threading
+import time
+from collections import Counter
 from http import HTTPStatus
 from urllib.parse import parse_qsl, unquote, urlsplit
 
@@ -145,6 +148,53 @@ class TestService(HTTPAdapter):
         self._build.close()
 
 
+class InFlightService(TestService):
+    """A TestService that shows how many calls overlap.
+
+    Each call is held ``hold_ms`` before it is answered, and the reply header
+    ``x-in-flight`` tells how many calls of the same host, method and first
+    path segment were in flight in this process when it started (a task runs
+    in one process, so this is the task's own concurrency).  A dry run with
+    it shows what a pool size does to each route of a service.
+    """
+
+    # Shared by the sessions of all threads; made in the worker on first use
+    # (``setdefault`` is atomic), since a lock cannot travel to it.
+    _shared: dict = {}
+
+    def __init__(self, hold_ms: int = 5) -> None:
+        super().__init__()
+        self.hold_s = hold_ms / 1000.0
+
+    def send(self, request, stream=False, timeout=None, verify=True, cert=None, proxies=None):
+        parts = urlsplit(request.url)
+        route = (parts.hostname, request.method, parts.path.lstrip("/").split("/")[0])
+        lock = self._shared.setdefault("lock", threading.Lock())
+        in_flight = self._shared.setdefault("in_flight", Counter())
+        with lock:
+            in_flight[route] += 1
+            overlapping = in_flight[route]
+        try:
+            time.sleep(self.hold_s)
+            response = super().send(request, stream, timeout, verify, cert, proxies)
+        finally:
+            with lock:
+                in_flight[route] -= 1
+        response.headers["x-in-flight"] = str(overlapping)
+        response.raw.headers.add("x-in-flight", str(overlapping))
+        return response
+
+
+def in_flight_session(hold_ms: int = 5) -> requests.Session:
+    """A session answered by an ``InFlightService`` for every host."""
+    session = requests.Session()
+    session.trust_env = False
+    service = InFlightService(hold_ms)
+    session.mount("http://", service)
+    session.mount("https://", service)
+    return session
+
+
 def service_session() -> requests.Session:
     """A session whose every call, to any host, is answered by a fresh TestService."""
     session = requests.Session()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import json
 import math
 import os
@@ -17,8 +18,10 @@ from pyspark.sql import functions as F
 
 from conftest import DATA_DIR, assert_same_rows, duckdb_rows
 from rowcall import schema as S
+from rowcall.functions import first_header
 from rowcall.plans import bulk, delivery, dispatch, log_analytics
 from rowcall.streaming import dispatch_stream, error_windows
+from rowcall.testing import in_flight_session
 
 REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 
@@ -190,6 +193,51 @@ def test_dispatch_sends_each_sendable_id_once(spark, odd):
     assert by_endpoint[9] == {401} and by_endpoint[15] == {None}
 
 
+def test_per_endpoint_pools_send_like_dispatch(spark, odd):
+    out = dispatch.dispatch_per_endpoint_pools(spark, odd)
+    assert out.columns == S.RESPONSE_COLUMNS + ["endpoint_id"]
+    rows = out.collect()
+    ids = [r[S.ID] for r in rows]
+    assert len(ids) == len(set(ids)) and set(ids) == _sendable_ids(odd)
+    plain = {r[S.ID]: r for r in dispatch.dispatch_request_queue(spark, odd).collect()}
+    for r in rows:
+        assert r["endpoint_id"] == plain[r[S.ID]]["endpoint_id"]
+        assert r[S.STATUS_CODE] == plain[r[S.ID]][S.STATUS_CODE]
+        assert (r[S.ERROR] is None) == (plain[r[S.ID]][S.ERROR] is None)
+        assert "tk_live" not in (r[S.URL] or "") and "tk_live" not in (r[S.ERROR] or "")
+
+
+def test_per_endpoint_pools_bound_calls_in_flight(spark, sf01):
+    out = dispatch.dispatch_per_endpoint_pools(spark, sf01, session=functools.partial(in_flight_session, hold_ms=3))
+    peaks = {
+        r["endpoint_id"]: r["peak"]
+        for r in out.groupBy("endpoint_id")
+        .agg(F.max(first_header(S.HEADER, "x-in-flight").cast("int")).alias("peak"))
+        .collect()
+    }
+    pools = {e: max(p or 1, 1) for e, p in zip(table(sf01, "endpoints").endpoint_id, table(sf01, "endpoints").thread_pool_size)}
+    answered = {e: n for e, n in peaks.items() if n is not None}
+    assert answered and all(n <= pools[e] for e, n in answered.items())
+    assert any(n > 1 for e, n in answered.items() if pools[e] > 1)
+
+
+def test_pool_groups_round_down_beyond_the_exact_bound(spark):
+    many = spark.createDataFrame(
+        [(i, i, 100 + i, True) for i in range(1, 41)] + [(99, None, None, True), (98, 5, 5, False)],
+        "endpoint_id BIGINT, thread_pool_size INT, batch_size INT, enabled BOOLEAN",
+    )
+    grouped = {r["endpoint_id"]: (r["pool"], r["per_session"]) for r in dispatch.pool_groups(many).collect()}
+    assert set(grouped) == set(range(1, 41)) | {99}
+    for i in range(1, 41):
+        pool, per_session = grouped[i]
+        assert pool <= i < 2 * pool and per_session <= 100 + i < 2 * per_session
+    assert grouped[99] == (1, 4096)
+    few = many.where(F.col("endpoint_id") > 97)
+    assert {r["endpoint_id"]: (r["pool"], r["per_session"]) for r in dispatch.pool_groups(few).collect()} == {
+        99: (1, dispatch.DEFAULT_BATCH_SIZE)
+    }
+
+
 def test_resume_sends_only_unlogged_ids_and_then_nothing(spark, sf001):
     log_path = os.path.join(tempfile.mkdtemp(prefix="run-"), "log")
     first = {r[S.ID] for r in dispatch.resume_dispatch_after_stop(spark, sf001, log_path=log_path).collect()}
