@@ -51,7 +51,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _byte_values(lower: bool) -> np.ndarray:
+def byte_values(lower: bool) -> np.ndarray:
     values = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
     if lower:
         values[ord("A") : ord("Z") + 1] = values[ord("a") : ord("z") + 1]
@@ -91,11 +91,12 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
 
 
 def word_blocks(
-    texts: pa.Array, lower: bool = False, separators: bytes = SPACES, block_bytes: int = BLOCK_BYTES
+    texts: pa.Array, lower: bool = False, separators: bytes = SPACES, hashed: bool = True, block_bytes: int = BLOCK_BYTES
 ) -> Iterator[Words]:
     """The words of every text, block by block; a null text has none.
 
     ``lower`` makes A-Z equal to a-z; ``separators`` are the bytes between words.
+    Without ``hashed`` all hashes are left at zero.
     """
     texts = texts.combine_chunks() if isinstance(texts, pa.ChunkedArray) else texts
     texts = texts.cast(pa.large_binary()).fill_null(b"")
@@ -106,11 +107,11 @@ def word_blocks(
     first = 0
     while first < len(texts):
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + block_bytes, "right")) - 1)
-        yield _words(first, offsets[first : last + 1] - offsets[first], data[offsets[first] : offsets[last]], lower, separators)
+        yield _words(first, offsets[first : last + 1] - offsets[first], data[offsets[first] : offsets[last]], lower, separators, hashed)
         first = last
 
 
-def _words(first: int, offsets: np.ndarray, data: np.ndarray, lower: bool, separators: bytes) -> Words:
+def _words(first: int, offsets: np.ndarray, data: np.ndarray, lower: bool, separators: bytes, hashed: bool) -> Words:
     inside = ~_is_among(separators)[data]
     opens = inside.copy()
     opens[1:] &= ~inside[:-1]
@@ -120,13 +121,13 @@ def _words(first: int, offsets: np.ndarray, data: np.ndarray, lower: bool, separ
     opens[edges] = inside[edges]
     closes[edges - 1] = inside[edges - 1]
     starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-    hashes = span_hashes(_byte_values(lower)[data], starts, ends)
+    hashes = span_hashes(byte_values(lower)[data], starts, ends) if hashed else np.zeros(len(starts), np.uint64)
     return Words(first, np.searchsorted(starts, offsets), hashes, starts, ends, data)
 
 
 def prefix_hashes(words: Words, size: int, lower: bool = False) -> np.ndarray:
     """Hash of the first ``size`` bytes of each word."""
-    return span_hashes(_byte_values(lower)[words.data], words.starts, np.minimum(words.starts + size, words.ends))
+    return span_hashes(byte_values(lower)[words.data], words.starts, np.minimum(words.starts + size, words.ends))
 
 
 def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
