@@ -23,7 +23,7 @@ from rowcall._shipping import ship_package
 from rowcall.llm.text import word_blocks
 from rowcall.sources.sinks import materialize
 
-#: Labelled texts the trigram model is fitted on at most.
+#: Labelled texts the trigram model is fitted on at most, on average.
 TRAINING_TEXTS = 4000
 #: Trigrams in a row repeat what the last one said; each counts as this much of an independent one.
 TRIGRAM_WEIGHT = 0.2
@@ -53,26 +53,26 @@ def _trigrams(data: np.ndarray) -> np.ndarray:
 
 
 def fit_trigrams(labelled: DataFrame, text: str, language: str, max_texts: int = TRAINING_TEXTS) -> TrigramModel:
-    """Learn trigram frequencies of each language from at most ``max_texts`` texts, chosen by their hash."""
+    """Learn trigram frequencies of each language from a sample of about ``max_texts`` texts at most."""
     usable = labelled.where(F.col(text).isNotNull() & F.col(language).isNotNull())
-    sample = usable.select(F.col(text).alias("t"), F.col(language).alias("l"), F.xxhash64(text).alias("h"))
+    share = min(1.0, max_texts / max(1, usable.count()))
+    sample = usable.select(F.col(text).alias("t"), F.col(language).alias("l")).sample(fraction=share, seed=11)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
         for batch in batches:
             labels = batch.column("l").to_pylist()
             for block in word_blocks(batch.column("t")):
-                edges = np.append(block.starts, len(block.data))
-                for i in range(len(block)):
-                    if block.bounds[i] < block.bounds[i + 1]:
-                        part = block.data[edges[block.bounds[i]] : block.ends[block.bounds[i + 1] - 1]]
-                        seen = totals.setdefault(labels[block.first + i], np.zeros(_CODES**3, np.int64))
-                        seen += np.bincount(_trigrams(part), minlength=_CODES**3)
+                label = np.array([str(k) for k in labels[block.first : block.first + len(block)]])
+                at = np.repeat(label[np.searchsorted(block.bounds, np.arange(len(block.starts)), "right") - 1], np.diff(block.starts, append=len(block.data)))
+                grams = _trigrams(block.data)[len(block.data) - len(at) :]
+                for k in np.unique(at):
+                    totals.setdefault(str(k), np.zeros(_CODES**3, np.int64))[:] += np.bincount(grams[at == k], minlength=_CODES**3)
         rows = [(k, v.astype("<i8").tobytes()) for k, v in totals.items()]
         yield pa.record_batch([pa.array([r[0] for r in rows], pa.string()), pa.array([r[1] for r in rows], pa.binary())], ["l", "counts"])
 
     # The sample is bounded, so a single task may count it.
-    counted = sample.orderBy("h").limit(max_texts).drop("h").coalesce(1).mapInArrow(count, "l string, counts binary").collect()
+    counted = sample.repartition(1).mapInArrow(count, "l string, counts binary").collect()
     tables = {row.l: np.frombuffer(row.counts, "<i8") for row in counted}
     languages = sorted(tables)
     if not languages:

@@ -173,7 +173,7 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
             a = 0
             while a < len(texts):
                 b, size = a, 0
-                while b < len(texts) and (b == a or size + len(texts[b]) < 1 << 20):
+                while b < len(texts) and (b == a or size + len(texts[b]) < 1 << 18):
                     size, b = size + len(texts[b]), b + 1
                 if model_file not in cache or cache[model_file].words > len(cache[model_file].keys) // 3:
                     cache[model_file] = WordTable()

@@ -2,7 +2,7 @@
 
 A word is a run of characters other than space, tab, line feed, vertical tab,
 form feed and carriage return.  Texts are read straight from the Arrow buffers
-in blocks of about a megabyte, so memory follows the longest text, not the
+in blocks of a quarter of a megabyte, so memory follows the longest text, not the
 batch.  Hashes depend on the bytes alone: they agree between tasks, runs and
 machines.
 """
@@ -16,7 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 SPACES = b" \t\n\v\f\r"
 #: Every ASCII character but letters: words are then runs of letters of any alphabet.
 NOT_LETTERS = bytes(b for b in range(128) if not chr(b).isalpha())
@@ -109,6 +109,7 @@ def word_blocks(
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + block_bytes, "right")) - 1)
         yield _words(first, offsets[first : last + 1] - offsets[first], data[offsets[first] : offsets[last]], lower, separators, hashed)
         first = last
+    pa.default_memory_pool().release_unused()
 
 
 def _words(first: int, offsets: np.ndarray, data: np.ndarray, lower: bool, separators: bytes, hashed: bool) -> Words:

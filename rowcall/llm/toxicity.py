@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from rowcall._shipping import ship_package
 from rowcall.llm.text import NOT_LETTERS, Words, prefix_hashes, word_blocks
+from rowcall.sources.sinks import materialize
 
 #: Labelled texts the model is fitted on at most.
 TRAINING_TEXTS = 12_000
@@ -41,38 +42,49 @@ def _features(block: Words) -> list[np.ndarray]:
     return [(h & ~np.uint64(3)) | np.uint64(i) for i, h in enumerate(kinds)]
 
 
-def _matrix(found: list[np.ndarray], features: np.ndarray) -> np.ndarray:
-    """log(1 + count) of each feature (column) in each text (row)."""
-    x = np.zeros((len(found), len(features)))
-    for row, hashes in zip(x, found, strict=True):
-        at = np.searchsorted(features, hashes)
-        hit = features[np.minimum(at, len(features) - 1)] == hashes
-        np.add.at(row, at[hit], 1)
-    return np.log1p(x)
+def _hits(block: Words, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(text, feature, times) for the features that each text has, ordered by text."""
+    texts = np.repeat(np.arange(len(block), dtype=np.int64), np.diff(block.bounds))
+    pairs = []
+    for hashes in _features(block):
+        at = np.minimum(np.searchsorted(features, hashes), len(features) - 1)
+        hit = np.flatnonzero(features[at] == hashes)
+        pairs.append(texts[hit] * len(features) + at[hit])
+    found, times = np.unique(np.concatenate(pairs), return_counts=True)
+    return found // len(features), found % len(features), times
 
 
-def _telling_features(found: list[np.ndarray], toxic: np.ndarray, most: int = 400) -> np.ndarray:
+def _telling_features(texts: DataFrame, n_toxic: int, n_clean: int, most: int = 400) -> np.ndarray:
     """Features that mark toxic texts: in at least 5 of them, and 20 times as common there as in clean ones."""
-    sets = [np.unique(h) for h in found]
-    empty = np.array([], np.uint64)
-    bad, n_bad = np.unique(np.concatenate([empty, *(s for s, t in zip(sets, toxic, strict=True) if t)]), return_counts=True)
-    good, n_good = np.unique(np.concatenate([empty, *(s for s, t in zip(sets, toxic, strict=True) if not t)]), return_counts=True)
-    at = np.minimum(np.searchsorted(good, bad), max(0, len(good) - 1))
-    in_good = np.where(good[at] == bad, n_good[at], 0) if len(good) else np.zeros(len(bad))
-    ratio = (n_bad / max(1, toxic.sum())) / ((in_good + 0.5) / max(1, (~toxic).sum()))
-    telling = (n_bad >= 5) & (ratio >= 20)
-    order = np.argsort(-(n_bad * telling), kind="stable")[: min(most, int(telling.sum()))]
-    return np.sort(bad[order])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            toxic = batch.column("toxic").to_numpy(zero_copy_only=False) > 0
+            for block in word_blocks(batch.column("text"), lower=True, separators=NOT_LETTERS):
+                kinds = _features(block)
+                spans = zip(block.bounds[:-1], block.bounds[1:], strict=True)
+                sets = [np.unique(np.concatenate([k[a:b] for k in kinds])) for a, b in spans]
+                bad = np.repeat(toxic[block.first : block.first + len(block)], [len(s) for s in sets])
+                features, place = np.unique(np.concatenate(sets), return_inverse=True)
+                columns = [features.view(np.int64), np.bincount(place[bad], minlength=len(features)), np.bincount(place[~bad], minlength=len(features))]
+                yield pa.record_batch([pa.array(c) for c in columns], ["feature", "bad", "good"])
+
+    counted = texts.mapInArrow(count, "feature long, bad long, good long").groupBy("feature").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
+    common = F.col("bad") / n_toxic >= 20 * (F.col("good") + 0.5) / n_clean
+    rows = counted.where((F.col("bad") >= 5) & common).orderBy(F.desc("bad"), "feature").limit(most).collect()
+    return np.sort(np.array([row.feature for row in rows], np.int64).view(np.uint64))
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
 
-def fit_cumulative_link(x: np.ndarray, grades: np.ndarray, levels: int = GRADES, steps: int = 3000, decay: float = 1e-4):
+def fit_cumulative_link(
+    x: np.ndarray, grades: np.ndarray, times: np.ndarray, levels: int = GRADES, steps: int = 3000, decay: float = 1e-4
+) -> tuple[np.ndarray, np.ndarray]:
     """Weights and ordered thresholds of the proportional-odds model, by gradient descent with momentum.
 
-    Thresholds are a first one plus positive gaps, so they stay in order.
+    Row i of ``x`` has grade ``grades[i]`` and counts ``times[i]`` times.  Thresholds are a first one plus positive gaps, so they stay in order.
     """
     w = np.zeros(x.shape[1])
     raw = np.concatenate(([1.0], np.zeros(levels - 1)))
@@ -84,10 +96,10 @@ def fit_cumulative_link(x: np.ndarray, grades: np.ndarray, levels: int = GRADES,
         over = np.column_stack((np.ones(len(x)), _sigmoid((x @ w)[:, None] - t), np.zeros(len(x))))
         slope = over * (1 - over)
         p = np.maximum(over[rows, grades] - over[rows, grades + 1], 1e-12)
-        up, down = slope[rows, grades] / p, slope[rows, grades + 1] / p
-        by_t = np.array([up[grades == k + 1].sum() - down[grades == k].sum() for k in range(levels)]) / len(x)
+        up, down = times * slope[rows, grades] / p, times * slope[rows, grades + 1] / p
+        by_t = np.array([up[grades == k + 1].sum() - down[grades == k].sum() for k in range(levels)]) / times.sum()
         by_raw = np.concatenate(([by_t.sum()], [by_t[k + 1 :].sum() * gaps[k] for k in range(levels - 1)]))
-        gradient = np.concatenate((-(x.T @ (up - down)) / len(x) + decay * w, by_raw))
+        gradient = np.concatenate((-(x.T @ (up - down)) / times.sum() + decay * w, by_raw))
         momentum = 0.9 * momentum + 0.1 * gradient
         square = 0.999 * square + 0.001 * gradient**2
         move = scale * (momentum / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
@@ -105,36 +117,39 @@ def fit_severity(docs: DataFrame, labels: DataFrame, max_texts: int = TRAINING_T
     ship_package()
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").select(F.col("doc_id").alias("id"), "toxic")
     chosen = known.orderBy(F.xxhash64("id"), "id").limit(max_texts)  # bounded, so it may be broadcast
-    texts = docs.join(F.broadcast(chosen), docs["doc_id"] == chosen["id"]).select("toxic", "text")
-
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in word_blocks(batch.column("text"), lower=True, separators=NOT_LETTERS):
-                kinds = _features(block)
-                spans = zip(block.bounds[:-1], block.bounds[1:], strict=True)
-                packed = [np.unique(np.concatenate([k[a:b] for k in kinds]), return_counts=True) for a, b in spans]
-                toxic = batch.column("toxic").slice(block.first, len(block)).cast(pa.int32())
-                hashes = pa.array([h.tobytes() for h, _ in packed], pa.binary())
-                counts = pa.array([np.minimum(n, 255).astype(np.uint8).tobytes() for _, n in packed], pa.binary())
-                yield pa.record_batch([toxic, hashes, counts], ["toxic", "hashes", "counts"])
-
+    texts = docs.join(F.broadcast(chosen), docs["doc_id"] == chosen["id"]).select(F.col("toxic").cast("int").alias("toxic"), "text")
+    texts = materialize(texts, "labelled-texts")
+    counts = {row.toxic > 0: row["count"] for row in texts.groupBy((F.col("toxic") > 0).cast("int").alias("toxic")).count().collect()}
     none = SeverityModel(np.zeros(1, np.uint64), np.zeros(1), np.full(GRADES, 40.0))
-    rows = texts.mapInArrow(extract, "toxic int, hashes binary, counts binary").toLocalIterator()
-    toxic, found = [], []
-    for row in rows:
-        toxic.append(row.toxic > 0)
-        found.append(np.repeat(np.frombuffer(row.hashes, np.uint64), np.frombuffer(row.counts, np.uint8)))
-    toxic = np.array(toxic, bool)
-    if not toxic.any() or toxic.all():
+    if len(counts) < 2:
         return none
-    features = _telling_features(found, toxic)
+    features = _telling_features(texts, counts[True], counts[False])
     if not len(features):
         return none
-    x = _matrix(found, features)
+
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in word_blocks(batch.column("text"), lower=True, separators=NOT_LETTERS):
+                text, feature, times = _hits(block, features)
+                toxic = batch.column("toxic").to_numpy(zero_copy_only=False)[block.first + text]
+                spans = np.searchsorted(text, np.arange(len(block) + 1))
+                filled = np.flatnonzero(np.diff(spans))
+                offsets = pa.array(np.append(spans[filled], len(text)), pa.int32())
+                lists = [pa.ListArray.from_arrays(offsets, pa.array(v, pa.int32())) for v in (feature, times)]
+                yield pa.record_batch([pa.array(toxic[spans[filled]], pa.int32()), *lists], ["toxic", "features", "times"])
+
+    rows = texts.mapInArrow(extract, "toxic int, features array<int>, times array<int>").collect()  # those with a hit
+    x = np.zeros((len(rows) + 2, len(features)))
+    for line, row in zip(x, rows, strict=False):
+        line[row.features] = np.log1p(row.times)
+    toxic = np.array([row.toxic > 0 for row in rows] + [True, False])
     hits = np.expm1(x).sum(axis=1)
-    cuts = np.quantile(hits[toxic], [i / GRADES for i in range(1, GRADES)])
+    found = toxic & (hits > 0)
+    cuts = np.quantile(hits[found], [i / GRADES for i in range(1, GRADES)])
     grades = np.where(toxic, 1 + np.searchsorted(cuts, hits, "left"), 0)
-    weights, thresholds = fit_cumulative_link(x, grades)
+    # The last two rows stand for all texts without a hit.
+    times = np.append(np.ones(len(rows)), [counts[True] - found.sum(), counts[False] - (~toxic[:-2]).sum()])
+    weights, thresholds = fit_cumulative_link(x, grades, times)
     return SeverityModel(features, weights, thresholds)
 
 
@@ -152,12 +167,8 @@ def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
         for batch in batches:
             totals = np.zeros(len(batch))
             for block in word_blocks(batch.column("text"), lower=True, separators=NOT_LETTERS):
-                texts = np.repeat(np.arange(len(block), dtype=np.int64), np.diff(block.bounds))
-                for hashes in _features(block):
-                    at = np.minimum(np.searchsorted(features, hashes), len(features) - 1)
-                    hit = np.flatnonzero(features[at] == hashes)
-                    pairs, counts = np.unique(texts[hit] * len(features) + at[hit], return_counts=True)
-                    np.add.at(totals, block.first + pairs // len(features), np.log1p(counts) * weights[pairs % len(features)])
+                text, feature, times = _hits(block, features)
+                np.add.at(totals, block.first + text, np.log1p(times) * weights[feature])
             over = _sigmoid(totals[:, None] - thresholds)
             grade = (over >= 0.5).sum(axis=1).astype(np.int32)
             columns = [batch.column("doc_id"), pa.array(over.sum(axis=1)), pa.array(grade), pa.array(grade > 0)]
