@@ -17,8 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowcall._shipping import ship_package
-from rowcall.llm.text import distinct, shingles, word_blocks
+from rowcall.llm.text import distinct, prepare_workers, shingles, word_blocks
 
 SKETCH_SIZE = 128
 SHINGLE_WORDS = 5
@@ -155,7 +154,7 @@ def fingerprint_documents(docs: DataFrame, partitions: int | None = None) -> Dat
     version and to the next document, in descending order of ``doc_id``.  A
     null text counts as empty; an empty table gives an empty result.
     """
-    ship_package()
+    prepare_workers(docs.sparkSession)
     n = partitions or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = with_following(docs.select("doc_id", "text"), "doc_id", n)
     return rows.select("doc_id", "text", "borrowed").mapInArrow(_compare, RESULT)

@@ -19,8 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowcall._shipping import ship_package
-from rowcall.llm.text import word_blocks
+from rowcall.llm.text import prepare_workers, word_blocks
 from rowcall.sources.sinks import materialize
 
 #: Labelled texts the trigram model is fitted on at most, on average.
@@ -112,7 +111,7 @@ def identify(
     and is not kept; nor is one whose best posterior is under
     ``min_confidence``.  Repeated rows are judged alike.
     """
-    ship_package()
+    prepare_workers(rows.sparkSession)
     n = len(model.languages)
     spark = rows.sparkSession
     if not n:

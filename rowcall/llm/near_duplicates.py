@@ -22,9 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowcall._shipping import ship_package
 from rowcall.llm.components import components
-from rowcall.llm.text import distinct, mix, shingles, span_hashes, word_blocks
+from rowcall.llm.text import distinct, mix, prepare_workers, shingles, span_hashes, word_blocks
 from rowcall.sources.sinks import materialize
 
 #: Registers: bands times rows.  Sets that share 0.8 agree in no band with chance 3e-6.
@@ -190,7 +189,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     Repeated rows get equal results, and a row without doc_id counts as a copy
     or as nothing.
     """
-    ship_package()
+    prepare_workers(docs.sparkSession)
     sketched = materialize(sketch_documents(docs, words), "sketches")
     keyed = sketched.where("n_shingles > 0 AND doc_id IS NOT NULL")
     sets = keyed.groupBy("set_key", "n_shingles").agg(F.min("doc_id").alias("id"), F.min("registers").alias("registers"))

@@ -23,7 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowcall._shipping import ship_package
+from rowcall.llm.text import prepare_workers
+
 from rowcall.llm.tokens import text_encoder
 from rowcall.plans._common import global_rank
 from rowcall.sources.sinks import materialize
@@ -98,7 +99,7 @@ def _sweep(waiting: dict[int, list[int]], gaps: dict[int, list[list[int]]], capa
 
 def cut_documents(docs: DataFrame, specification: str, capacity: int = SEQUENCE_TOKENS, keep_ids: bool = False) -> DataFrame:
     """Token pieces of every document: its ids and an end mark, cut only where longer than ``capacity``."""
-    ship_package()
+    prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(specification)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -16,8 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from rowcall._shipping import ship_package
-from rowcall.llm.text import byte_values, process_cache, span_hashes
+from rowcall.llm.text import byte_values, prepare_workers, process_cache, span_hashes
 from rowcall.llm.tokens import WordTable
 
 SPACE = "▁".encode()
@@ -163,7 +162,7 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
     and is read back as one; every other text is restored exactly.  Repeated
     rows are encoded alike.
     """
-    ship_package()
+    prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(read_pieces(model_file))  # of the vocabulary's size
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -22,8 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowcall._shipping import ship_package
-from rowcall.llm.text import Words, span_hashes, word_blocks
+from rowcall.llm.text import Words, prepare_workers, span_hashes, word_blocks
 
 MIN_WORDS = 35
 ANCHOR_WORDS = 8
@@ -86,7 +85,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", min_words: int = MIN_WOR
     on the input.  Null or short texts keep all their words.  Repeated rows are
     repeats of each other.  Hashes have 64 bits; a false match is that unlikely.
     """
-    ship_package()
+    prepare_workers(docs.sparkSession)
     shown = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     plain = [f"row.`{name}`" for name, kind in docs.dtypes if "map<" not in kind and "variant" not in kind]
     texts = shown.withColumn("key", F.xxhash64(*plain))

@@ -15,6 +15,9 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
+
+from rowcall._shipping import ship_package
 
 BLOCK_BYTES = 1 << 18
 SPACES = b" \t\n\v\f\r"
@@ -25,6 +28,24 @@ _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 
 
+#: Rows and bytes of a batch that Spark hands to Python at most, where the session has its defaults.
+BATCH_LIMITS = {
+    "spark.sql.execution.arrow.maxRecordsPerBatch": ("10000", "1000"),
+    "spark.sql.execution.arrow.maxBytesPerBatch": (None, str(8 << 20)),
+}
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship this package's code to the Python workers and keep batches of whole texts small.
+
+    The limits hold for the session; a number of rows that the user has set stays.
+    """
+    ship_package()
+    for name, (default, limit) in BATCH_LIMITS.items():
+        if default is None or spark.conf.get(name, default) == default:
+            spark.conf.set(name, limit)
+
+
 class Words(NamedTuple):
     """The words of some consecutive texts.
 

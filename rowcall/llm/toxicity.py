@@ -16,8 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowcall._shipping import ship_package
-from rowcall.llm.text import NOT_LETTERS, Words, prefix_hashes, word_blocks
+from rowcall.llm.text import NOT_LETTERS, Words, prefix_hashes, prepare_workers, word_blocks
 from rowcall.sources.sinks import materialize
 
 #: Labelled texts the model is fitted on at most.
@@ -114,7 +113,7 @@ def fit_severity(docs: DataFrame, labels: DataFrame, max_texts: int = TRAINING_T
     id.  The labels carry no grade, so toxic texts are graded by thirds of how
     many telling words they hold.  Without labels of both kinds nothing is toxic.
     """
-    ship_package()
+    prepare_workers(docs.sparkSession)
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").select(F.col("doc_id").alias("id"), "toxic")
     chosen = known.orderBy(F.xxhash64("id"), "id").limit(max_texts)  # bounded, so it may be broadcast
     texts = docs.join(F.broadcast(chosen), docs["doc_id"] == chosen["id"]).select(F.col("toxic").cast("int").alias("toxic"), "text")
@@ -159,7 +158,7 @@ def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
     A document is toxic when a grade over 0 is likelier than not.  A null or
     empty text has no features, like any clean text.  Repeated rows are judged alike.
     """
-    ship_package()
+    prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -18,8 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowcall._shipping import ship_package
-from rowcall.llm.text import mix
+from rowcall.llm.text import mix, prepare_workers
 
 #: (verdict, host and path): a rule holds for its host and all subdomains, for paths that begin with its own.
 RULES = (
@@ -82,7 +81,7 @@ def build_cascade(listed: np.ndarray, universe: DataFrame, column: str) -> list[
     The first filter's error is chosen so that about as many keys pass it
     wrongly as are listed; only those reach the driver.
     """
-    ship_package()
+    prepare_workers(universe.sparkSession)
     listed = np.unique(listed)
     if not len(listed):
         return []
@@ -129,7 +128,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, defau
     A null URL, or one without ``://``, has an empty host and path and fits no
     rule.  Repeated pages are judged alike.
     """
-    ship_package()
+    prepare_workers(pages.sparkSession)
     if not rules:
         host, path = url_parts(F.col("url"))
         none = F.lit(None).cast("string")

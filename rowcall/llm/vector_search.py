@@ -16,7 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rowcall._shipping import ship_package
+from rowcall.llm.text import prepare_workers
+
 
 NEIGHBOURS = 5
 #: Vectors in a shard at most, on average, and shards at least.
@@ -139,7 +140,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, key: str, vector: str, k: in
     length than the query's are never its neighbours.  With fewer candidates
     than ``k``, all found are returned.
     """
-    ship_package()
+    prepare_workers(vectors.sparkSession)
     rows = vectors.where(usable_vector(F.col(vector)) & F.col(key).isNotNull()).select(
         F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("v")
     )
