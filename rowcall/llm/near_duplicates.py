@@ -21,6 +21,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from rowcall.llm.components import components
 from rowcall.llm.text import distinct, mix, prepare_workers, shingles, span_hashes, word_blocks
@@ -109,7 +110,7 @@ def _bands(sets: DataFrame) -> DataFrame:
     return sets.select("id", "registers").mapInArrow(split, "band long, id long")
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(DoubleType())
 def _similarity(a: pd.Series, b: pd.Series, size_a: pd.Series, size_b: pd.Series) -> pd.Series:
     left, right = (np.frombuffer(b"".join(x), np.uint16).reshape(-1, REGISTERS) for x in (a, b))
     return pd.Series(estimate(left, right, size_a.to_numpy(float), size_b.to_numpy(float)))
