@@ -404,29 +404,25 @@ def retry_failed_requests(
     """Send in rounds, resending requests whose latest outcome is retryable.
 
     Each round's responses are written before the next round reads them.
-    The request and its endpoint settings ride through the call under their
-    own names, so the next round's input is a filter of this round's output
-    and needs no join.  Output per request: attempts made and the last
-    attempt's status, error and URL.
+    Only ids pass from round to round: the requests and their settings, which
+    hold secrets, are read from the queue and the endpoints again and never
+    written.  Output per request: attempts made and the last attempt's status,
+    error and URL.
     """
     S.require_positive(max_attempts, "max_attempts")
     queue = read_table(spark, tables_dir, "request_queue")
-    kept = {S.ID: "req_id", S.URL: "req_url", S.DATA: "req_data", S.HEADERS: "req_headers",
-            S.PARAMS: "req_params", S.HIDDEN_PARAMS: "req_hidden"}
-    settings = ["static_headers", "static_params", "hidden_params", "method", "connect_timeout_ms", "read_timeout_ms"]
-    pending = sendable_queue(queue, _endpoints(spark, tables_dir), call_partitions(spark, queue)).select(
-        *[F.col(src).alias(dst) for src, dst in kept.items()], *settings, "endpoint_id"
-    )
-    carried = list(kept.values()) + settings
+    endpoints = _endpoints(spark, tables_dir)
+    requests = sendable_queue(queue, endpoints, call_partitions(spark, queue))
+    pending = requests
     rounds = []
     for attempt in range(1, max_attempts + 1):
-        calls = pending.select(*[F.col(dst).alias(src) for src, dst in kept.items()], *pending.columns)
-        outcome = dispatch_requests(calls, session=session, thread_pool_size=thread_pool_size, carry=carried)
+        outcome = dispatch_requests(pending, session=session, thread_pool_size=thread_pool_size)
         outcome = materialize(outcome.withColumn("attempts", F.lit(attempt)), f"retry-round-{attempt}")
-        again = retryable(F.col(S.STATUS_CODE), F.col(S.ERROR))
-        last = F.lit(True) if attempt == max_attempts else ~again
-        rounds.append(outcome.where(last).select(S.ID, "attempts", S.STATUS_CODE, S.ERROR, S.URL))
-        pending = outcome.where(again).select(*carried, "endpoint_id")
+        again = F.lit(False) if attempt == max_attempts else retryable(F.col(S.STATUS_CODE), F.col(S.ERROR))
+        rounds.append(outcome.where(~again).select(S.ID, "attempts", S.STATUS_CODE, S.ERROR, S.URL))
+        failed = outcome.where(again).select(F.col(S.ID).alias("failed_id"))
+        resent = requests.join(failed, F.col(S.ID).cast("string") == F.col("failed_id").cast("string"), "left_semi")
+        pending = resent.repartition(call_partitions(spark, failed), S.ID)
     result = rounds[0]
     for more in rounds[1:]:
         result = result.unionByName(more)

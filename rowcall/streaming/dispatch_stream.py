@@ -11,6 +11,7 @@ written again.  No streaming state store grows with the queue.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.errors import AnalysisException
@@ -56,9 +57,14 @@ def _has_success_marker(spark: SparkSession, folder: str) -> bool:
 
 
 class _SendOnce:
-    """The micro-batch function of the dispatch stream."""
+    """The micro-batch function of the dispatch stream.
 
-    def __init__(self, endpoints: DataFrame, log_path: str, session, thread_pool_size: int) -> None:
+    Micro-batches are numbered anew for each checkpoint, so their log folders
+    carry the checkpoint's name too; streams may then share one log.
+    """
+
+    def __init__(self, endpoints: DataFrame, log_path: str, checkpoint: str, session, thread_pool_size: int) -> None:
+        self.stream = hashlib.sha256(checkpoint.rstrip("/").encode()).hexdigest()[:16]
         self.endpoints = endpoints
         self.log_path = log_path
         self.session = session
@@ -66,7 +72,8 @@ class _SendOnce:
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        target = os.path.join(self.log_path, f"{EPOCH}={epoch_id}")
+        epoch = f"{self.stream}-{epoch_id}"
+        target = os.path.join(self.log_path, f"{EPOCH}={epoch}")
         if _committed(spark, target):
             return
         live_ids = self.endpoints.where(F.col("enabled")).select("endpoint_id")
@@ -76,7 +83,7 @@ class _SendOnce:
         if table_exists(spark, self.log_path):
             answered = (
                 spark.read.parquet(self.log_path)
-                .where(F.col(EPOCH) != epoch_id)
+                .where(F.col(EPOCH).cast("string") != epoch)
                 .select(F.col(S.ID).alias("qid"))
                 .join(broadcast_if_small(ids), "qid", "left_semi")
                 .distinct()
@@ -107,7 +114,7 @@ def start_dispatch_stream(
     restart resumes where the stream stopped.
     """
     writer = (
-        queue.writeStream.foreachBatch(_SendOnce(endpoints, log_path, session, thread_pool_size))
+        queue.writeStream.foreachBatch(_SendOnce(endpoints, log_path, checkpoint, session, thread_pool_size))
         .option("checkpointLocation", checkpoint)
         .queryName(f"dispatch-{os.path.basename(log_path.rstrip('/'))}")
     )

@@ -22,16 +22,19 @@ from rowcall import schema as S
 from rowcall.sources.sinks import run_folder
 from rowcall.streaming.dispatch_stream import EPOCH, read_stream
 
-WINDOW = "5 minutes"
-ALLOWED_LATENESS = "1 hour"
-WATERMARK = "61 minutes"
+WINDOW_MINUTES = 5
+LATENESS_MINUTES = 60
+WINDOW = f"{WINDOW_MINUTES} minutes"
+# A row fetched as its window opens may land a whole window and the lateness
+# later; state must outlive that.
+WATERMARK = f"{WINDOW_MINUTES + LATENESS_MINUTES + 1} minutes"
 
 
 def error_counts(responses: DataFrame) -> DataFrame:
     """Streaming counts of calls and errors per endpoint and five-minute window."""
     deduped = responses.withWatermark("fetched_at", WATERMARK).dropDuplicates([S.ID, "attempt", "fetched_at"])
     windowed = deduped.withColumn("w", F.window("fetched_at", WINDOW))
-    on_time = windowed.where(F.col("landed_at") <= F.col("w.end") + F.expr(f"INTERVAL {ALLOWED_LATENESS}"))
+    on_time = windowed.where(F.col("landed_at") <= F.col("w.end") + F.expr(f"INTERVAL {LATENESS_MINUTES} MINUTES"))
     error = F.col(S.STATUS_CODE).isNull() | F.col(S.STATUS_CODE).between(500, 599)
     return on_time.groupBy("endpoint_id", "w").agg(
         F.count(F.lit(1)).alias("calls"), F.count(F.when(error, True)).alias("errors")

@@ -257,6 +257,16 @@ def test_retry_rounds_follow_first_outcomes(spark, sf001):
         assert row[S.STATUS_CODE] == status
 
 
+def test_retry_rounds_write_no_secrets(spark, sf001):
+    root = spark.conf.get("spark.checkpoint.dir")
+    before = set(os.listdir(root)) if os.path.isdir(root) else set()
+    dispatch.retry_failed_requests(spark, sf001).collect()
+    folders = [os.path.join(root, f) for f in set(os.listdir(root)) - before if f.startswith("retry-round-")]
+    assert len(folders) == 3
+    for folder in folders:
+        assert not [c for c in spark.read.parquet(folder).columns if "hidden" in c.lower()]
+
+
 def _outbox_expectation(tables_dir: str):
     outbox = table(tables_dir, "outbox").drop_duplicates(subset=["record_id"])
     outbox = outbox[outbox.endpoint_id.isin([13, 14])]
@@ -355,6 +365,41 @@ def test_stream_dispatch_equals_batch_dispatch_and_survives_restart(spark, sf001
     assert spark.read.parquet(log_path).count() == batch.count()
 
 
+def test_streams_with_own_checkpoints_share_a_log(spark, sf001):
+    base = tempfile.mkdtemp(prefix="run-")
+    queue = spark.read.parquet(os.path.join(sf001, "request_queue.parquet"))
+    endpoints = spark.read.parquet(os.path.join(sf001, "endpoints.parquet"))
+    log_path = os.path.join(base, "log")
+    for part in range(2):
+        source = os.path.join(base, f"queue{part}")
+        queue.where(F.col("__ID__") % 2 == part).coalesce(1).write.parquet(source)
+        stream = spark.readStream.schema(queue.schema).parquet(source)
+        dispatch_stream.start_dispatch_stream(stream, endpoints, log_path, os.path.join(base, f"c{part}")).awaitTermination()
+    sent = Counter(r[0] for r in spark.read.parquet(log_path).select(S.ID).collect())
+    assert sent.keys() == _sendable_ids(sf001) and set(sent.values()) == {1}
+
+
+def test_error_windows_count_a_row_landing_64_minutes_late(spark, sf001):
+    base = tempfile.mkdtemp(prefix="run-")
+    schema = spark.read.parquet(os.path.join(sf001, "responses.parquet")).schema
+    source = os.path.join(base, "responses")
+    # Made up: (id, minute fetched, minute landed) in three micro-batches.
+    for i, (name, fetched, landed) in enumerate([("a", 0, 0), ("b", 64, 64), ("c", 0, 64)]):
+        row = spark.range(1).select(
+            *[
+                F.lit({S.ID: name, "endpoint_id": 1, "attempt": 1, S.STATUS_CODE: 200}.get(f.name)).cast(f.dataType).alias(f.name)
+                if f.name not in ("fetched_at", "landed_at")
+                else F.expr(f"TIMESTAMP '2026-10-01 00:00:00' + INTERVAL {fetched if f.name == 'fetched_at' else landed} MINUTES").alias(f.name)
+                for f in schema.fields
+            ]
+        )
+        row.coalesce(1).write.parquet(os.path.join(source, f"f{i}"))
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true").parquet(source)
+    out_path = os.path.join(base, "windows")
+    error_windows.start_error_windows(stream, out_path, os.path.join(base, "checkpoint")).awaitTermination()
+    assert [r.calls for r in error_windows.final_windows(spark, out_path).orderBy("window_start").collect()] == [2, 1]
+
+
 def test_error_windows_over_many_micro_batches(spark, sf01):
     base = tempfile.mkdtemp(prefix="run-")
     responses = spark.read.parquet(os.path.join(sf01, "responses.parquet"))
