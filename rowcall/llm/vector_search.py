@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from rowcall.llm.text import prepare_workers
 
-
 NEIGHBOURS = 5
 #: Vectors in a shard at most, on average, and shards at least.
 SHARD_ROWS, MIN_SHARDS = 8192, 8
