@@ -59,8 +59,8 @@ def read_pieces(model_file: str) -> Pieces:
     hashes = span_hashes(byte_values(False)[flat], ends - sizes, ends)
     order = np.argsort(hashes)
     scores = np.array([model.get_score(i) for i in normal])
-    if np.array_equal(-scores, np.arange(len(scores))):  # merge ranks, not log-probabilities
-        scores = -1 - np.arange(len(scores)) * RANK_SCORE
+    if np.array_equal(scores, np.round(scores)):  # merge ranks, not log-probabilities
+        scores = -1 - np.minimum(-scores, len(scores)) * RANK_SCORE
     return Pieces(hashes[order], np.array(normal, np.uint32)[order], scores[order], np.unique(sizes), byte_ids, contents)
 
 
