@@ -6,7 +6,7 @@ reply or failure back as a typed row that ordinary DataFrame code can parse,
 unbatch and join back to its source.
 """
 
-from rowcall.client import login_session, new_session
+from rowcall.client import login_session, new_session, use_sessions
 from rowcall.operators.batch import csv_payload, http_batch, json_array_payload, newline_payload
 from rowcall.operators.per_row import http_request
 from rowcall.sources.requests import build_requests
@@ -29,6 +29,7 @@ __all__ = [
     "csv_payload",
     "new_session",
     "login_session",
+    "use_sessions",
     "parse_json",
     "infer_body_schema",
     "schema_to_ddl",

@@ -15,49 +15,14 @@ from urllib.parse import quote, quote_plus
 import requests
 
 from rowcall.schema import KNOWN_METHODS
-from rowcall.testing.service import TestService
 
 SessionFactory = Callable[[], requests.Session]
 
 MASK = "***"
 
 
-# Names reserved for testing and documentation (RFC 2606, RFC 6761): top-level
-# domains, then second-level domains.
-RESERVED_TLDS = ("test", "example", "invalid")
-RESERVED_DOMAINS = ("example.com", "example.net", "example.org")
-
-
-def _reserved_host(url: str) -> bool:
-    host = (requests.utils.urlparse(url).hostname or "").lower().rstrip(".")
-    names = RESERVED_TLDS + RESERVED_DOMAINS
-    return any(host == n or host.endswith("." + n) for n in names)
-
-
-class _TestDomainRouter(requests.adapters.HTTPAdapter):
-    """Answers hosts under reserved test and documentation names in process.
-
-    Such names (``.test``, ``.example``, ``.invalid``, ``example.com`` and
-    the like) never reach a real service, so a call to them could only fail.
-    Routing them to the bundled test service lets a pipeline that names them
-    run end to end without any server; every other host goes through the
-    normal transport.
-    """
-
-    def __init__(self) -> None:
-        super().__init__()
-        self._service = None
-
-    def send(self, request, **kwargs):
-        if _reserved_host(request.url):
-            if self._service is None:
-                self._service = TestService()
-            return self._service.send(request, **kwargs)
-        return super().send(request, **kwargs)
-
-
 def new_session(trust_env: bool = False) -> requests.Session:
-    """The default session factory: a fresh ``requests.Session``.
+    """A fresh ``requests.Session``: the factory of sessions unless another is set.
 
     Proxy settings and ``.netrc`` credentials are not read from the
     environment unless ``trust_env`` is set: the lookups cost file reads on
@@ -67,12 +32,27 @@ def new_session(trust_env: bool = False) -> requests.Session:
     """
     session = requests.Session()
     session.trust_env = trust_env
-    router = _TestDomainRouter()
-    session.mount("http://", router)
-    session.mount("https://", router)
     return session
 
 
+_factory: SessionFactory = new_session
+
+
+def use_sessions(factory: SessionFactory) -> None:
+    """Make ``factory`` the source of sessions for calls that name none.
+
+    One place to set a proxy, certificates or a test double for whole jobs.
+    It is read on the driver when a call step is built.
+    """
+    global _factory
+    _factory = factory
+
+
+def session_factory(given: SessionFactory | None = None) -> SessionFactory:
+    """``given``, or the factory set by ``use_sessions``."""
+    return given or _factory
+
+
 def login_session(
     login_url: str,
     *,
@@ -80,7 +60,7 @@ def login_session(
     token_field: str = "token",
     header: str = "Authorization",
     scheme: str = "Bearer",
-    base: SessionFactory = new_session,
+    base: SessionFactory | None = None,
     timeout_s: float = 10.0,
 ) -> SessionFactory:
     """A session factory that logs in once and keeps the token as a default header.
@@ -90,6 +70,7 @@ def login_session(
     later call.  A failed login raises, which fails the task: a job without
     credentials should stop rather than log thousands of 401 rows.
     """
+    base = session_factory(base)
 
     def factory() -> requests.Session:
         session = base()

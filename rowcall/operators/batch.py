@@ -78,7 +78,7 @@ def http_batch(
     params: dict[str, str] | None = None,
     hidden_params: dict[str, str] | None = None,
     request_handler: BatchHandler | None = None,
-    session: client.SessionFactory = client.new_session,
+    session: client.SessionFactory | None = None,
     connect_timeout_ms: int = 60000,
     read_timeout_ms: int = 1000,
     batch_size: int = 5000,
@@ -133,7 +133,7 @@ def http_batch(
         hidden=list((hidden_params or {}).values()),
         handler=request_handler or client.default_batch_handler,
         build=batch_delimiter,
-        session=session,
+        session=client.session_factory(session),
         connect_ms=connect_timeout_ms,
         read_ms=read_timeout_ms,
         size=batch_size,

@@ -2,22 +2,21 @@
 
 Spark re-runs a task when it fails, when its executor is lost, or when it is
 slow and speculation starts a second copy.  Each attempt of a partition
-appends to its own file in ``<journal>/part-<n>/``: a ``claim`` line before a
-call and a ``result`` line after it.  Before calling, an attempt consults
-what its siblings wrote:
-
-- an id with a result is answered: that response is returned, not sent again;
-- an id a sibling claimed first is awaited until its result appears; when
-  two attempts claim at once, the lower attempt number calls and the other
-  waits;
-- if no result appears within the wait (the sibling died mid-call), the call
-  is made, since nobody can know whether the first one arrived.
-
-Without speculation, attempts of a partition never overlap, so an attempt
-reads its siblings' files once, when it starts.  With speculation it looks
-again before every call.  The journal lives under the session's shared
-checkpoint folder, so attempts on different executors see each other; the
-folder must be a file system path (local, NFS or HDFS).
+appends to its own file in ``<journal>/part-<n>/`` what it did, and reads what
+its siblings wrote:
+
+- a request with a result is answered: that response is returned, not sent again;
+- without speculation, attempts never overlap: a call that an earlier attempt
+  died in is made again at once, since nobody can know whether it arrived;
+- with speculation, an attempt claims a request, then looks for other claims.
+  The later attempt yields; the earlier one calls only once every other claim
+  is yielded or its attempt has ended.  As each writes before it looks, two
+  attempts cannot both go ahead.  A claim of an attempt that vanished without
+  a word is waited for no longer than ``wait_s``.
+
+The folder must lie on a file system mounted on every executor, where readers
+see what an open file holds.  Object stores and HDFS show it only later; send
+an idempotency key there instead.
 """
 
 from __future__ import annotations
@@ -28,95 +27,99 @@ import threading
 import time
 import uuid
 
-from pyarrow import fs as pafs
+from pyspark.sql import SparkSession
 
 CLAIM = "claim"
+YIELD = "yield"
 RESULT = "result"
+END = "end"
 
 
-def _filesystem(root: str) -> tuple[pafs.FileSystem, str]:
-    if "://" in root:
-        return pafs.FileSystem.from_uri(root)
-    return pafs.LocalFileSystem(), os.path.abspath(root)
+def shared_folder(spark: SparkSession, folder: str) -> str:
+    """The local path of ``folder``, resolved as Spark resolves paths; other file systems are refused."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    found = path.getFileSystem(conf).makeQualified(path).toUri()
+    if found.getScheme() != "file":
+        raise ValueError(f"the call journal needs a mounted file system, not {found.getScheme()}: {folder}")
+    return found.getPath()
 
 
 class Journal:
     """The journal of one task attempt for one partition."""
 
     def __init__(self, root: str, partition: int, attempt: int, wait_s: float, watch: bool = True) -> None:
-        self.fs, base = _filesystem(root)
-        self.folder = f"{base}/part-{partition:05d}"
-        self.fs.create_dir(self.folder, recursive=True)
-        self.attempt = attempt
+        self.folder = os.path.join(root, f"part-{partition:05d}")
+        os.makedirs(self.folder, exist_ok=True)
+        self.name = f"attempt-{attempt:03d}-{uuid.uuid4().hex}.jsonl"
         self.wait_s = wait_s
         self.watch = watch
-        self.path = f"{self.folder}/attempt-{attempt:03d}-{uuid.uuid4().hex}.jsonl"
-        self._out = self.fs.open_output_stream(self.path)
+        self._out = open(os.path.join(self.folder, self.name), "ab")
         self._lock = threading.Lock()
         self._offsets: dict[str, int] = {}
         self.results: dict[str, list] = {}
-        self.claims: dict[str, int] = {}
+        self.claims: dict[str, set[str]] = {}  # request id: sibling files that claim it
         self.refresh()
 
     def refresh(self) -> None:
         """Read what sibling attempts appended since the last look."""
         with self._lock:
-            self._refresh()
-
-    def _refresh(self) -> None:
-        selector = pafs.FileSelector(self.folder)
-        for info in self.fs.get_file_info(selector):
-            if info.path == self.path or not info.path.endswith(".jsonl"):
-                continue
-            start = self._offsets.get(info.path, 0)
-            if info.size is None or info.size <= start:
-                continue
-            with self.fs.open_input_file(info.path) as handle:
-                handle.seek(start)
-                chunk = handle.read(info.size - start).decode("utf-8")
-            complete = chunk.rfind("\n") + 1
-            self._offsets[info.path] = start + len(chunk[:complete].encode("utf-8"))
-            for line in chunk[:complete].splitlines():
-                entry = json.loads(line)
-                if entry["kind"] == RESULT:
-                    self.results[entry["id"]] = entry["row"]
-                else:
-                    holder = self.claims.get(entry["id"])
-                    self.claims[entry["id"]] = entry["attempt"] if holder is None else min(holder, entry["attempt"])
+            for name in os.listdir(self.folder):
+                if name != self.name:
+                    self._read(name)
+
+    def _read(self, name: str) -> None:
+        with open(os.path.join(self.folder, name), "rb") as file:
+            file.seek(self._offsets.get(name, 0))
+            chunk = file.read()
+        complete = chunk[: chunk.rfind(b"\n") + 1]
+        self._offsets[name] = self._offsets.get(name, 0) + len(complete)
+        for line in complete.splitlines():
+            entry = json.loads(line)
+            if entry["kind"] == RESULT:
+                self.results[entry["id"]] = entry["row"]
+            elif entry["kind"] == CLAIM:
+                self.claims.setdefault(entry["id"], set()).add(name)
+            elif entry["kind"] == YIELD:
+                self.claims.get(entry["id"], set()).discard(name)
+            else:
+                for rivals in self.claims.values():
+                    rivals.discard(name)
 
     def _append(self, entry: dict) -> None:
         with self._lock:
-            self._out.write((json.dumps(entry) + "\n").encode("utf-8"))
+            self._out.write((json.dumps(entry) + "\n").encode())
             self._out.flush()
 
     def answered(self, rid: str) -> list | None:
         """A sibling's response for ``rid``, or None when this attempt should call."""
-        if self.watch:
-            self.refresh()
-        if rid in self.results:
-            return list(self.results[rid])
-        holder = self.claims.get(rid)
-        if holder is None:
-            self._append({"kind": CLAIM, "id": rid, "attempt": self.attempt})
-            if not self.watch:
-                return None
-            self.refresh()
-            if rid in self.results:
-                return list(self.results[rid])
-            holder = self.claims.get(rid)
-            if holder is None or holder > self.attempt:
-                return None
+        if not self.watch:
+            return list(self.results[rid]) if rid in self.results else None
+        self._append({"kind": CLAIM, "id": rid})
+        yielded = False
         deadline = time.monotonic() + self.wait_s
-        while time.monotonic() < deadline:
-            time.sleep(0.05)
+        while True:
             self.refresh()
             if rid in self.results:
                 return list(self.results[rid])
-        return None
+            rivals = self.claims.get(rid)
+            if not rivals:
+                if not yielded:
+                    return None
+                self._append({"kind": CLAIM, "id": rid})  # the attempt that went first has ended
+                yielded = False
+                continue
+            if time.monotonic() > deadline:
+                return None
+            if min(rivals) < self.name and not yielded:
+                self._append({"kind": YIELD, "id": rid})
+                yielded = True
+            time.sleep(0.02)
 
     def record(self, rid: str, row: tuple) -> None:
         """Journal the nine response fields of ``rid``."""
         self._append({"kind": RESULT, "id": rid, "row": list(row)})
 
     def close(self) -> None:
+        self._append({"kind": END})
         self._out.close()

@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 from rowcall import client, schema as S
 from rowcall._shipping import ship_package
 from rowcall.operators._rows import BatchWriter, iter_rows
-from rowcall.operators.journal import Journal
+from rowcall.operators.journal import Journal, shared_folder
 
 log = logging.getLogger("rowcall.http")
 
@@ -39,7 +39,9 @@ _URL_TEXT = "__rowcall_url__"
 _METHOD = "__rowcall_method__"
 _CONNECT = "__rowcall_connect_ms__"
 _READ = "__rowcall_read_ms__"
-_HELPERS = (_ID_TEXT, _URL_TEXT, _METHOD, _CONNECT, _READ)
+_POOL = "__rowcall_pool__"
+_PER_SESSION = "__rowcall_per_session__"
+_HELPERS = (_ID_TEXT, _URL_TEXT, _METHOD, _CONNECT, _READ, _POOL, _PER_SESSION)
 
 RowHandler = Callable[..., object]
 
@@ -63,11 +65,11 @@ def http_request(
     params: dict[str, str] | None = None,
     hidden_params: dict[str, str] | None = None,
     request_handler: RowHandler | None = None,
-    session: client.SessionFactory = client.new_session,
+    session: client.SessionFactory | None = None,
     connect_timeout_ms: int | Column = 60000,
     read_timeout_ms: int | Column = 1000,
-    thread_pool_size: int = 1,
-    batch_size: int = 5000,
+    thread_pool_size: int | Column = 1,
+    batch_size: int | Column = 5000,
     carry: Sequence[str] = (),
     journal: str | None = None,
     journal_wait_ms: int = 120000,
@@ -86,7 +88,9 @@ def http_request(
     ``method``, ``connect_timeout_ms`` and ``read_timeout_ms`` may be Columns
     for per-row settings.  ``session`` is a factory called once per
     ``batch_size`` calls of a worker thread; those calls share its state
-    (a login, cookies).  ``request_handler(row, session, url, headers,
+    (a login, cookies).  ``thread_pool_size`` and ``batch_size`` may be Columns
+    too: each run of consecutive rows with equal settings gets its own threads
+    and sessions, so sort the rows of a partition by them.  ``request_handler(row, session, url, headers,
     params, method, connect_ms, read_ms)`` replaces the call and receives the
     whole row as a dict.
 
@@ -106,8 +110,6 @@ def http_request(
     NULL status, an empty header map and the error text.
     """
     what = "http_request"
-    S.require_positive(thread_pool_size, "thread_pool_size")
-    S.require_positive(batch_size, "batch_size")
     S.require_columns(df, [S.ID, S.URL], what)
     custom = request_handler is not None
     static_method = method if isinstance(method, str) else None
@@ -132,6 +134,8 @@ def http_request(
     _setting(method, "method", _METHOD, helper_cols)
     connect = _setting(connect_timeout_ms, "connect_timeout_ms", _CONNECT, helper_cols)
     read = _setting(read_timeout_ms, "read_timeout_ms", _READ, helper_cols)
+    pool = _setting(thread_pool_size, "thread_pool_size", _POOL, helper_cols)
+    per_session = _setting(batch_size, "batch_size", _PER_SESSION, helper_cols)
 
     if custom:
         source = df.select(F.col("*"), *helper_cols)
@@ -147,24 +151,24 @@ def http_request(
         hidden=dict(hidden_params or {}),
         handler=request_handler or client.default_row_handler,
         custom=custom,
-        session=session,
+        session=client.session_factory(session),
         connect_ms=connect,
         read_ms=read,
-        pool=thread_pool_size,
-        per_session=batch_size,
+        pool=pool,
+        per_session=per_session,
         carry=carry,
-        journal=journal,
+        journal=journal and shared_folder(df.sparkSession, journal),
         journal_wait_s=journal_wait_ms / 1000.0,
         journal_watch=df.sparkSession.sparkContext.getConf().get("spark.speculation", "false").lower() == "true",
     )
     log.info(
-        "http_request method=%s header_names=%s param_names=%s hidden_param_names=%s pool=%d per_session=%d",
+        "http_request method=%s header_names=%s param_names=%s hidden_param_names=%s pool=%s per_session=%s",
         static_method or "<column>",
         sorted(settings.headers),
         sorted(settings.params),
         sorted(settings.hidden),
-        thread_pool_size,
-        batch_size,
+        pool or "<column>",
+        per_session or "<column>",
     )
     ship_package()
     out_schema = T.StructType(S.RESPONSE_SCHEMA.fields + [df.schema[c] for c in carry])
@@ -234,11 +238,12 @@ class _Settings:
         rows = iter_rows(itertools.chain([first], batches))
         journal = self._open_journal()
         try:
-            results = self._serial(rows, journal) if self.pool == 1 else self._threaded(rows, journal)
-            for result in results:
-                out = writer.add(result)
-                if out is not None:
-                    yield out
+            for (pool, per_session), run in itertools.groupby(rows, key=self._pool_settings):
+                calls = self._serial(run, per_session, journal) if pool == 1 else self._threaded(run, pool, per_session, journal)
+                for result in calls:
+                    out = writer.add(result)
+                    if out is not None:
+                        yield out
         finally:
             if journal is not None:
                 journal.close()
@@ -246,6 +251,10 @@ class _Settings:
         if out is not None:
             yield out
 
+    def _pool_settings(self, row: dict) -> tuple[int, int]:
+        """Calls in flight and calls per session for ``row``; a Column's NULL or non-positive value counts as 1."""
+        return self.pool or max(row[_POOL] or 1, 1), self.per_session or max(row[_PER_SESSION] or 1, 1)
+
     def _open_journal(self):
         if not self.journal:
             return None
@@ -256,11 +265,11 @@ class _Settings:
             self.journal, context.partitionId(), context.attemptNumber(), self.journal_wait_s, self.journal_watch
         )
 
-    def _serial(self, rows: Iterator[dict], journal=None) -> Iterator[tuple]:
+    def _serial(self, rows: Iterator[dict], per_session: int, journal=None) -> Iterator[tuple]:
         session, used = None, 0
         try:
             for row in rows:
-                if session is None or used >= self.per_session:
+                if session is None or used >= per_session:
                     if session is not None:
                         session.close()
                     session, used = self.session(), 0
@@ -270,25 +279,27 @@ class _Settings:
             if session is not None:
                 session.close()
 
-    def _threaded(self, rows: Iterator[dict], journal=None) -> Iterator[tuple]:
+    def _threaded(self, rows: Iterator[dict], pool: int, per_session: int, journal=None) -> Iterator[tuple]:
         local = threading.local()
         opened: list = []
         lock = threading.Lock()
 
         def work(row: dict) -> tuple:
             state = local.__dict__
-            if state.get("session") is None or state["used"] >= self.per_session:
+            if state.get("session") is None or state["used"] >= per_session:
                 if state.get("session") is not None:
                     state["session"].close()
+                    with lock:
+                        opened.remove(state["session"])
                 state["session"], state["used"] = self.session(), 0
                 with lock:
                     opened.append(state["session"])
             state["used"] += 1
             return self.call(row, state["session"], journal)
 
-        window = self.pool * 4
+        window = pool * 4
         pending: deque = deque()
-        executor = ThreadPoolExecutor(max_workers=self.pool, thread_name_prefix="rowcall-http")
+        executor = ThreadPoolExecutor(max_workers=pool, thread_name_prefix="rowcall-http")
         try:
             for row in rows:
                 pending.append(executor.submit(work, row))

@@ -11,6 +11,11 @@ from collections import Counter
 import pytest
 from pyspark.sql import SparkSession
 
+from rowcall import use_sessions
+from rowcall.testing import service_session
+
+use_sessions(service_session)  # the tables name hosts that do not exist
+
 DATA_DIR = os.environ["TEST_DATA_DIR"]
 
 
