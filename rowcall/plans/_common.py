@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,18 +37,15 @@ def call_tasks(df: DataFrame, rows_per_task: int = CALLS_PER_TASK) -> int:
 
 
 def spread(df: DataFrame, partitions: int | None = None, rows_per_task: int = CALLS_PER_TASK) -> DataFrame:
-    """Lay out a call step's requests over enough tasks.
+    """Deal out a call step's requests evenly over enough tasks.
 
     Calls cost latency, not bytes: a scan split of a narrow table can hold
     millions of rows, and a table stored as one large row group would send
     every request from a single task.  Without ``partitions`` the step gets
-    ``call_tasks`` tasks; round-robin repartitioning moves only the request
-    columns, and happens only when the input has fewer partitions.
+    ``call_tasks`` tasks, which counts ``df``; where ``df`` is more than a
+    plain scan, count its source and pass the number instead.
     """
-    target = partitions or call_tasks(df, rows_per_task)
-    if partitions is not None or df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    return df.repartition(partitions or call_tasks(df, rows_per_task))
 
 
 def profile_columns(responses: DataFrame) -> list[Column]:
@@ -113,56 +112,62 @@ def ranked_batches(df: DataFrame, order: list[str], size: int, name: str = "batc
     return numbered.repartition(name).sortWithinPartitions(name, "__rank").drop("__rank")
 
 
+def is_small(df: DataFrame, max_rows: int = 100_000) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows; reads no more than it must to tell."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """Broadcast a configuration table only after checking its size.
 
     Counting a small table is cheap and proves the bound; above ``max_rows``
     the table is joined like any other and the optimizer picks the strategy.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    return F.broadcast(df) if is_small(df, max_rows) else df
 
 
 def hot_keys(
     df: DataFrame, key: str, share: float = 0.001, sample: float = 0.01, min_hits: int = 30, seed: int = 7
-) -> list:
-    """Values of ``key`` that hold more than ``share`` of the rows, found on a sample.
+) -> dict:
+    """Values of ``key`` that hold more than ``share`` of the rows, with their share, found on a sample.
 
     A value counts as hot only with at least ``min_hits`` sampled rows, so a
     small table has no hot keys by chance.  The sample only finds candidates
     to split; it never decides a result.  At most ``1 / share`` values can
     qualify, so the list is bounded.
     """
-    seen = df.sample(fraction=sample, seed=seed).select(F.col(key).alias("k"))
-    total = seen.count()
-    if total == 0:
-        return []
-    threshold = max(total * share, min_hits)
-    rows = seen.groupBy("k").count().where(F.col("count") > threshold).orderBy(F.desc("count"))
-    return [r["k"] for r in rows.limit(int(1 / share)).collect() if r["k"] is not None]
+    seen = df.select(F.col(key).alias("k")).sample(fraction=sample, seed=seed)
+    counts = seen.rollup("k").agg(F.count(F.lit(1)).alias("n"), F.grouping("k").alias("whole"))
+    rows = counts.orderBy(F.desc("whole"), F.desc("n")).limit(int(1 / share) + 1).collect()
+    if not rows:
+        return {}
+    total, least = rows[0]["n"], max(rows[0]["n"] * share, min_hits)
+    return {r["k"]: r["n"] / total for r in rows[1:] if r["k"] is not None and r["n"] > least}
 
 
 def salted_join(
-    big: DataFrame, small: DataFrame, big_key: str, small_key: str, how: str = "inner", salts: int = 64
+    big: DataFrame, small: DataFrame, big_key: str, small_key: str, how: str = "inner", scan: DataFrame | None = None
 ) -> DataFrame:
     """Join ``big.big_key == small.small_key``, splitting the big side's hot keys.
 
     A key holding a large share of ``big`` would send all its rows to one
-    task.  Rows of such keys get a salt from a hash of the whole row (stable
-    across task retries) and the small side's rows for those keys are
-    repeated once per salt; every other key joins on salt 0.  The result
-    equals the plain join for inner and left joins.
+    task.  Such a key is cut into as many parts as its share is worth of
+    shuffle partitions, by a hash of the whole row (stable across task
+    retries), and the small side's rows for it are repeated once per part.
+    The result equals the plain join for inner and left joins.  ``scan`` is
+    the table to look for hot keys in, where ``big`` is costly to compute.
     """
-    hot = [F.lit(k) for k in hot_keys(big, big_key)]
+    hot = hot_keys(big if scan is None else scan, big_key)
     if not hot:
         return big.join(small, big[big_key] == small[small_key], how)
+    partitions = int(big.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = F.create_map(*[F.lit(x) for k, share in hot.items() for x in (k, max(2, math.ceil(share * partitions)))])
+
+    def parts_of(key: str) -> Column:
+        return F.coalesce(F.try_element_at(parts, F.col(key)), F.lit(1))
+
     hashable = [f.name for f in big.schema.fields if not isinstance(f.dataType, T.MapType)]
-    row_hash = F.xxhash64(*[F.col(c) for c in hashable])
-    salted_big = big.withColumn(
-        "__salt", F.when(F.col(big_key).isin(*hot), F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0))
-    )
-    fan_out = F.when(F.col(small_key).isin(*hot), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
-    salted_small = small.withColumn("__salt_small", F.explode(fan_out))
+    salted_big = big.withColumn("__salt", F.pmod(F.xxhash64(*hashable), parts_of(big_key)))
+    salted_small = small.withColumn("__salt_small", F.explode(F.sequence(F.lit(0), parts_of(small_key) - 1)))
     condition = (salted_big[big_key] == salted_small[small_key]) & (salted_big["__salt"] == salted_small["__salt_small"])
     return salted_big.join(salted_small, condition, how).drop("__salt", "__salt_small")

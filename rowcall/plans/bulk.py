@@ -38,7 +38,7 @@ def _n_ids() -> F.Column:
 
 
 def batch_newline_payload(
-    spark: SparkSession, tables_dir: str, *, session=client.new_session, base_url: str = SERVICE_URL,
+    spark: SparkSession, tables_dir: str, *, session=None, base_url: str = SERVICE_URL,
     batch_size: int = 1000,
 ) -> DataFrame:
     """POST orders in batches of ``batch_size`` by key order, bodies joined by newlines.
@@ -66,7 +66,7 @@ def batch_newline_payload(
 
 
 def batch_json_array_unbatch(
-    spark: SparkSession, tables_dir: str, *, session=client.new_session, base_url: str = SERVICE_URL,
+    spark: SparkSession, tables_dir: str, *, session=None, base_url: str = SERVICE_URL,
     batch_size: int = 500,
 ) -> DataFrame:
     """POST events as JSON arrays and unbatch the echoed arrays: one row per event."""
@@ -83,7 +83,7 @@ def batch_json_array_unbatch(
 
 
 def batch_csv_payload(
-    spark: SparkSession, tables_dir: str, *, session=client.new_session, base_url: str = SERVICE_URL,
+    spark: SparkSession, tables_dir: str, *, session=None, base_url: str = SERVICE_URL,
     batch_size: int = 100,
 ) -> DataFrame:
     """PUT parts as CSV uploads: a header line, then one line per part, by key order."""
@@ -123,7 +123,7 @@ def _per_method(laid_out: DataFrame, methods, session, url: str, batch_size: int
 
 
 def batch_write_methods(
-    spark: SparkSession, tables_dir: str, *, session=client.new_session, base_url: str = SERVICE_URL,
+    spark: SparkSession, tables_dir: str, *, session=None, base_url: str = SERVICE_URL,
     batch_size: int = 10,
 ) -> DataFrame:
     """Deliver nation names in batches with POST, PUT and DELETE; each sends its payload."""
@@ -141,7 +141,7 @@ def batch_write_methods(
 
 
 def batch_read_methods(
-    spark: SparkSession, tables_dir: str, *, session=client.new_session, base_url: str = SERVICE_URL,
+    spark: SparkSession, tables_dir: str, *, session=None, base_url: str = SERVICE_URL,
     batch_size: int = 10,
 ) -> DataFrame:
     """One GET, HEAD or OPTIONS per batch: the payload is recorded but not sent."""
@@ -159,7 +159,7 @@ def batch_read_methods(
 
 
 def batch_static_maps(
-    spark: SparkSession, tables_dir: str, *, session=client.new_session, base_url: str = SERVICE_URL,
+    spark: SparkSession, tables_dir: str, *, session=None, base_url: str = SERVICE_URL,
     batch_size: int = 50,
 ) -> DataFrame:
     """Send every batch with the same static headers, params and hidden params.
@@ -209,20 +209,33 @@ def batch_session_per_request(
 
 
 def _unbatched_outcomes(batches: DataFrame, source: DataFrame, key: str, text: str) -> DataFrame:
-    """One row per id of each batch, joined back to its source row."""
-    rows = batches.select("*", F.explode(S.ID).alias("id"))
-    joined = join_back(source, rows, key, "id")
+    """One row per id of each batch, joined back to its source row.
+
+    Payload lines and ids are unbatched apart and meet again by batch (its URL
+    and first id) and text, so that no id carries its batch's whole payload.
+    """
+    first = F.get(S.ID, F.lit(0))
+    ids = batches.select(S.URL, first.alias("first_id"), S.STATUS_CODE, S.ERROR, F.explode(S.ID).alias("id"))
+    lines = batches.select(
+        F.col(S.URL).alias("line_url"),
+        first.alias("line_batch"),
+        F.explode(F.array_distinct(F.split(F.col(S.DATA), "\n", -1))).alias("line"),
+    )
+    in_batch = (F.col(S.URL) == F.col("line_url")) & (F.col("first_id") == F.col("line_batch"))
+    joined = join_back(source, ids, key, "id").join(
+        lines, in_batch & (F.coalesce(F.col(text), F.lit("null")) == F.col("line")), "left"
+    )
     return joined.select(
         F.col(S.URL).alias("url"),
         key,
         F.col(S.STATUS_CODE).alias("status_code"),
-        F.array_contains(F.split(F.col(S.DATA), "\n", -1), F.coalesce(F.col(text), F.lit("null"))).alias("in_payload"),
+        F.col("line").isNotNull().alias("in_payload"),
         F.col(S.ERROR),
     )
 
 
 def batch_timeout_rows(
-    spark: SparkSession, tables_dir: str, *, session=client.new_session, base_url: str = SERVICE_URL,
+    spark: SparkSession, tables_dir: str, *, session=None, base_url: str = SERVICE_URL,
     batch_size: int = 25,
 ) -> DataFrame:
     """Batches to a fast and a slow route with a 1 s read timeout: slow ones are error rows.
@@ -248,7 +261,7 @@ def batch_timeout_rows(
 
 
 def batch_failure_rows(
-    spark: SparkSession, tables_dir: str, *, session=client.new_session, base_url: str = SERVICE_URL,
+    spark: SparkSession, tables_dir: str, *, session=None, base_url: str = SERVICE_URL,
     batch_size: int = 100,
 ) -> DataFrame:
     """Batches to an error-status route and a failing route keep all their ids.
@@ -288,7 +301,7 @@ def wrap_payload(before: str, after: str):
 
 
 def batch_custom_handler(
-    spark: SparkSession, tables_dir: str, *, session=client.new_session, base_url: str = SERVICE_URL,
+    spark: SparkSession, tables_dir: str, *, session=None, base_url: str = SERVICE_URL,
     batch_size: int = 40,
 ) -> DataFrame:
     """A user batch handler wraps each payload in BEGIN/END lines before sending."""
@@ -311,7 +324,7 @@ def batch_custom_handler(
 
 
 def partition_controlled_batches(
-    spark: SparkSession, tables_dir: str, *, session=client.new_session, base_url: str = SERVICE_URL,
+    spark: SparkSession, tables_dir: str, *, session=None, base_url: str = SERVICE_URL,
     batch_size: int = 3000,
 ) -> DataFrame:
     """Control batch boundaries by numbering events (event_id, event_type, ts).

@@ -12,11 +12,8 @@ reads it again.
 
 from __future__ import annotations
 
-import functools
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from rowcall import client, schema as S
 from rowcall.functions import encode_path_segment, json_object, merge_maps, render_map
@@ -29,6 +26,7 @@ from rowcall.sources.tables import read_table
 
 DEFAULT_BATCH_SIZE = 5000
 RETRYABLE_STATUS = (429,)
+IDEMPOTENCY_KEY = "Idempotency-Key"
 DISPATCH_COLUMNS = S.RESPONSE_COLUMNS + ["endpoint_id"]
 
 
@@ -167,6 +165,35 @@ def sendable(queue: DataFrame, endpoints: DataFrame) -> DataFrame:
     return queue.where(F.col(S.URL).isNotNull()).join(live, "endpoint_id", "inner")
 
 
+def unsent_requests(queue: DataFrame, endpoints: DataFrame) -> DataFrame:
+    """Queued rows that dispatch leaves out, with the reasons: the complement of ``sendable``."""
+    known = endpoints.select("endpoint_id", "enabled", F.lit(True).alias("known"))
+    rows = queue.select(S.ID, "endpoint_id", S.URL).join(known, "endpoint_id", "left")
+    reasons = F.array_compact(
+        F.array(
+            F.when(F.col(S.URL).isNull(), F.lit("null_url")),
+            F.when(F.col("known").isNull(), F.lit("unknown_endpoint")),
+            F.when(F.col("known") & ~F.coalesce("enabled", F.lit(False)), F.lit("disabled_endpoint")),
+        )
+    )
+    left_out = rows.select(F.col(S.ID).cast("string").alias(S.ID), "endpoint_id", reasons.alias("reasons"))
+    return left_out.where(F.size("reasons") > 0).distinct()
+
+
+def unsent_path(log_path: str) -> str:
+    """Where the requests that a dispatch into ``log_path`` left out are kept."""
+    return f"{log_path.rstrip('/')}-unsent"
+
+
+def land_unsent(queue: DataFrame, endpoints: DataFrame, log_path: str | None) -> None:
+    """Write the requests that cannot be sent, with reasons, beside the response log."""
+    unsent = unsent_requests(queue, endpoints)
+    if log_path:
+        append(unsent, unsent_path(log_path))
+    else:
+        materialize(unsent, "unsent-requests")
+
+
 def sendable_queue(queue: DataFrame, endpoints: DataFrame, partitions: int) -> DataFrame:
     """The distinct sendable requests with their endpoint settings.
 
@@ -183,9 +210,9 @@ def sendable_queue(queue: DataFrame, endpoints: DataFrame, partitions: int) -> D
 def dispatch_requests(
     requests: DataFrame,
     *,
-    session: client.SessionFactory = client.new_session,
-    thread_pool_size: int = 4,
-    batch_size: int = DEFAULT_BATCH_SIZE,
+    session: client.SessionFactory | None = None,
+    thread_pool_size: int | Column = 4,
+    batch_size: int | Column = DEFAULT_BATCH_SIZE,
     carry: list[str] | None = None,
     journal: str | None = None,
 ) -> DataFrame:
@@ -194,20 +221,25 @@ def dispatch_requests(
     The endpoint's static maps are merged under the row's; hidden params
     travel as data in ``__HIDDEN_PARAMS__`` and never appear in the output.
     ``batch_size`` is the number of calls a session serves before a new one
-    is opened.  Output: the response columns and ``endpoint_id`` (plus
+    is opened.  Each request names its id in the header ``Idempotency-Key``,
+    unless a map sets that header, so that a service can tell a resend from a
+    new request.  Output: the response columns and ``endpoint_id`` (plus
     ``carry``).
     """
     prepared = requests.select(
         S.ID,
         S.URL,
         S.DATA,
-        merge_maps("static_headers", S.HEADERS).alias(S.HEADERS),
+        merge_maps(
+            F.create_map(F.lit(IDEMPOTENCY_KEY), F.col(S.ID).cast("string")), "static_headers", S.HEADERS
+        ).alias(S.HEADERS),
         merge_maps("static_params", S.PARAMS).alias(S.PARAMS),
         merge_maps("hidden_params", S.HIDDEN_PARAMS).alias(S.HIDDEN_PARAMS),
         "method",
         "connect_timeout_ms",
         "read_timeout_ms",
         "endpoint_id",
+        *[c for c in ("thread_pool_size", "batch_size") if c in requests.columns and c not in (carry or [])],
         *(carry or []),
     )
     return http_request(
@@ -227,7 +259,7 @@ def dispatch_request_queue(
     spark: SparkSession,
     tables_dir: str,
     *,
-    session: client.SessionFactory = client.new_session,
+    session: client.SessionFactory | None = None,
     thread_pool_size: int = 4,
     log_path: str | None = None,
     journal: str | None = None,
@@ -235,111 +267,53 @@ def dispatch_request_queue(
     """Send every queued request once to its endpoint; land every outcome in the log.
 
     Copies of an ``__ID__`` are sent once; rows without a URL or of a
-    disabled (or unknown) endpoint are not sent (``quarantine_invalid_requests``
-    lists them).  The responses are appended to ``log_path`` when given,
+    disabled (or unknown) endpoint are not sent but written with the reasons
+    (``land_unsent``).  The responses are appended to ``log_path`` when given,
     else written to a new run folder, and returned.  ``journal`` turns on
     the call journal that keeps task retries from calling twice.
     """
-    queue = read_table(spark, tables_dir, "request_queue")
-    requests = sendable_queue(queue, _endpoints(spark, tables_dir), call_partitions(spark, queue))
+    queue, endpoints = read_table(spark, tables_dir, "request_queue"), _endpoints(spark, tables_dir)
+    land_unsent(queue, endpoints, log_path)
+    requests = sendable_queue(queue, endpoints, call_partitions(spark, queue))
     responses = dispatch_requests(requests, session=session, thread_pool_size=thread_pool_size, journal=journal)
     if log_path:
         return append(responses, log_path)
     return materialize(responses, "dispatch-responses")
 
 
-# Distinct (pool size, calls per session) pairs sent as they are configured;
-# beyond this many, both are rounded down to powers of two.
-EXACT_POOL_GROUPS = 32
-
-
-def pool_groups(endpoints: DataFrame) -> DataFrame:
-    """Enabled endpoints with the pool size and calls per session their calls use.
-
-    A NULL or non-positive ``thread_pool_size`` means one call at a time and
-    a NULL ``batch_size`` the default.  With more than ``EXACT_POOL_GROUPS``
-    distinct pairs both are rounded down to powers of two: the number of send
-    steps stays bounded, and no endpoint gets more calls in flight or more
-    calls per session than it allows.
-    """
-    live = endpoints.where(F.col("enabled")).select(
-        "endpoint_id",
-        F.greatest(F.coalesce("thread_pool_size", F.lit(1)), F.lit(1)).alias("pool"),
-        F.greatest(F.coalesce("batch_size", F.lit(DEFAULT_BATCH_SIZE)), F.lit(1)).alias("per_session"),
-    )
-    pairs = live.select("pool", "per_session").distinct()
-    if pairs.limit(EXACT_POOL_GROUPS + 1).count() <= EXACT_POOL_GROUPS:
-        return live
-
-    def power_of_two_below(c: Column) -> Column:
-        return F.pow(F.lit(2), F.floor(F.log2(c))).cast("int")
-
-    return live.select(
-        "endpoint_id",
-        power_of_two_below(F.col("pool")).alias("pool"),
-        power_of_two_below(F.col("per_session")).alias("per_session"),
-    )
-
-
 def dispatch_per_endpoint_pools(
     spark: SparkSession,
     tables_dir: str,
     *,
-    session: client.SessionFactory = client.new_session,
+    session: client.SessionFactory | None = None,
     log_path: str | None = None,
 ) -> DataFrame:
     """Send every queued request once, with its endpoint's own pool size and calls per session.
 
-    Each distinct (pool size, calls per session) pair of the enabled
-    endpoints gets its own send step over that pair's endpoints.  All steps
-    read the same distinct, id-partitioned queue: the steps are branches of
-    one union, so Spark shuffles the queue once and every branch reuses that
-    exchange, already spread over the dispatch's call tasks.  A task of a
-    step holds calls of one pair only, so no task has more calls of an
-    endpoint in flight than the endpoint's ``thread_pool_size``.
+    The settings travel with the requests, which each task sorts by them: one
+    endpoint follows another, each with its own threads and sessions, so no
+    task has more calls of an endpoint in flight than its ``thread_pool_size``.
 
     Output and log as ``dispatch_request_queue``.
     """
-    queue = read_table(spark, tables_dir, "request_queue")
-    endpoints = _endpoints(spark, tables_dir)
-    live_ids = endpoints.where(F.col("enabled")).select("endpoint_id")
-    candidates = queue.where(F.col(S.URL).isNotNull()).join(live_ids, "endpoint_id", "left_semi")
-    distinct = distinct_requests(candidates, call_partitions(spark, queue))
-    # Steps only for endpoints with queued rows (a one-column read of the
-    # queue, made distinct map-side).  At most EXACT_POOL_GROUPS pairs, or the
-    # few powers of two below the largest settings; the endpoint lists are
-    # bounded by the size-checked configuration table.
-    queued = candidates.select("endpoint_id").distinct()
-    plan = (
-        pool_groups(endpoints)
-        .join(queued, "endpoint_id", "left_semi")
-        .groupBy("pool", "per_session")
-        .agg(F.collect_list("endpoint_id").alias("endpoint_ids"))
-        .collect()
+    queue, endpoints = read_table(spark, tables_dir, "request_queue"), _endpoints(spark, tables_dir)
+    land_unsent(queue, endpoints, log_path)
+    requests = sendable_queue(queue, endpoints, call_partitions(spark, queue))
+    requests = requests.sortWithinPartitions("thread_pool_size", "batch_size", "endpoint_id")
+    responses = dispatch_requests(
+        requests,
+        session=session,
+        thread_pool_size=F.coalesce("thread_pool_size", F.lit(1)),
+        batch_size=F.coalesce("batch_size", F.lit(DEFAULT_BATCH_SIZE)),
     )
-    steps = [
-        dispatch_requests(
-            sendable(distinct.where(F.col("endpoint_id").isin(*step["endpoint_ids"])), endpoints),
-            session=session,
-            thread_pool_size=step["pool"],
-            batch_size=step["per_session"],
-        )
-        for step in sorted(plan, key=lambda r: (r["pool"], r["per_session"]))
-    ]
-    if not steps:
-        empty = T.StructType(S.RESPONSE_SCHEMA.fields + [queue.schema["endpoint_id"]])
-        return spark.createDataFrame([], empty)
-    responses = functools.reduce(DataFrame.unionByName, steps)
-    if log_path:
-        return append(responses, log_path)
-    return materialize(responses, "dispatch-responses")
+    return append(responses, log_path) if log_path else materialize(responses, "dispatch-responses")
 
 
 def delivery_once_under_task_retries(
     spark: SparkSession,
     tables_dir: str,
     *,
-    session: client.SessionFactory = client.new_session,
+    session: client.SessionFactory | None = None,
     thread_pool_size: int = 4,
     log_path: str | None = None,
 ) -> DataFrame:
@@ -364,15 +338,15 @@ def resume_dispatch_after_stop(
     spark: SparkSession,
     tables_dir: str,
     *,
-    session: client.SessionFactory = client.new_session,
+    session: client.SessionFactory | None = None,
     thread_pool_size: int = 4,
     log_path: str | None = None,
 ) -> DataFrame:
     """Send only queued requests with no row in the response log yet, then append them.
 
     The log is the landed ``responses`` table plus, when given, the table at
-    ``log_path``, which receives the new rows; running again afterwards sends
-    nothing.
+    ``log_path``, which receives the new rows as each task ends; a run that is
+    stopped in turn can be resumed, and running again afterwards sends nothing.
     """
     log_ids = read_table(spark, tables_dir, "responses").select(F.col(S.ID).alias("logged_id"))
     if log_path and table_exists(spark, log_path):
@@ -381,7 +355,9 @@ def resume_dispatch_after_stop(
     done = log_ids.distinct()
     pending = queue.join(done, F.col(S.ID).cast("string") == done["logged_id"], "left_anti")
     # The queue bounds the pending rows and counts from file metadata alone.
-    requests = sendable_queue(pending, _endpoints(spark, tables_dir), call_partitions(spark, queue))
+    endpoints = _endpoints(spark, tables_dir)
+    land_unsent(pending, endpoints, log_path)
+    requests = sendable_queue(pending, endpoints, call_partitions(spark, queue))
     responses = dispatch_requests(requests, session=session, thread_pool_size=thread_pool_size)
     if log_path:
         return append(responses, log_path)
@@ -397,7 +373,7 @@ def retry_failed_requests(
     spark: SparkSession,
     tables_dir: str,
     *,
-    session: client.SessionFactory = client.new_session,
+    session: client.SessionFactory | None = None,
     max_attempts: int = 3,
     thread_pool_size: int = 4,
 ) -> DataFrame:

@@ -75,7 +75,7 @@ def enrich_people_post(
     spark: SparkSession,
     tables_dir: str,
     *,
-    session: client.SessionFactory = client.new_session,
+    session: client.SessionFactory | None = None,
     base_url: str = SERVICE_URL,
     thread_pool_size: int = 1,
     batch_size: int = 5000,
@@ -102,7 +102,7 @@ def enrich_people_concurrent(
     spark: SparkSession,
     tables_dir: str,
     *,
-    session: client.SessionFactory = client.new_session,
+    session: client.SessionFactory | None = None,
     base_url: str = SERVICE_URL,
     thread_pool_size: int = 8,
     batch_size: int = 1000,
@@ -130,7 +130,7 @@ def enrich_people_get(
     spark: SparkSession,
     tables_dir: str,
     *,
-    session: client.SessionFactory = client.new_session,
+    session: client.SessionFactory | None = None,
     base_url: str = SERVICE_URL,
     partitions: int | None = None,
 ) -> DataFrame:
@@ -191,7 +191,7 @@ def enrich_row_maps(
     spark: SparkSession,
     tables_dir: str,
     *,
-    session: client.SessionFactory = client.new_session,
+    session: client.SessionFactory | None = None,
     base_url: str = SERVICE_URL,
     partitions: int | None = None,
 ) -> DataFrame:
@@ -242,7 +242,7 @@ def enrich_customers(
     spark: SparkSession,
     tables_dir: str,
     *,
-    session: client.SessionFactory = client.new_session,
+    session: client.SessionFactory | None = None,
     base_url: str = SERVICE_URL,
     partitions: int | None = None,
 ) -> DataFrame:
@@ -254,6 +254,7 @@ def enrich_customers(
     customers = read_table(spark, tables_dir, "customer").select(
         "c_custkey", "c_name", "c_nationkey", "c_mktsegment"
     )
+    customers = spread(customers, partitions)
     nations = read_table(spark, tables_dir, "nation").select("n_nationkey", "n_name")
     named = customers.join(nations, customers.c_nationkey == nations.n_nationkey, "inner")
     parts = F.split(F.col("c_name"), "#", 2)
@@ -268,7 +269,7 @@ def enrich_customers(
         "c_custkey",
         "c_mktsegment",
     )
-    responses = http_request(spread(requests, partitions), "POST", session=session, carry=["c_custkey", "c_mktsegment"])
+    responses = http_request(requests, "POST", session=session, carry=["c_custkey", "c_mktsegment"])
     enriched = parse_profile(responses).select("c_custkey", *profile_columns(responses), "c_mktsegment")
     return materialize(enriched, "enrich-customers")
 
@@ -292,7 +293,7 @@ def enrich_with_generated_ids(
     spark: SparkSession,
     tables_dir: str,
     *,
-    session: client.SessionFactory = client.new_session,
+    session: client.SessionFactory | None = None,
     base_url: str = SERVICE_URL,
 ) -> DataFrame:
     """The POST enrichment keyed by generated 64-bit ids, joined back on them."""
@@ -306,7 +307,7 @@ def enrich_with_random_ids(
     spark: SparkSession,
     tables_dir: str,
     *,
-    session: client.SessionFactory = client.new_session,
+    session: client.SessionFactory | None = None,
     base_url: str = SERVICE_URL,
 ) -> DataFrame:
     """The POST enrichment keyed by random UUID text ids, joined back on them."""
@@ -338,7 +339,7 @@ def sql_source_requests(
     spark: SparkSession,
     tables_dir: str,
     *,
-    session: client.SessionFactory = client.new_session,
+    session: client.SessionFactory | None = None,
     base_url: str = SERVICE_URL,
 ) -> DataFrame:
     """Start from SQL with a CTE, call the service, finish with a SQL join.
@@ -358,7 +359,7 @@ def bulk_people_unbatch(
     spark: SparkSession,
     tables_dir: str,
     *,
-    session: client.SessionFactory = client.new_session,
+    session: client.SessionFactory | None = None,
     base_url: str = SERVICE_URL,
     batch_size: int = 3,
     partitions: int | None = None,

@@ -17,7 +17,7 @@ from rowcall import schema as S
 from rowcall.functions import encode_path_segment, first_header, header_values
 from rowcall.operators.responses import flatten, infer_body_schema, missing_rows, parse_json, schema_to_ddl
 from rowcall.plans._common import PROFILE_DDL, broadcast_if_small, salted_join
-from rowcall.sources.sinks import materialize
+from rowcall.sources.sinks import materialize, newest_version, write_version
 from rowcall.sources.tables import distinct_copies, read_table
 
 HEALTH_PROBE = "health-probe"
@@ -153,7 +153,7 @@ def secret_leak_audit(spark: SparkSession, tables_dir: str, min_length: int = 8)
         F.collect_set("secret").alias("row_secrets")
     )
     with_endpoint = log.join(broadcast_if_small(endpoints), "endpoint_id", "left")
-    joined = salted_join(with_endpoint, row_secrets, S.ID, "qid", "left")
+    joined = salted_join(with_endpoint, row_secrets, S.ID, "qid", "left", scan=read_table(spark, tables_dir, "responses"))
     empty = F.array().cast("array<string>")
     ep = F.coalesce(F.col("endpoint_secrets"), empty)
     rw = F.coalesce(F.col("row_secrets"), empty)
@@ -238,12 +238,17 @@ def upsert_response_log(
 ) -> DataFrame:
     """Merge the landed log into the current-response table keyed by ``__ID__``.
 
-    ``current`` is the table as it stands (empty when omitted); the merged
-    table is written to ``path`` (or a new run folder) and returned.
+    ``path`` holds the table as numbered versions: the log is merged into the
+    newest whole one and written as the next, so the job can run again and
+    again.  ``current`` takes the place of that version.  Without ``path`` the
+    merged table goes to a new run folder.
     """
+    if path and current is None:
+        _, current = newest_version(spark, path)
     incoming = _responses(spark, tables_dir).select(*RESPONSE_LOG_COLUMNS)
     merged = incoming if current is None else current.select(*RESPONSE_LOG_COLUMNS).unionByName(incoming)
-    return materialize(latest_per_id(merged), "current-responses", path)
+    latest = latest_per_id(merged)
+    return write_version(latest, path) if path else materialize(latest, "current-responses")
 
 
 def parse_response_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -301,7 +306,7 @@ def join_responses_back(spark: SparkSession, tables_dir: str) -> DataFrame:
     queue = read_table(spark, tables_dir, "request_queue").select(
         F.col(S.ID).cast("string").alias("qid"), "person_id", "endpoint_id", "enqueued_at"
     )
-    joined = salted_join(log, queue, S.ID, "qid", "inner")
+    joined = salted_join(log, queue, S.ID, "qid", "inner", scan=read_table(spark, tables_dir, "responses"))
     return joined.select(
         S.ID, "person_id", "endpoint_id", "enqueued_at", "attempt",
         F.col(S.STATUS_CODE).alias("status_code"), "fetched_at",

@@ -16,6 +16,7 @@ from rowcall.functions import encode_path_segment, json_object
 from rowcall.operators.per_row import http_request
 from rowcall.plans import SERVICE_URL
 from rowcall.plans._common import global_rank, parse_echo, parse_profile, spread
+from rowcall.plans.dispatch import call_partitions, distinct_requests
 from rowcall.sources.sinks import materialize
 from rowcall.sources.tables import read_table
 
@@ -34,21 +35,21 @@ def _echoed(responses: DataFrame) -> list[Column]:
 
 
 def http_get_lookup(
-    spark: SparkSession, tables_dir: str, *, session=client.new_session, base_url: str = SERVICE_URL
+    spark: SparkSession, tables_dir: str, *, session=None, base_url: str = SERVICE_URL
 ) -> DataFrame:
     """GET /person/{c_name}/{n_name} per customer, each segment percent-encoded.
 
     Output: c_custkey, full_name and country from the reply, status_code and
     data (the echoed ``__DATA__``, empty text for GET).
     """
-    customers = read_table(spark, tables_dir, "customer").select("c_custkey", "c_name", "c_nationkey")
+    customers = spread(read_table(spark, tables_dir, "customer").select("c_custkey", "c_name", "c_nationkey"))
     nations = read_table(spark, tables_dir, "nation").select("n_nationkey", "n_name")
     named = customers.join(nations, customers.c_nationkey == nations.n_nationkey, "inner")
     url = F.concat(
         F.lit(f"{base_url}/person/"), encode_path_segment("c_name"), F.lit("/"), encode_path_segment("n_name")
     )
     requests = named.select(F.col("c_custkey").alias(S.ID), url.alias(S.URL), "c_custkey")
-    responses = http_request(spread(requests), "GET", session=session, carry=["c_custkey"])
+    responses = http_request(requests, "GET", session=session, carry=["c_custkey"])
     out = parse_profile(responses).select(
         "c_custkey",
         F.col("data.full_name").alias("full_name"),
@@ -60,7 +61,7 @@ def http_get_lookup(
 
 
 def http_post_body(
-    spark: SparkSession, tables_dir: str, *, session=client.new_session, base_url: str = SERVICE_URL
+    spark: SparkSession, tables_dir: str, *, session=None, base_url: str = SERVICE_URL
 ) -> DataFrame:
     """POST each person's JSON body to the echo route and report what arrived."""
     people = read_table(spark, tables_dir, "people")
@@ -78,7 +79,7 @@ def http_post_body(
 
 
 def http_put_document(
-    spark: SparkSession, tables_dir: str, *, session=client.new_session, base_url: str = SERVICE_URL
+    spark: SparkSession, tables_dir: str, *, session=None, base_url: str = SERVICE_URL
 ) -> DataFrame:
     """PUT every document's text and compare digests of what was sent and received.
 
@@ -102,7 +103,7 @@ def http_put_document(
 
 
 def http_delete_with_body(
-    spark: SparkSession, tables_dir: str, *, session=client.new_session, base_url: str = SERVICE_URL
+    spark: SparkSession, tables_dir: str, *, session=None, base_url: str = SERVICE_URL
 ) -> DataFrame:
     """DELETE with a JSON body per supplier; the verb and the body both arrive."""
     suppliers = read_table(spark, tables_dir, "supplier").select("s_suppkey", "s_name")
@@ -134,18 +135,18 @@ def _page_probe(spark: SparkSession, tables_dir: str, method: str, session, name
     return materialize(out, name)
 
 
-def http_head_check(spark: SparkSession, tables_dir: str, *, session=client.new_session) -> DataFrame:
+def http_head_check(spark: SparkSession, tables_dir: str, *, session=None) -> DataFrame:
     """HEAD every page URL as stored: status and allowed verbs, no body."""
     return _page_probe(spark, tables_dir, "HEAD", session, "http-head-check")
 
 
-def http_options_probe(spark: SparkSession, tables_dir: str, *, session=client.new_session) -> DataFrame:
+def http_options_probe(spark: SparkSession, tables_dir: str, *, session=None) -> DataFrame:
     """OPTIONS every page URL (verb given in lower case) to learn what it allows."""
     return _page_probe(spark, tables_dir, "options", session, "http-options-probe")
 
 
 def http_invalid_method(
-    spark: SparkSession, tables_dir: str, *, session=client.new_session, base_url: str = SERVICE_URL
+    spark: SparkSession, tables_dir: str, *, session=None, base_url: str = SERVICE_URL
 ) -> DataFrame:
     """Request with the unsupported verb PATCH: one error row per nation, nothing sent."""
     nations = read_table(spark, tables_dir, "nation").select("n_nationkey")
@@ -165,7 +166,7 @@ def http_invalid_method(
 
 
 def http_response_capture(
-    spark: SparkSession, tables_dir: str, *, session=client.new_session, base_url: str = SERVICE_URL
+    spark: SparkSession, tables_dir: str, *, session=None, base_url: str = SERVICE_URL
 ) -> DataFrame:
     """POST each supplier's name to /echo?src=<key> and keep every part of the reply."""
     suppliers = read_table(spark, tables_dir, "supplier").select("s_suppkey", "s_name")
@@ -190,7 +191,7 @@ def http_response_capture(
 
 
 def http_error_status_rows(
-    spark: SparkSession, tables_dir: str, *, session=client.new_session, base_url: str = SERVICE_URL
+    spark: SparkSession, tables_dir: str, *, session=None, base_url: str = SERVICE_URL
 ) -> DataFrame:
     """GET /status/<code> per customer; 4xx and 5xx replies stay ordinary rows."""
     customers = read_table(spark, tables_dir, "customer").select("c_custkey")
@@ -211,7 +212,7 @@ def http_error_status_rows(
 
 
 def http_failure_rows(
-    spark: SparkSession, tables_dir: str, *, session=client.new_session, base_url: str = SERVICE_URL
+    spark: SparkSession, tables_dir: str, *, session=None, base_url: str = SERVICE_URL
 ) -> DataFrame:
     """Customers whose key ends in 0 hit a failing route; their exceptions become rows."""
     customers = read_table(spark, tables_dir, "customer").select("c_custkey", "c_name")
@@ -251,7 +252,7 @@ def patch_with_column(column: str):
 
 
 def http_custom_row_handler(
-    spark: SparkSession, tables_dir: str, *, session=client.new_session, base_url: str = SERVICE_URL
+    spark: SparkSession, tables_dir: str, *, session=None, base_url: str = SERVICE_URL
 ) -> DataFrame:
     """A user handler replaces the call: PATCH each part's name to the echo route."""
     parts = read_table(spark, tables_dir, "part").select("p_partkey", "p_name")
@@ -277,16 +278,17 @@ def distinct_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def http_timeout_rows(
-    spark: SparkSession, tables_dir: str, *, session=client.new_session, base_url: str = SERVICE_URL
+    spark: SparkSession, tables_dir: str, *, session=None, base_url: str = SERVICE_URL
 ) -> DataFrame:
     """GET the queue's slow-route URLs with a 1 s read timeout; slow ones become error rows."""
     pattern = "^" + base_url.replace(".", r"\.") + r"/slow/([0-9]+)$"
-    queue = read_table(spark, tables_dir, "request_queue").where(F.col(S.URL).rlike(pattern))
-    requests = queue.dropDuplicates([S.ID]).select(
+    queue = read_table(spark, tables_dir, "request_queue")
+    slow = distinct_requests(queue.where(F.col(S.URL).rlike(pattern)), call_partitions(spark, queue))
+    requests = slow.select(
         S.ID, S.URL, F.regexp_extract(S.URL, pattern, 1).cast("int").alias("ms")
     )
     responses = http_request(
-        spread(requests), "GET", session=session, connect_timeout_ms=60000, read_timeout_ms=1000, carry=["ms"]
+        requests, "GET", session=session, connect_timeout_ms=60000, read_timeout_ms=1000, carry=["ms"]
     )
     out = responses.select(
         S.ID,
@@ -333,14 +335,16 @@ def http_session_per_chunk(
 
 
 def _echo_queue(spark: SparkSession, tables_dir: str, base_url: str, keep: list[str]) -> DataFrame:
-    queue = read_table(spark, tables_dir, "request_queue").where(F.col(S.URL).isNotNull())
-    return queue.dropDuplicates([S.ID]).select(
+    """The distinct queued requests, aimed at the echo route and spread over the call tasks."""
+    queue = read_table(spark, tables_dir, "request_queue")
+    unique = distinct_requests(queue.where(F.col(S.URL).isNotNull()), call_partitions(spark, queue))
+    return unique.select(
         S.ID, F.lit(f"{base_url}/echo").alias(S.URL), S.DATA, *keep
     )
 
 
 def http_header_merge(
-    spark: SparkSession, tables_dir: str, *, session=client.new_session, base_url: str = SERVICE_URL
+    spark: SparkSession, tables_dir: str, *, session=None, base_url: str = SERVICE_URL
 ) -> DataFrame:
     """POST queued requests to the echo route with static and row headers merged.
 
@@ -351,7 +355,7 @@ def http_header_merge(
         "names", F.map_keys(F.coalesce(S.HEADERS, F.create_map().cast("map<string,string>")))
     )
     responses = parse_echo(
-        http_request(spread(requests), "POST", session=session, headers=MERGE_HEADERS, carry=["names"])
+        http_request(requests, "POST", session=session, headers=MERGE_HEADERS, carry=["names"])
     )
     names = F.array_distinct(F.concat(F.array(*[F.lit(k) for k in MERGE_HEADERS]), F.col("names")))
     out = responses.select(S.ID, F.explode(names).alias("header_name"), "echo").select(
@@ -363,14 +367,14 @@ def http_header_merge(
 
 
 def http_param_merge(
-    spark: SparkSession, tables_dir: str, *, session=client.new_session, base_url: str = SERVICE_URL
+    spark: SparkSession, tables_dir: str, *, session=None, base_url: str = SERVICE_URL
 ) -> DataFrame:
     """POST queued requests to the echo route with static and row params merged."""
     requests = _echo_queue(spark, tables_dir, base_url, [S.PARAMS]).withColumn(
         "names", F.map_keys(F.coalesce(S.PARAMS, F.create_map().cast("map<string,string>")))
     )
     responses = parse_echo(
-        http_request(spread(requests), "POST", session=session, params=MERGE_PARAMS, carry=["names"])
+        http_request(requests, "POST", session=session, params=MERGE_PARAMS, carry=["names"])
     )
     names = F.array_distinct(F.concat(F.array(*[F.lit(k) for k in MERGE_PARAMS]), F.col("names")))
     out = responses.select(S.ID, F.explode(names).alias("param_name"), "echo", S.URL).select(
@@ -395,7 +399,7 @@ def _contains_any(text: Column, values: Column) -> Column:
 
 
 def http_hidden_params(
-    spark: SparkSession, tables_dir: str, *, session=client.new_session, base_url: str = SERVICE_URL
+    spark: SparkSession, tables_dir: str, *, session=None, base_url: str = SERVICE_URL
 ) -> DataFrame:
     """Send hidden params over visible ones and confirm none leaks into the URL or error.
 
@@ -412,7 +416,7 @@ def http_hidden_params(
     )
     responses = parse_echo(
         http_request(
-            spread(requests),
+            requests,
             "POST",
             session=session,
             params=SECRET_PARAMS,

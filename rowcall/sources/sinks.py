@@ -15,6 +15,7 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -73,10 +74,38 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 def append(df: DataFrame, path: str) -> DataFrame:
     """Append ``df`` to the Parquet table at ``path`` and return just those rows.
 
-    The rows are first written to a run folder, then copied into the table,
-    so the return value holds exactly this run's rows and a failed run never
-    leaves half its calls in the table.
+    The rows go to a folder ``run=<id>`` of the table, each task's as soon as
+    the task ends: a job that is stopped halfway leaves the finished tasks'
+    rows in the table, so calls already made are on record.
     """
-    written = materialize(df, "append")
-    written.write.mode("append").parquet(path)
-    return written
+    target = os.path.join(path, f"run={uuid.uuid4().hex}")
+    df.write.option("mapreduce.fileoutputcommitter.algorithm.version", "2").parquet(target)
+    return df.sparkSession.read.schema(df.schema).parquet(target).select(*df.columns)
+
+
+def committed(spark: SparkSession, folder: str) -> bool:
+    """Whether the job that wrote ``folder`` ended well (it then leaves ``_SUCCESS``)."""
+    try:
+        spark.read.format("binaryFile").load(os.path.join(folder, "_SUCCESS")).select("path").limit(1).collect()
+    except AnalysisException:
+        return False
+    return True
+
+
+def newest_version(spark: SparkSession, path: str) -> tuple[int, DataFrame | None]:
+    """Number and rows of the newest whole version of the table at ``path``; 0 and None without any."""
+    if not table_exists(spark, path):
+        return 0, None
+    versions = spark.read.parquet(path).select("version").distinct().orderBy(F.desc("version"))
+    for row in versions.toLocalIterator():
+        folder = os.path.join(path, f"version={row['version']}")
+        if committed(spark, folder):
+            return row["version"], spark.read.parquet(folder)
+    return 0, None
+
+
+def write_version(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as the next version of the table at ``path``; readers of the last one are not disturbed."""
+    spark = df.sparkSession
+    last = spark.read.parquet(path).agg(F.max("version")).first()[0] if table_exists(spark, path) else 0
+    return materialize(df, "version", os.path.join(path, f"version={(last or 0) + 1}"))

@@ -14,15 +14,21 @@ from __future__ import annotations
 import hashlib
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rowcall import client, schema as S
 from rowcall.plans._common import broadcast_if_small
-from rowcall.plans.dispatch import call_partitions, dispatch_requests, distinct_requests, sendable
-from rowcall.sources.sinks import run_folder, table_exists
+from rowcall.plans.dispatch import (
+    call_partitions,
+    dispatch_requests,
+    distinct_requests,
+    sendable,
+    unsent_path,
+    unsent_requests,
+)
+from rowcall.sources.sinks import committed, run_folder, table_exists
 from rowcall.sources.tables import SCHEMAS, read_table, table_path
 
 EPOCH = "epoch"
@@ -43,19 +49,6 @@ def read_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_t
     return reader.parquet(path)
 
 
-def _committed(spark: SparkSession, folder: str) -> bool:
-    return table_exists(spark, folder) and _has_success_marker(spark, folder)
-
-
-def _has_success_marker(spark: SparkSession, folder: str) -> bool:
-    """Whether the job that wrote ``folder`` committed (it leaves ``_SUCCESS``)."""
-    try:
-        spark.read.format("binaryFile").load(os.path.join(folder, "_SUCCESS")).select("path").limit(1).collect()
-    except AnalysisException:
-        return False
-    return True
-
-
 class _SendOnce:
     """The micro-batch function of the dispatch stream.
 
@@ -74,8 +67,11 @@ class _SendOnce:
         spark = batch.sparkSession
         epoch = f"{self.stream}-{epoch_id}"
         target = os.path.join(self.log_path, f"{EPOCH}={epoch}")
-        if _committed(spark, target):
+        if committed(spark, target):
             return
+        unsent_requests(batch, self.endpoints).write.mode("overwrite").parquet(
+            os.path.join(unsent_path(self.log_path), f"{EPOCH}={epoch}")
+        )
         live_ids = self.endpoints.where(F.col("enabled")).select("endpoint_id")
         candidates = batch.where(F.col(S.URL).isNotNull()).join(live_ids, "endpoint_id", "left_semi")
         unique = distinct_requests(candidates, call_partitions(spark))
@@ -103,7 +99,7 @@ def start_dispatch_stream(
     log_path: str,
     checkpoint: str,
     *,
-    session: client.SessionFactory = client.new_session,
+    session: client.SessionFactory | None = None,
     thread_pool_size: int = 4,
     available_now: bool = True,
     processing_time: str | None = None,
@@ -129,7 +125,7 @@ def stream_dispatch_requests(
     spark: SparkSession,
     tables_dir: str,
     *,
-    session: client.SessionFactory = client.new_session,
+    session: client.SessionFactory | None = None,
     log_path: str | None = None,
     checkpoint: str | None = None,
 ) -> DataFrame:

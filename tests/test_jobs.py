@@ -10,18 +10,22 @@ import subprocess
 import sys
 import tempfile
 import textwrap
+import time
 from collections import Counter, defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import quote, quote_plus
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import DATA_DIR, assert_same_rows, duckdb_rows
-from rowcall import schema as S
+from rowcall import client, http_request, schema as S
 from rowcall.functions import first_header
+from rowcall.operators.journal import Journal
 from rowcall.plans import bulk, delivery, dispatch, log_analytics
 from rowcall.streaming import dispatch_stream, error_windows
-from rowcall.testing import in_flight_session
+from rowcall.testing import in_flight_session, service_session
 
 REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 
@@ -221,21 +225,82 @@ def test_per_endpoint_pools_bound_calls_in_flight(spark, sf01):
     assert any(n > 1 for e, n in answered.items() if pools[e] > 1)
 
 
-def test_pool_groups_round_down_beyond_the_exact_bound(spark):
-    many = spark.createDataFrame(
-        [(i, i, 100 + i, True) for i in range(1, 41)] + [(99, None, None, True), (98, 5, 5, False)],
-        "endpoint_id BIGINT, thread_pool_size INT, batch_size INT, enabled BOOLEAN",
+def test_forty_pool_settings_are_all_kept(spark):
+    # Made-up endpoints 1 to 40, each allowing as many calls a session as its number.
+    rows = spark.range(4000).select(
+        F.col("id").alias(S.ID), F.lit("http://api.test/private").alias(S.URL), (F.col("id") % 40 + 1).cast("int").alias("e")
     )
-    grouped = {r["endpoint_id"]: (r["pool"], r["per_session"]) for r in dispatch.pool_groups(many).collect()}
-    assert set(grouped) == set(range(1, 41)) | {99}
-    for i in range(1, 41):
-        pool, per_session = grouped[i]
-        assert pool <= i < 2 * pool and per_session <= 100 + i < 2 * per_session
-    assert grouped[99] == (1, 4096)
-    few = many.where(F.col("endpoint_id") > 97)
-    assert {r["endpoint_id"]: (r["pool"], r["per_session"]) for r in dispatch.pool_groups(few).collect()} == {
-        99: (1, dispatch.DEFAULT_BATCH_SIZE)
-    }
+    calls = rows.repartition(2, "e").sortWithinPartitions("e")
+    out = http_request(
+        calls, "GET", session=client.login_session("http://api.test/login"), batch_size=F.col("e"),
+        thread_pool_size=F.lit(1), carry=["e"],
+    )
+    most = out.groupBy("e").agg(F.max(F.get_json_object(S.BODY, "$.calls").cast("int")).alias("n")).collect()
+    assert {r["e"]: r["n"] for r in most} == {e: e for e in range(1, 41)}
+
+
+def test_dispatch_records_what_it_leaves_out(spark, odd):
+    log_path = os.path.join(tempfile.mkdtemp(prefix="run-"), "log")
+    sent = {r[S.ID] for r in dispatch.dispatch_request_queue(spark, odd, log_path=log_path).collect()}
+    unsent = spark.read.parquet(dispatch.unsent_path(log_path)).collect()
+    assert sent | {r[S.ID] for r in unsent} == set(table(odd, "request_queue")["__ID__"].astype(str))
+    assert not sent & {r[S.ID] for r in unsent} and all(r["reasons"] for r in unsent)
+
+
+def test_stopped_dispatch_keeps_finished_tasks_and_resumes(spark, sf001):
+    log_path = os.path.join(tempfile.mkdtemp(prefix="run-"), "log")
+
+    def stops(session=None):
+        from pyspark import TaskContext
+
+        if TaskContext.get().partitionId() == 7:
+            time.sleep(5)
+            raise RuntimeError("made-up stop")
+        return service_session()
+
+    with pytest.raises(Exception, match="made-up stop"):
+        dispatch.dispatch_request_queue(spark, sf001, session=stops, log_path=log_path)
+    landed = {r[S.ID] for r in spark.read.parquet(log_path).collect()}
+    logged = set(table(sf001, "responses")["__ID__"])
+    assert landed and landed < _sendable_ids(sf001)
+    resumed = {r[S.ID] for r in dispatch.resume_dispatch_after_stop(spark, sf001, log_path=log_path).collect()}
+    assert resumed == _sendable_ids(sf001) - logged - landed
+
+
+def test_upsert_twice_gives_the_same_table(spark, sf001):
+    path = os.path.join(tempfile.mkdtemp(prefix="run-"), "current")
+    first = log_analytics.upsert_response_log(spark, sf001, path=path)
+    second = log_analytics.upsert_response_log(spark, sf001, path=path)
+    columns = [c for c, t in first.dtypes if not t.startswith("map")]
+    assert first.count() == second.count() > 0
+    assert first.select(columns).exceptAll(second.select(columns)).isEmpty()
+
+
+def test_interleaved_attempts_call_once(tmp_path):
+    # The later attempt claims and looks before the earlier one's claim lands.
+    late, early = (Journal(str(tmp_path), 0, n, wait_s=20) for n in (1, 0))
+    assert late.answered("r1") is None
+    with ThreadPoolExecutor(1) as pool:
+        waiting = pool.submit(early.answered, "r1")
+        time.sleep(0.3)
+        assert not waiting.done()
+        late.record("r1", ("r1", "reply"))
+        assert waiting.result(timeout=10) == ["r1", "reply"]
+        both = [ThreadPoolExecutor(1).submit(j.answered, "r2") for j in (late, early)]
+        time.sleep(0.5)
+        callers = [f.done() and f.result() is None for f in both]
+        assert sum(callers) == 1
+        (late, early)[callers.index(True)].record("r2", ("r2", "reply"))
+        assert both[callers.index(False)].result(timeout=10) == ["r2", "reply"]
+
+
+def test_retry_after_a_crash_does_not_wait(tmp_path):
+    dead = Journal(str(tmp_path), 0, 0, wait_s=120, watch=False)
+    dead.record("r1", ("r1", "reply"))
+    started = time.monotonic()
+    retry = Journal(str(tmp_path), 0, 1, wait_s=120, watch=False)
+    assert retry.answered("r1") == ["r1", "reply"] and retry.answered("r2") is None
+    assert time.monotonic() - started < 5
 
 
 def test_resume_sends_only_unlogged_ids_and_then_nothing(spark, sf001):
@@ -426,6 +491,7 @@ def test_task_retries_do_not_call_again(tmp_path):
         from pyspark import TaskContext
         from pyspark.sql import SparkSession, functions as F
         from rowcall import client, http_request
+        from rowcall.testing import service_session
 
         calls = {str(tmp_path)!r}
 
@@ -447,7 +513,7 @@ def test_task_retries_do_not_call_again(tmp_path):
                  .config("spark.checkpoint.dir", os.path.join(calls, "ck")).getOrCreate())
         df = spark.range(200).select(F.col("id").alias("__ID__"), F.lit("http://api.test/echo").alias("__URL__"),
                                      F.col("id").cast("string").alias("__DATA__")).repartition(2)
-        rows = http_request(df, "POST", request_handler=flaky, journal=os.path.join(calls, "journal")).collect()
+        rows = http_request(df, "POST", session=service_session, request_handler=flaky, journal=os.path.join(calls, "journal")).collect()
         sent = [l for n in os.listdir(calls) if "-" in n for l in open(os.path.join(calls, n))]
         print("RESULT", len(rows), len({{r["__ID__"] for r in rows}}), len(sent), len(set(sent)))
         """

@@ -24,7 +24,8 @@ def skewed(spark):
 
 def test_hot_keys_finds_the_heavy_key(spark):
     big, _ = skewed(spark)
-    assert hot_keys(big, "k", share=0.1, sample=0.5) == ["hot"]
+    found = hot_keys(big, "k", share=0.1, sample=0.5)
+    assert list(found) == ["hot"] and 0.4 < found["hot"] < 0.6
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
