@@ -145,12 +145,15 @@ class TextEncoder:
             whole = self._beyond_words(block)
             slots = self.table.find(block.hashes)
             if (slots < 0).any():
-                _, first = np.unique(block.hashes, return_index=True)
                 plain = ~np.repeat(whole, np.diff(block.bounds))
                 for _ in range(2):  # the table may start anew at first, and then lacks the block's known words
-                    missing = first[(self.table.find(block.hashes[first]) < 0) & plain[first]]
-                    self._learn(block, missing, letters[missing])
-                slots = self.table.find(block.hashes)
+                    table, missing = self.table, np.flatnonzero((slots < 0) & plain)
+                    new = missing[np.unique(block.hashes[missing], return_index=True)[1]]
+                    self._learn(block, new, letters[new])
+                    if self.table is table:
+                        slots[missing] = table.find(block.hashes[missing])
+                        break
+                    slots = self.table.find(block.hashes)
                 counts = np.concatenate(([0], np.cumsum(slots < 0)))
                 whole |= counts[block.bounds[1:]] > counts[block.bounds[:-1]]
             lengths = np.where(slots < 0, 0, self.table.lengths[slots])
