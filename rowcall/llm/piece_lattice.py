@@ -16,12 +16,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from rowcall.llm.text import byte_values, prepare_workers, process_cache, span_hashes
+from rowcall.llm.text import byte_values, hashes_between, prefix_sums, prepare_workers, process_cache, span_hashes
 from rowcall.llm.tokens import WordTable
 
 SPACE = "▁".encode()
 #: Score of a byte that no piece covers: worse than any path of pieces.
 BYTE_SCORE = -1e8
+#: Places for the low bits of the pieces' hashes, a power of two.
+MARKS = 1 << 20
 #: In a model of merges, pieces have ranks instead of probabilities: the fewest pieces win, then the lower ranks.
 RANK_SCORE = 1e-9
 
@@ -35,6 +37,7 @@ class Pieces(NamedTuple):
     lengths: np.ndarray  # that occur, in bytes
     byte_ids: np.ndarray
     contents: list[bytes]
+    marks: np.ndarray  # set at the low bits of each hash: most other substrings are ruled out by them
 
 
 def read_pieces(model_file: str) -> Pieces:
@@ -61,7 +64,9 @@ def read_pieces(model_file: str) -> Pieces:
     scores = np.array([model.get_score(i) for i in normal])
     if np.array_equal(scores, np.round(scores)):  # merge ranks, not log-probabilities
         scores = -1 - np.minimum(-scores, len(scores)) * RANK_SCORE
-    return Pieces(hashes[order], np.array(normal, np.uint32)[order], scores[order], np.unique(sizes), byte_ids, contents)
+    marks = np.zeros(MARKS, bool)
+    marks[hashes & np.uint64(MARKS - 1)] = True
+    return Pieces(hashes[order], np.array(normal, np.uint32)[order], scores[order], np.unique(sizes), byte_ids, contents, marks)
 
 
 def _lattice(data: np.ndarray, values: np.ndarray, starts: np.ndarray, ends: np.ndarray, pieces: Pieces):
@@ -73,15 +78,18 @@ def _lattice(data: np.ndarray, values: np.ndarray, starts: np.ndarray, ends: np.
     edges = [(word, offset, offset + 1, pieces.byte_ids[data[at]], np.full(len(at), BYTE_SCORE))]
     heads = (data[at] & 0xC0) != 0x80  # a piece starts where a character does
     word, offset, at = word[heads], offset[heads], at[heads]
+    sums = prefix_sums(values)
     for length in pieces.lengths.tolist():
         fits = offset + length <= sizes[word]
         word, offset, at = word[fits], offset[fits], at[fits]
         if not len(word):
             break
-        hashes = span_hashes(values, at, at + length)
-        row = np.minimum(np.searchsorted(pieces.hashes, hashes), len(pieces.hashes) - 1)
-        hit = pieces.hashes[row] == hashes
-        edges.append((word[hit], offset[hit], offset[hit] + length, pieces.ids[row[hit]], pieces.scores[row[hit]]))
+        hashes = hashes_between(sums, at, at + length)
+        hit = np.flatnonzero(pieces.marks[hashes & np.uint64(MARKS - 1)])
+        row = np.minimum(np.searchsorted(pieces.hashes, hashes[hit]), len(pieces.hashes) - 1)
+        found = pieces.hashes[row] == hashes[hit]
+        hit, row = hit[found], row[found]
+        edges.append((word[hit], offset[hit], offset[hit] + length, pieces.ids[row], pieces.scores[row]))
     return [np.concatenate(column) for column in zip(*edges, strict=True)]
 
 
@@ -132,11 +140,12 @@ def encode_texts(texts: list[str], pieces: Pieces, known: WordTable) -> list[np.
     starts = np.flatnonzero(opens)
     ends = np.append(starts[1:], len(data))
     hashes = span_hashes(byte_values(False)[data], starts, ends)
-    _, chosen = np.unique(hashes, return_index=True)
-    new = chosen[known.find(hashes[chosen]) < 0]
+    slots = known.find(hashes)
+    missing = np.flatnonzero(slots < 0)
+    new = missing[np.unique(hashes[missing], return_index=True)[1]]
     own_ids, own_counts = best_pieces(data, starts[new], ends[new], pieces)
     known.add(hashes[new], own_ids, own_counts)
-    slots = known.find(hashes)
+    slots[missing] = known.find(hashes[missing])
     lost = np.flatnonzero(slots < 0)  # the table had no slot for them
     lengths = known.lengths[slots]
     source, pool = known.starts[slots].astype(np.int64), known.ids[: known.used]

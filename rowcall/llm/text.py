@@ -103,14 +103,23 @@ def _powers_of(base: int, n: int) -> np.ndarray:
     return powers[base][:n]
 
 
-def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hash of each span ``values[start:end]``, the same wherever the span lies."""
+def prefix_sums(values: np.ndarray) -> np.ndarray:
+    """Sums from which ``hashes_between`` takes the hash of any span of ``values``."""
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * _powers_of(_BASE, len(values)), out=sums[1:])
-    shifted = (sums[ends] - sums[starts]) * _powers_of(_BASE_INVERSE, len(values) + 1)[starts]
+    return sums
+
+
+def hashes_between(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    shifted = (sums[ends] - sums[starts]) * _powers_of(_BASE_INVERSE, len(sums))[starts]
     return mix(shifted + (ends - starts).astype(np.uint64))
 
 
+def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of each span ``values[start:end]``, the same wherever the span lies."""
+    return hashes_between(prefix_sums(values), starts, ends)
+
+
 def word_blocks(
     texts: pa.Array, lower: bool = False, separators: bytes = SPACES, hashed: bool = True, block_bytes: int = BLOCK_BYTES
 ) -> Iterator[Words]:
