@@ -5,6 +5,9 @@ For each language, the posterior multiplies
 - the likelihood of the language that the markup or crawler declares, and
 - the prior of the host, smoothed towards that of its address suffix, which is
   smoothed towards the whole corpus.
+A language that no label names competes too: there, letters are as common as
+anywhere but follow each other by chance.  It wins where a text has none of the
+known languages' trigrams, and the confidence in each of these is then low.
 Priors are counted over all rows by grouped aggregation.
 """
 
@@ -22,14 +25,18 @@ from pyspark.sql import functions as F
 from rowcall.llm.text import prepare_workers, word_blocks
 from rowcall.sources.sinks import materialize
 
-#: Labelled texts the trigram model is fitted on at most, on average.
-TRAINING_TEXTS = 4000
+#: Labelled texts of each language that the trigram model is fitted on at most, on average.
+TRAINING_TEXTS = 1000
+#: Trigrams made of independent letters that each language's own are mixed with.
+CHANCE_TRIGRAMS = 1000
 #: Trigrams in a row repeat what the last one said; each counts as this much of an independent one.
 TRIGRAM_WEIGHT = 0.2
 #: Rows that the prior of the wider group counts for within a narrower one.
 PRIOR_ROWS = 20.0
 #: Chance that a declared language is wrong.
 DECLARED_ERROR = 0.05
+#: Chance that a text is in a language that no label names.
+OTHER_LANGUAGE = 0.05
 MIN_CONFIDENCE = 0.5
 
 _CODES = 64
@@ -37,59 +44,73 @@ _CODES = 64
 
 class TrigramModel(NamedTuple):
     languages: list[str]
-    log_probabilities: np.ndarray  # one row for each trigram, one column for each language
+    log_ratios: np.ndarray  # how much likelier than by chance: one row for each trigram, one column for each language
 
 
 def _trigrams(data: np.ndarray) -> np.ndarray:
-    """Trigram numbers at each byte: letters without case, bytes of other alphabets, all else as a gap."""
+    """Trigram numbers at each byte: letters without case, bytes of other alphabets, all else as a gap.
+
+    Trigrams with a digit are 0: letters in keys and codes belong to no language.
+    """
     codes = np.zeros(256, np.int32)
     for c in range(26):
         codes[ord("a") + c] = codes[ord("A") + c] = c + 1
     codes[128:] = 32 + (np.arange(128) & 31)
+    codes[ord("0") : ord("9") + 1] = -(_CODES**3)  # makes the whole number negative
     c = np.concatenate((codes[data], np.zeros(2, np.int32)))
     grams = (c[:-2] * _CODES + c[1:-1]) * _CODES + c[2:]
-    return np.where(c[:-2] + c[1:-1] > 0, grams, 0)
+    return np.where(c[:-2] + c[1:-1] > 0, np.maximum(grams, 0), 0)
+
+
+def _chance(counts: np.ndarray) -> np.ndarray:
+    """Probability of each trigram if letters, as common as in all languages together, were independent."""
+    shares = (counts / counts.sum(axis=0)).mean(axis=1).reshape(_CODES, _CODES, _CODES)
+    letters = (shares.sum(axis=(1, 2)) + shares.sum(axis=(0, 2)) + shares.sum(axis=(0, 1))) / 3 + 1e-4
+    chance = np.einsum("i,j,k->ijk", letters, letters, letters).ravel()
+    return chance / chance[_CODES:].sum()  # the first ones are gaps
 
 
 def fit_trigrams(labelled: DataFrame, text: str, language: str, max_texts: int = TRAINING_TEXTS) -> TrigramModel:
-    """Learn trigram frequencies of each language from a sample of about ``max_texts`` texts at most."""
-    usable = labelled.where(F.col(text).isNotNull() & F.col(language).isNotNull())
-    share = min(1.0, max_texts / max(1, usable.count()))
-    sample = usable.select(F.col(text).alias("t"), F.col(language).alias("l")).sample(fraction=share, seed=11)
+    """Learn trigram frequencies from a sample of about ``max_texts`` texts at most of each language.
+
+    Every labelled language is learnt, however rare it is in the table.
+    """
+    prepare_workers(labelled.sparkSession)
+    usable = labelled.where(F.col(text).isNotNull() & F.col(language).isNotNull()).select(F.col(text).alias("t"), F.col(language).cast("string").alias("l"))
+    held = {row.l: row["count"] for row in usable.groupBy("l").count().collect()}
+    sample = usable.sampleBy("l", {k: min(1.0, max_texts / n) for k, n in held.items()}, seed=11) if held else usable
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[str, np.ndarray] = {}
         for batch in batches:
-            labels = batch.column("l").to_pylist()
-            for block in word_blocks(batch.column("t")):
-                label = np.array([str(k) for k in labels[block.first : block.first + len(block)]])
-                at = np.repeat(label[np.searchsorted(block.bounds, np.arange(len(block.starts)), "right") - 1], np.diff(block.starts, append=len(block.data)))
+            labels = batch.column("l").dictionary_encode()
+            label = labels.indices.to_numpy().astype(np.int64)
+            for block in word_blocks(batch.column("t"), hashed=False):
+                of_word = label[block.first + np.searchsorted(block.bounds, np.arange(len(block.starts)), "right") - 1]
+                at = np.repeat(of_word, np.diff(block.starts, append=len(block.data)))
                 grams = _trigrams(block.data)[len(block.data) - len(at) :]
-                for k in np.unique(at):
-                    totals.setdefault(str(k), np.zeros(_CODES**3, np.int64))[:] += np.bincount(grams[at == k], minlength=_CODES**3)
-        rows = [(k, v.astype("<i8").tobytes()) for k, v in totals.items()]
-        yield pa.record_batch([pa.array([r[0] for r in rows], pa.string()), pa.array([r[1] for r in rows], pa.binary())], ["l", "counts"])
-
-    # The sample is bounded, so a single task may count it.
-    counted = sample.repartition(1).mapInArrow(count, "l string, counts binary").collect()
-    tables = {row.l: np.frombuffer(row.counts, "<i8") for row in counted}
-    languages = sorted(tables)
+                found, times = np.unique((at * _CODES**3 + grams)[grams > 0], return_counts=True)
+                names = labels.dictionary.take(pa.array(found // _CODES**3))
+                yield pa.record_batch([names, pa.array(found % _CODES**3), pa.array(times)], ["l", "gram", "times"])
+
+    counted = sample.mapInArrow(count, "l string, gram long, times long").groupBy("l", "gram").agg(F.sum("times").alias("times")).toArrow()
+    languages = sorted(counted["l"].unique().to_pylist())
     if not languages:
         return TrigramModel([], np.zeros((_CODES**3, 0), np.float32))
-    counts = np.stack([tables[k] for k in languages], axis=1) + 0.5
-    logs = np.log(counts / counts.sum(axis=0))
-    logs -= logs.mean(axis=1, keepdims=True)
-    logs[0] = 0
-    return TrigramModel(languages, logs.astype(np.float32))
+    counts = np.zeros((_CODES**3, len(languages)))
+    counts[counted["gram"].to_numpy(), np.searchsorted(languages, counted["l"].to_pylist())] = counted["times"].to_numpy()
+    chance = _chance(counts)[:, None]
+    ratios = np.log((counts / chance + CHANCE_TRIGRAMS) / (counts.sum(axis=0) + CHANCE_TRIGRAMS))
+    ratios[0] = 0
+    return TrigramModel(languages, ratios.astype(np.float32))
 
 
 def text_evidence(texts: pa.Array, model: TrigramModel) -> np.ndarray:
-    """Log-likelihood of each text in each language, up to a constant; all zero without letters."""
+    """Log of how much likelier each text is in each language than by chance; all zero without letters."""
     out = np.zeros((len(texts), len(model.languages)))
     for block in word_blocks(texts):
         if not len(block.hashes):
             continue
-        scores = model.log_probabilities[_trigrams(block.data)]
+        scores = model.log_ratios[_trigrams(block.data)]
         sums = np.add.reduceat(scores, block.starts, axis=0, dtype=np.float64)  # of each word and the gap after it
         totals = np.concatenate((np.zeros((1, sums.shape[1])), np.cumsum(sums, axis=0)))
         out[block.first : block.first + len(block)] = totals[block.bounds[1:]] - totals[block.bounds[:-1]]
@@ -109,7 +130,8 @@ def identify(
     claims say nothing.  ``host`` is the source's address; what follows its
     last dot is the suffix.  A text without letters, or null, has no language
     and is not kept; nor is one whose best posterior is under
-    ``min_confidence``.  Repeated rows are judged alike.
+    ``min_confidence``, as where the text is in none of the model's languages.
+    Repeated rows are judged alike.
     """
     prepare_workers(rows.sparkSession)
     n = len(model.languages)
@@ -135,7 +157,7 @@ def identify(
     counted = scored.withColumn("suffix", F.when(F.col("host").contains("."), suffix))
     top = F.array_max("scores")
     has_text = F.exists("scores", lambda s: s != 0)
-    votes = [F.sum(F.when(has_text & (F.get("scores", F.lit(i)) == top), 1.0).otherwise(0.0)).alias(f"n{i}") for i in range(n)]
+    votes = [F.sum(F.when((top > 0) & (F.get("scores", F.lit(i)) == top), 1.0).otherwise(0.0)).alias(f"n{i}") for i in range(n)]
     hosts = counted.groupBy("host", "suffix").agg(*votes)
     suffixes = hosts.groupBy("suffix").agg(*[F.sum(f"n{i}").alias(f"s{i}") for i in range(n)])
     whole = hosts.agg(*[F.sum(f"n{i}") for i in range(n)]).first()
@@ -157,12 +179,13 @@ def identify(
     known = claim.isin(*model.languages)
 
     def log_posterior(i: int) -> Column:
-        right = F.when(claim == model.languages[i], 1 - DECLARED_ERROR).otherwise(DECLARED_ERROR / max(1, n - 1))
+        right = F.when(claim == model.languages[i], 1 - DECLARED_ERROR).otherwise(DECLARED_ERROR / n)
         return F.get("scores", F.lit(i)) + _log_share(F.col("prior"), i) + F.when(known, F.log(right)).otherwise(0.0)
 
-    fused = joined.select("key", has_text.alias("has_text"), F.array(*[log_posterior(i) for i in range(n)]).alias("logs"))
+    other = F.log(F.when(known, DECLARED_ERROR / n).otherwise(1.0) * (OTHER_LANGUAGE / (1 - OTHER_LANGUAGE)))
+    fused = joined.select("key", has_text.alias("has_text"), F.array(*[log_posterior(i) for i in range(n)]).alias("logs"), other.alias("other"))
     best = F.array_max("logs")
-    confidence = 1 / F.aggregate("logs", F.lit(0.0), lambda a, x: a + F.exp(x - best))
+    confidence = 1 / F.aggregate("logs", F.exp(F.col("other") - best), lambda a, x: a + F.exp(x - best))
     language = F.get(F.array(*[F.lit(k) for k in model.languages]), F.array_position("logs", best).cast("int") - 1)
     result = fused.select("key", F.when(F.col("has_text"), language).alias("language"), F.when(F.col("has_text"), confidence).otherwise(0.0).alias("confidence"))
     return result.select(F.col("key").alias(key), "language", "confidence", (F.col("confidence") >= min_confidence).alias("kept"))

@@ -147,6 +147,22 @@ def test_toxicity_and_language_on_held_out_texts(spark):
     assert all(languages[i] == ("en" if i % 2 else "de", True) for i in range(400)) and languages[400] == (None, False)
 
 
+def _made_up_texts(words, n):
+    return [" ".join(words.split()[(i * k + k) % 8] for k in range(1, 30)) for i in range(n)]
+
+
+def test_rare_languages_are_learnt_and_unlabelled_ones_rejected(spark):
+    # Texts of a few words in made-up order.
+    english = _made_up_texts("the and of with that this from have", 9000)
+    german = _made_up_texts("der und die mit das von haben nicht", 2)
+    polish = _made_up_texts("jest który przez tylko może wszystko gdzie także", 50)
+    texts = [(t, k) for k, group in (("en", english), ("de", german), (None, polish)) for t in group]
+    docs = spark.createDataFrame([(i, t, k, "a.example.com") for i, (t, k) in enumerate(texts)], "doc_id long, text string, lang string, source string")
+    got = {r.doc_id: r for r in identify_documents(docs).collect()}
+    assert all((got[i].language, got[i].kept) == (k, True) for i, (_, k) in enumerate(texts) if k)
+    assert not any(got[i].kept for i, (_, k) in enumerate(texts) if not k)
+
+
 def test_empty_tables(spark, no_docs):
     for result in (
         remove_repeats(no_docs),
