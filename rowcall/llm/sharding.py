@@ -119,18 +119,39 @@ def curve_shards(rows: DataFrame, dims: list[str], ties: list[str], shards: int
     return dealt.withColumn("slot", F.col("__rank") - first).select(*columns, "shard", "slot")
 
 
-def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
-    """Put documents into shards that are narrow in source, language and length at once.
+def _bytes(text: str) -> Column:
+    return F.encode(F.coalesce(text, F.lit("")), "UTF-8")
+
+
+def _size(text: str) -> Column:
+    return (F.octet_length(_bytes(text)) + 8).cast("long")
+
 
-    Only metadata, sizes and checksums are moved, not the texts.  Copies of a
-    text lie next to each other.  A null text has no bytes.
+def write_shards(docs: DataFrame, shards: int = SHARDS, path: str | None = None) -> DataFrame:
+    """Write whole documents, one folder for each shard and in curve order, and return the written table.
+
+    Shards, and the files in them, are narrow in source, language and length at
+    once: filters on ``source``, ``lang`` and ``size`` skip most of them.  Copies
+    of a text lie next to each other.  ``path`` must be new; without it, the
+    table goes to the session's folder for durable results.
     """
-    data = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
-    size = (F.octet_length(data) + 8).cast("long")
-    rows = docs.select("doc_id", "source", "lang", size.alias("size"), F.crc32(data).alias("text_crc32"))
-    dealt = curve_shards(rows, ["source", "lang", "size"], ["text_crc32", "doc_id"], shards)
-    return dealt.select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "source", "lang"
+    rows = docs.withColumns({"size": _size("text"), "__crc32": F.crc32(_bytes("text"))})
+    dealt = curve_shards(rows, ["source", "lang", "size"], ["__crc32", "doc_id"], shards).drop("__crc32")
+    return materialize(dealt.sortWithinPartitions("shard", "slot"), "shards", path, partition_by=["shard"])
+
+
+def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
+    """Put documents into shards and tell the place, size and checksum of each as written.  A null text has no bytes."""
+    return write_shards(docs, shards).select(
+        "doc_id",
+        _size("text").alias("size"),
+        F.crc32(_bytes("text")).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+        "source",
+        "lang",
     )
 
 

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from rowcall.llm.near_duplicates import near_duplicates
 from rowcall.llm.packing import best_fit, pack_documents
 from rowcall.llm.piece_lattice import encode_pieces
 from rowcall.llm.repeated_passages import remove_repeats
-from rowcall.llm.sharding import hilbert_index, shard_documents
+from rowcall.llm.sharding import hilbert_index, shard_documents, write_shards
 from rowcall.llm.toxicity import fit_severity, score_severity
 
 from .conftest import words_of
@@ -84,6 +85,16 @@ def test_shards_are_even_and_gapless(docs, rows):
     assert {r.doc_id: (r.size, r.text_crc32) for r in got} == sizes
 
 
+def test_shard_folders_hold_whole_documents_in_order(docs, rows, tmp_path):
+    path = str(tmp_path / "shards")
+    written = write_shards(docs, 5, path)
+    assert Counter(map(tuple, written.select(*docs.columns).collect())) == Counter(rows)
+    assert sorted(p.name for p in (tmp_path / "shards").glob("shard=*")) == [f"shard={i}" for i in range(5)]
+    for file in (tmp_path / "shards").glob("shard=*/*.parquet"):
+        slots = pq.ParquetFile(file).read(["slot"])["slot"].to_pylist()
+        assert slots == sorted(slots)
+
+
 @pytest.mark.parametrize("dims", [2, 3])
 def test_curve_visits_neighbouring_cells(spark, dims):
     n = 8**dims
