@@ -12,6 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rowcall.plans._common import global_rank
 from rowcall.sources.sinks import materialize
 
 SHARDS = 24
@@ -66,26 +67,41 @@ def hilbert_index(cells: list[Column], bits: int = BITS) -> Column:
     return F.aggregate(F.sequence(F.lit(bits - 1), F.lit(0), F.lit(-1)), start, step)["index"]
 
 
-def sortable_number(column: Column, data_type: str) -> Column:
-    """A long in the column's order: numbers as they are, texts by their first seven bytes; null is lowest."""
-    if data_type == "string":
-        head = F.rpad(F.hex(F.substring(F.encode(column, "UTF-8"), 1, 7)), 14, "0")
-        return F.coalesce(F.conv(head, 16, 10).cast("long"), F.lit(-1))
-    return F.coalesce(column.cast("long"), F.lit(-(2**63)))
+def text_cuts(df: DataFrame, column: str, parts: int) -> list[str]:
+    """Values that cut the rows into ``parts`` equal runs in the order of whole texts; nulls are left out.
+
+    Each distinct value is counted once, and the counts are summed up in order.
+    """
+    counts = df.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).count()
+    values = global_rank(counts, ["value"], "at").withColumn("block", F.expr("at div 10000"))
+    blocks = values.groupBy("block").agg(F.sum("count").alias("rows"))
+    # One row for each 10,000 distinct values: small enough for one window and a broadcast.
+    starts = blocks.select(
+        "block",
+        (F.sum("rows").over(Window.orderBy("block")) - F.col("rows")).alias("start"),
+        F.sum("rows").over(Window.orderBy(F.lit(0)).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("total"),
+    )
+    summed = values.withColumn("within", F.sum("count").over(Window.partitionBy("block").orderBy("at"))).join(F.broadcast(starts), "block")
+    reached = summed.groupBy(F.expr(f"(start + within) * {parts} div total").alias("part")).agg(F.min("value").alias("value")).orderBy("part").collect()
+    return [next(r["value"] for r in reached if r["part"] >= i) for i in range(1, parts)] if reached else []
 
 
 def quantised(df: DataFrame, dims: list[str], bits: int = BITS) -> DataFrame:
-    """Replace each dimension by the number of its quantile, 0 to 2**bits - 1."""
-    kinds = dict(df.dtypes)
-    numbers = df.select("*", *[sortable_number(F.col(d), kinds[d]).alias(f"__{d}") for d in dims])
-    steps = [i / (1 << bits) for i in range(1, 1 << bits)]
-    cuts = numbers.agg(*[F.percentile_approx(f"__{d}", steps, 1000).alias(d) for d in dims]).first()
+    """Add for each dimension, as ``__`` and its name, the number of its quantile, 0 to 2**bits - 1; null is lowest."""
+    parts = 1 << bits
+    texts = [d for d, kind in df.dtypes if d in dims and kind == "string"]
+    numbers = [d for d in dims if d not in texts]
+    cuts = {d: text_cuts(df, d, parts) for d in texts}
+    if numbers:
+        steps = [i / parts for i in range(1, parts)]
+        cuts |= df.agg(*[F.percentile_approx(F.col(d).cast("long"), steps, 1000).alias(d) for d in numbers]).first().asDict()
     for d in dims:
+        value = F.col(d) if d in texts else F.col(d).cast("long")
         below = F.lit(0)
         for cut in cuts[d] or []:
-            below = below + (F.col(f"__{d}") > F.lit(cut)).cast("int")
-        numbers = numbers.withColumn(f"__{d}", below)
-    return numbers
+            below = below + F.coalesce(value > F.lit(cut), F.lit(False)).cast("int")
+        df = df.withColumn(f"__{d}", below)
+    return df
 
 
 def curve_shards(rows: DataFrame, dims: list[str], ties: list[str], shards: int = SHARDS) -> DataFrame:

@@ -17,7 +17,7 @@ from rowcall.llm.near_duplicates import near_duplicates
 from rowcall.llm.packing import best_fit, pack_documents
 from rowcall.llm.piece_lattice import encode_pieces
 from rowcall.llm.repeated_passages import remove_repeats
-from rowcall.llm.sharding import hilbert_index, shard_documents, write_shards
+from rowcall.llm.sharding import hilbert_index, quantised, shard_documents, write_shards
 from rowcall.llm.toxicity import fit_severity, score_severity
 
 from .conftest import words_of
@@ -95,6 +95,14 @@ def test_shard_folders_hold_whole_documents_in_order(docs, rows, tmp_path):
         assert slots == sorted(slots)
 
 
+def test_texts_that_begin_alike_are_told_apart(spark):
+    rows = spark.range(640).select(F.format_string("https://example.com/%03d", F.col("id") % 64).alias("source"))
+    cells = quantised(rows.union(spark.sql("SELECT CAST(NULL AS STRING)")), ["source"], 3).groupBy("source").agg(F.collect_set("__source").alias("cells"))
+    got = {r["source"]: r["cells"] for r in cells.collect()}
+    assert got.pop(None) == [0]
+    assert [got[k] for k in sorted(got)] == [[i // 8] for i in range(64)]
+
+
 @pytest.mark.parametrize("dims", [2, 3])
 def test_curve_visits_neighbouring_cells(spark, dims):
     n = 8**dims
