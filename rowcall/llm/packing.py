@@ -22,6 +22,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from rowcall.llm.text import prepare_workers
 
@@ -155,7 +156,14 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENC
     return result.drop("row")
 
 
+@F.pandas_udf(LongType())
+def ids_checksum(ids: pd.Series) -> pd.Series:
+    """CRC-32 of token ids as little-endian 32-bit numbers."""
+    return ids.map(lambda row: zlib.crc32(np.asarray(row, "<u4").tobytes())).astype("int64")
+
+
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents packed into sequences of 4096 tokens."""
+    """All documents packed into sequences of 4096 tokens, which are written; checksums are of the written ids."""
     docs = spark.read.parquet(os.path.join(tables_dir, "documents.parquet"))
-    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    packed = pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), keep_ids=True)
+    return materialize(packed, "packed-tokens").withColumn("ids_crc32", ids_checksum("ids")).drop("ids")

@@ -4,6 +4,7 @@ import hashlib
 import os
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from rowcall.llm.fingerprints import containment, distinct_count, fingerprint_documents, merged, resemblance, sketches
 from rowcall.llm.language import identify_documents
 from rowcall.llm.near_duplicates import near_duplicates
-from rowcall.llm.packing import best_fit, pack_documents
+from rowcall.llm.packing import best_fit, pack_documents, packed_documents
 from rowcall.llm.piece_lattice import encode_pieces
 from rowcall.llm.repeated_passages import remove_repeats
 from rowcall.llm.sharding import hilbert_index, quantised, shard_documents, write_shards
@@ -134,6 +135,19 @@ def test_packing_keeps_every_token(docs, rows):
         assert at <= 256
 
 
+@needs_tokenizers
+def test_packed_tokens_are_written(spark, docs, tmp_path):
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    root = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(root.glob("packed-tokens-*"))
+    got = packed_documents(spark, str(tmp_path))
+    (folder,) = set(root.glob("packed-tokens-*")) - before
+    written = spark.read.parquet(str(folder)).collect()
+    want = Counter((r.doc_id, r.piece, r.sequence_id, r.offset, zlib.crc32(np.array(r.ids, "<u4").tobytes())) for r in written)
+    assert Counter(map(tuple, got.select("doc_id", "piece", "sequence_id", "offset", "ids_crc32").collect())) == want
+    assert all(r.ids_crc32 == zlib.crc32(np.array(r.ids, "<u4").tobytes()) for r in written)
+
+
 def test_best_fit_is_near_the_least_possible():
     lengths = np.arange(1, 4097)
     counts = np.random.default_rng(5).integers(0, 40, 4096)
