@@ -121,7 +121,9 @@ def _parts(words: pa.Array) -> Iterator[Parts]:
         lot, of, size = [], [], 0
         while a < len(texts) and (not lot or size + len(texts[a]) <= LATTICE_BYTES):
             cut = [texts[a][i : i + PART_BYTES] for i in range(0, len(texts[a]), PART_BYTES)]
-            lot, of, size, a = lot + cut, of + [a] * len(cut), size + len(texts[a]), a + 1
+            lot += cut
+            of += [a] * len(cut)
+            size, a = size + len(texts[a]), a + 1
         yield Parts(np.frombuffer(b"".join(lot), np.uint8), np.concatenate(([0], np.cumsum([len(p) for p in lot]))), np.array(of))
 
 
