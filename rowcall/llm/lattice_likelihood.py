@@ -115,16 +115,35 @@ class Parts(NamedTuple):
 
 
 def _parts(words: pa.Array) -> Iterator[Parts]:
-    texts = [SPACE + w for w in words.to_pylist()]
+    offsets = np.frombuffer(words.buffers()[1], np.int32)[words.offset : words.offset + len(words) + 1].astype(np.int64)
+    letters = np.frombuffer(words.buffers()[2] or b"", np.uint8)
+    ends = offsets[1:] - offsets[0] + len(SPACE) * np.arange(1, len(words) + 1)  # with the signs
     a = 0
-    while a < len(texts):
-        lot, of, size = [], [], 0
-        while a < len(texts) and (not lot or size + len(texts[a]) <= LATTICE_BYTES):
-            cut = [texts[a][i : i + PART_BYTES] for i in range(0, len(texts[a]), PART_BYTES)]
-            lot += cut
-            of += [a] * len(cut)
-            size, a = size + len(texts[a]), a + 1
-        yield Parts(np.frombuffer(b"".join(lot), np.uint8), np.concatenate(([0], np.cumsum([len(p) for p in lot]))), np.array(of))
+    while a < len(words):
+        begin = ends[a - 1] if a else 0
+        b = max(a + 1, int(np.searchsorted(ends, begin + LATTICE_BYTES, "right")))
+        starts = np.concatenate(([0], ends[a : b - 1] - begin))
+        data, letter = np.empty(ends[b - 1] - begin, np.uint8), np.ones(ends[b - 1] - begin, bool)
+        for i, byte in enumerate(SPACE):
+            data[starts + i], letter[starts + i] = byte, False
+        data[letter] = letters[offsets[a] : offsets[b]]
+        cuts = -(-np.diff(starts, append=len(data)) // PART_BYTES)
+        word = np.repeat(np.arange(b - a), cuts)
+        nth = np.arange(len(word)) - np.repeat(np.cumsum(cuts) - cuts, cuts)
+        yield Parts(data, np.append(starts[word] + nth * PART_BYTES, len(data)), a + word)
+        a = b
+
+
+def _merged(batches: Iterator[pa.RecordBatch], rows: int = 1 << 15) -> Iterator[pa.RecordBatch]:
+    """Larger batches of short rows: lattices are built faster for many words at once."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= rows:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
 
 
 def existing_scores(model_file: str) -> np.ndarray:
@@ -188,15 +207,13 @@ def fit_pieces(words: DataFrame, classes: int, model_file: str) -> np.ndarray:
 
         def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = np.zeros(held.value.size)
-            for batch in batches:
-                counted = np.stack([batch.column(f"n{k}").to_numpy() for k in range(classes)], axis=1) > 0
-                for parts in _parts(batch.column("word")):
+            for batch in _merged(batches):
+                counted = np.stack([batch.column(f"n{k}").to_numpy() for k in range(classes)], axis=1)
+                word, kind = np.nonzero(counted)
+                for parts in _parts(batch.column("word").take(pa.array(word))):
                     lattice = word_lattice(parts.data, parts.bounds, pieces.value)
-                    owner = parts.word[np.searchsorted(lattice.first, lattice.source, "right") - 1]
-                    for k in range(classes):
-                        mine = counted[owner, k]
-                        if mine.any():
-                            total += _expected_in_class(lattice, mine, held.value, k)
+                    places = lattice.piece * classes + np.repeat(kind[parts.word], np.diff(parts.bounds) + 1)[lattice.source]
+                    total += np.bincount(places, expected_pieces(lattice, held.value.ravel()[places]), minlength=len(total))
             used = np.flatnonzero(total)
             yield pa.record_batch([used, total[used]], ["place", "value"])
 
@@ -208,12 +225,6 @@ def fit_pieces(words: DataFrame, classes: int, model_file: str) -> np.ndarray:
     return shares
 
 
-def _expected_in_class(lattice: Lattice, mine: np.ndarray, shares: np.ndarray, k: int) -> np.ndarray:
-    chosen = Lattice(*[x[mine] for x in lattice[:5]], *lattice[5:])
-    places = chosen.piece * shares.shape[1] + k
-    return np.bincount(places, expected_pieces(chosen, shares[chosen.piece, k]), minlength=shares.size)
-
-
 class Corpus(NamedTuple):
     """What the texts to learn from hold, in numbers by class."""
 
@@ -232,7 +243,7 @@ def score_words(words: DataFrame, shares: np.ndarray, corpus: Corpus, model_file
         spare = np.log(np.where(corpus.types > 0, DISCOUNT * corpus.types / tokens, 1.0))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _merged(batches):
             counts = np.stack([batch.column(f"n{k}").to_numpy() for k in range(classes)], axis=1)
             built = np.zeros(counts.shape)
             for parts in _parts(batch.column("word")):
