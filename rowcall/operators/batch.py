@@ -84,6 +84,7 @@ def http_batch(
     batch_size: int = 5000,
     batch_delimiter: PayloadBuilder = newline_payload,
     batch_key: str | Sequence[str] | None = None,
+    max_payload_bytes: int | None = None,
 ) -> DataFrame:
     """Send each chunk of ``batch_size`` rows as one request.
 
@@ -96,6 +97,11 @@ def http_batch(
     chunk's rows as dicts; ``request_handler(payload, session, url, headers,
     params, method, connect_ms, read_ms)`` replaces the call.
 
+    ``max_payload_bytes`` also ends a chunk where the next row would make the
+    payload, in UTF-8, larger than a service accepts.  A row too large even
+    alone isn't sent and comes back as an error row.  It needs a built-in
+    payload of lines or a JSON array, whose size follows from its rows.
+
     Output: ``rowcall.schema.BATCH_RESPONSE_SCHEMA``, one row per chunk,
     followed by the ``batch_key`` columns (constant within a chunk).  A
     failed call keeps all of its ids and its payload, with the error text.
@@ -109,6 +115,10 @@ def http_batch(
     if builtin:
         S.require_columns(df, [S.DATA], what)
         S.require_string(df, S.DATA, what)
+    if max_payload_bytes is not None:
+        S.require_positive(max_payload_bytes, "max_payload_bytes")
+        if not builtin:
+            raise ValueError(f"{what}: max_payload_bytes needs newline_payload or json_array_payload")
     keys = [batch_key] if isinstance(batch_key, str) else list(batch_key or [])
     S.require_columns(df, keys, what)
     clash = sorted(set(keys) & {f.name for f in S.BATCH_RESPONSE_SCHEMA.fields})
@@ -138,6 +148,8 @@ def http_batch(
         read_ms=read_timeout_ms,
         size=batch_size,
         keys=keys,
+        max_bytes=max_payload_bytes,
+        frame=2 if batch_delimiter is json_array_payload else 0,
     )
     log.info(
         "http_batch url=%s method=%s header_names=%s param_names=%s batch_size=%d",
@@ -161,22 +173,38 @@ class _BatchSettings:
 
     def chunks(self, rows: Iterator[dict]) -> Iterator[list[dict]]:
         chunk: list[dict] = []
-        key = None
+        key, filled = None, 0
         for row in rows:
-            if chunk and (len(chunk) >= self.size or (self.keys and row[_KEY] != key)):
+            added = self._bytes(row) if self.max_bytes else 0
+            too_large = bool(self.max_bytes) and self.frame + filled + added + len(chunk) > self.max_bytes
+            if chunk and (len(chunk) >= self.size or too_large or (self.keys and row[_KEY] != key)):
                 yield chunk
-                chunk = []
+                chunk, filled = [], 0
             if self.keys:
                 key = row[_KEY]
             chunk.append(row)
+            filled += added
         if chunk:
             yield chunk
 
+    @staticmethod
+    def _bytes(row: dict) -> int:
+        return len(b"null" if row.get(S.DATA) is None else row[S.DATA].encode())
+
+    def _refused(self, chunk: list[dict]) -> str | None:
+        """Why a chunk isn't sent: only a lone row can be over the limit."""
+        if not self.max_bytes or len(chunk) > 1:
+            return None
+        size = self.frame + self._bytes(chunk[0])
+        return f"payload of {size} bytes is over the limit of {self.max_bytes}: nothing sent" if size > self.max_bytes else None
+
     def call(self, chunk: list[dict]) -> tuple:
         ids = [r[_ID_TEXT] for r in chunk]
         key = chunk[0][_KEY] if self.keys else {}
         tail = tuple(key[k] for k in self.keys)
         handed = [{k: v for k, v in r.items() if k not in (_ID_TEXT, _KEY)} for r in chunk]
+        if refused := self._refused(chunk):
+            return (ids, None, [], None, None, refused, 0, self.url, self.build(handed)) + tail
         session = self.session()
         try:
             payload = self.build(handed)

@@ -17,6 +17,7 @@ from __future__ import annotations
 import itertools
 import logging
 import threading
+import time
 from collections import deque
 from concurrent.futures import ThreadPoolExecutor
 from typing import Callable, Iterable, Iterator, Sequence
@@ -30,6 +31,7 @@ from rowcall import client, schema as S
 from rowcall._shipping import ship_package
 from rowcall.operators._rows import BatchWriter, iter_rows
 from rowcall.operators.journal import Journal, shared_folder
+from rowcall.operators.pacing import Gate, RateLimit
 
 log = logging.getLogger("rowcall.http")
 
@@ -41,7 +43,13 @@ _CONNECT = "__rowcall_connect_ms__"
 _READ = "__rowcall_read_ms__"
 _POOL = "__rowcall_pool__"
 _PER_SESSION = "__rowcall_per_session__"
-_HELPERS = (_ID_TEXT, _URL_TEXT, _METHOD, _CONNECT, _READ, _POOL, _PER_SESSION)
+_NOT_BEFORE = "__rowcall_not_before__"
+_PACED_BY = "__rowcall_paced_by__"
+_HELPERS = (_ID_TEXT, _URL_TEXT, _METHOD, _CONNECT, _READ, _POOL, _PER_SESSION, _NOT_BEFORE, _PACED_BY)
+
+# Timeouts of calls that name none.
+CONNECT_TIMEOUT_MS = 60000
+READ_TIMEOUT_MS = 1000
 
 RowHandler = Callable[..., object]
 
@@ -66,11 +74,14 @@ def http_request(
     hidden_params: dict[str, str] | None = None,
     request_handler: RowHandler | None = None,
     session: client.SessionFactory | None = None,
-    connect_timeout_ms: int | Column = 60000,
-    read_timeout_ms: int | Column = 1000,
+    connect_timeout_ms: int | Column = CONNECT_TIMEOUT_MS,
+    read_timeout_ms: int | Column = READ_TIMEOUT_MS,
     thread_pool_size: int | Column = 1,
     batch_size: int | Column = 5000,
     carry: Sequence[str] = (),
+    not_before: Column | None = None,
+    rate_limit: RateLimit | None = None,
+    timed: bool = False,
     journal: str | None = None,
     journal_wait_ms: int = 120000,
 ) -> DataFrame:
@@ -86,7 +97,7 @@ def http_request(
     are masked.
 
     ``method``, ``connect_timeout_ms`` and ``read_timeout_ms`` may be Columns
-    for per-row settings.  ``session`` is a factory called once per
+    for per-row settings; a NULL timeout means the default.  ``session`` is a factory called once per
     ``batch_size`` calls of a worker thread; those calls share its state
     (a login, cookies).  ``thread_pool_size`` and ``batch_size`` may be Columns
     too: each run of consecutive rows with equal settings gets its own threads
@@ -99,6 +110,12 @@ def http_request(
     call saves joining the responses back to their source, a shuffle of both
     sides at scale.
 
+    ``not_before`` is the earliest time at which a row's call may start (NULL:
+    at once); sort a partition's rows by it, since each thread waits for its
+    own.  ``rate_limit`` bounds the calls that start in a second over all tasks,
+    for rows laid out as by ``rowcall.operators.pacing.rate_limited``.  ``timed``
+    adds ``__STARTED_AT__``, when the call began (NULL if nothing was sent).
+
     ``journal`` names a shared folder (``rowcall.operators.journal``) where
     each task attempt records its calls, so that a retried or speculative
     attempt of the same partition returns the recorded response instead of
@@ -136,6 +153,16 @@ def http_request(
     read = _setting(read_timeout_ms, "read_timeout_ms", _READ, helper_cols)
     pool = _setting(thread_pool_size, "thread_pool_size", _POOL, helper_cols)
     per_session = _setting(batch_size, "batch_size", _PER_SESSION, helper_cols)
+    if journal and timed:
+        raise ValueError(f"{what}: recorded calls have no start time; use either journal or timed")
+    if not_before is not None:
+        helper_cols.append(F.unix_micros(not_before).alias(_NOT_BEFORE))
+    if rate_limit is not None:
+        S.require_positive(rate_limit.per_second, "per_second")
+        S.require_columns(df, [rate_limit.key], what)
+        if df.sparkSession.sparkContext.getConf().get("spark.speculation", "false").lower() == "true":
+            raise ValueError(f"{what}: a rate limit can't hold with spark.speculation, which runs copies of a task")
+        helper_cols.append(F.col(rate_limit.key).alias(_PACED_BY))
 
     if custom:
         source = df.select(F.col("*"), *helper_cols)
@@ -157,6 +184,8 @@ def http_request(
         pool=pool,
         per_session=per_session,
         carry=carry,
+        rate_limit=rate_limit,
+        timed=timed,
         journal=journal and shared_folder(df.sparkSession, journal),
         journal_wait_s=journal_wait_ms / 1000.0,
         journal_watch=df.sparkSession.sparkContext.getConf().get("spark.speculation", "false").lower() == "true",
@@ -171,7 +200,8 @@ def http_request(
         per_session or "<column>",
     )
     ship_package()
-    out_schema = T.StructType(S.RESPONSE_SCHEMA.fields + [df.schema[c] for c in carry])
+    stamp = [T.StructField(S.STARTED_AT, T.TimestampType())] if timed else []
+    out_schema = T.StructType(S.RESPONSE_SCHEMA.fields + stamp + [df.schema[c] for c in carry])
     return source.mapInArrow(settings.run, out_schema)
 
 
@@ -187,6 +217,9 @@ class _Settings:
     def call(self, row: dict, session, journal=None) -> tuple:
         carried = tuple(row[c] for c in self.carry)
         rid = row[_ID_TEXT]
+        if self.timed:
+            result = self._call(row, session)
+            return (*result, row.get(S.STARTED_AT), *carried)
         if journal is None or rid is None:
             return self._call(row, session) + carried
         recorded = journal.answered(rid)
@@ -202,8 +235,8 @@ class _Settings:
         url = row[_URL_TEXT]
         method = self.method if self.method is not None else row.get(_METHOD)
         verb = (method or "").upper()
-        connect = self.connect_ms if self.connect_ms is not None else row.get(_CONNECT)
-        read = self.read_ms if self.read_ms is not None else row.get(_READ)
+        connect = self.connect_ms or row.get(_CONNECT) or CONNECT_TIMEOUT_MS
+        read = self.read_ms or row.get(_READ) or READ_TIMEOUT_MS
         echoed = row.get(S.DATA) if verb in S.METHODS_WITH_BODY else ""
         if rid is None or url is None:
             missing = S.ID if rid is None else S.URL
@@ -216,6 +249,7 @@ class _Settings:
             handed = {k: v for k, v in row.items() if k not in _HELPERS}
         else:
             handed = row
+        self._await_start(row)
         response, failure, elapsed = client.timed_call(
             lambda: self.handler(handed, session, url, headers, sent_params, method, connect, read)
         )
@@ -228,15 +262,32 @@ class _Settings:
         body, header_list, status, reason = client.response_fields(response)
         return (rid, body, header_list, status, reason, None, elapsed, url, echoed)
 
+    def _await_start(self, row: dict) -> None:
+        """Wait until the row's call may start, and note when it does."""
+        if row.get(_NOT_BEFORE) is not None:
+            time.sleep(max(0.0, row[_NOT_BEFORE] / 1e6 - time.time()))
+        began = time.time() if self.gate is None else self.gate.pass_through(row[_PACED_BY])
+        if self.timed:
+            row[S.STARTED_AT] = int(began * 1e6)
+
+    def _open_gate(self) -> Gate | None:
+        if self.rate_limit is None:
+            return None
+        from pyspark import TaskContext
+
+        return Gate(self.rate_limit, TaskContext.get().partitionId())
+
     def run(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = iter(batches)
         first = next(batches, None)
         if first is None:
             return
-        fields = list(S.ARROW_RESPONSE_SCHEMA) + [first.schema.field(c) for c in self.carry]
+        stamp = [pa.field(S.STARTED_AT, pa.timestamp("us", "UTC"))] if self.timed else []
+        fields = list(S.ARROW_RESPONSE_SCHEMA) + stamp + [first.schema.field(c) for c in self.carry]
         writer = BatchWriter(pa.schema(fields))
         rows = iter_rows(itertools.chain([first], batches))
         journal = self._open_journal()
+        self.gate = self._open_gate()
         try:
             for (pool, per_session), run in itertools.groupby(rows, key=self._pool_settings):
                 calls = self._serial(run, per_session, journal) if pool == 1 else self._threaded(run, pool, per_session, journal)

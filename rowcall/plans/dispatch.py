@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from rowcall import client, schema as S
 from rowcall.functions import encode_path_segment, json_object, merge_maps, render_map
+from rowcall.operators.pacing import RateLimit
 from rowcall.operators.per_row import http_request
 from rowcall.plans import SERVICE_URL
 from rowcall.plans._common import broadcast_if_small, call_tasks
@@ -215,6 +216,9 @@ def dispatch_requests(
     batch_size: int | Column = DEFAULT_BATCH_SIZE,
     carry: list[str] | None = None,
     journal: str | None = None,
+    not_before: Column | None = None,
+    rate_limit: RateLimit | None = None,
+    timed: bool = False,
 ) -> DataFrame:
     """Send queue rows already joined to their endpoint settings.
 
@@ -223,7 +227,8 @@ def dispatch_requests(
     ``batch_size`` is the number of calls a session serves before a new one
     is opened.  Each request names its id in the header ``Idempotency-Key``,
     unless a map sets that header, so that a service can tell a resend from a
-    new request.  Output: the response columns and ``endpoint_id`` (plus
+    new request.  ``not_before``, ``rate_limit`` and ``timed`` are those of
+    ``http_request``.  Output: the response columns and ``endpoint_id`` (plus
     ``carry``).
     """
     prepared = requests.select(
@@ -239,6 +244,7 @@ def dispatch_requests(
         "connect_timeout_ms",
         "read_timeout_ms",
         "endpoint_id",
+        *([not_before.alias("not_before")] if not_before is not None else []),
         *[c for c in ("thread_pool_size", "batch_size") if c in requests.columns and c not in (carry or [])],
         *(carry or []),
     )
@@ -252,6 +258,9 @@ def dispatch_requests(
         batch_size=batch_size,
         carry=["endpoint_id", *(carry or [])],
         journal=journal,
+        not_before=None if not_before is None else F.col("not_before"),
+        rate_limit=rate_limit,
+        timed=timed,
     )
 
 

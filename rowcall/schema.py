@@ -27,6 +27,11 @@ STATUS_CODE = "__STATUS_CODE__"
 STATUS_MSG = "__STATUS_MSG__"
 ERROR = "__ERROR__"
 ELAPSED_TIME = "__ELAPSED_TIME__"
+STARTED_AT = "__STARTED_AT__"  # only where asked for
+
+# Columns of calls that follow one another.
+STEP = "__STEP__"
+STATUSES = "__STATUSES__"
 
 # Verbs the default handlers know; anything else becomes an error row.
 METHODS_WITH_BODY = ("POST", "PUT", "DELETE")

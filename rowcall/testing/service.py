@@ -13,6 +13,12 @@ what was sent.  Routes (any host):
 - ``/fail``: raises ``ConnectionError`` reading ``refused: <full URL>``.
 - ``/slow/{ms}``: raises ``ReadTimeout`` when ``ms`` exceeds the read timeout
   given, else answers 200.  It never sleeps.
+- ``GET /search?q=..&page=..``: ``total``, the number of characters of ``q``, and
+  five ``results`` a page: each character's number as ``id`` and itself as ``title``.
+- ``POST /jobs``: takes a JSON array of ``{"id", "status"}`` and answers 202 with a
+  ``job``.  On the same session ``GET /jobs/{job}`` answers ``running`` twice, then
+  ``done`` with one text for each element: ``rejected`` without a status, else
+  ``accepted``.
 - ``POST /login``: a token for ``Authorization: Bearer <token>``.
 - ``/private``: 401 without the token; with it, 200 and the number of
   ``/private`` calls made through this adapter (one adapter per session).
@@ -37,6 +43,8 @@ TOKEN = "test-token-7f3a"
 ALLOW = "GET, POST, PUT, DELETE, HEAD, OPTIONS"
 PROFILE_AGE = 25
 PROFILE_SALARY = 25000
+HITS_PER_PAGE = 5
+POLLS_WHILE_RUNNING = 2
 
 
 def _json(value) -> bytes:
@@ -57,6 +65,7 @@ class TestService(HTTPAdapter):
     def __init__(self) -> None:
         super().__init__()
         self.private_calls = 0
+        self.jobs: dict[str, list] = {}  # by number: polls so far, results
         self._build = HTTPAdapter()
 
     def send(self, request, stream=False, timeout=None, verify=True, cert=None, proxies=None):
@@ -112,6 +121,20 @@ class TestService(HTTPAdapter):
                     f"read timed out after {read_s:g} s: {request.url}", request=request
                 )
             return self._reply(request, 200, _json({"waited_ms": ms}))
+        if route == "search" and method == "GET":
+            asked = dict(parse_qsl(parts.query, keep_blank_values=True))
+            text, first = asked.get("q", ""), HITS_PER_PAGE * (int(asked.get("page", 1)) - 1)
+            hits = [{"id": i + 1, "title": c} for i, c in enumerate(text)][first : first + HITS_PER_PAGE]
+            return self._reply(request, 200, _json({"total": len(text), "results": hits}))
+        if route == "jobs" and len(segments) == 1 and method == "POST":
+            job = str(len(self.jobs) + 1)
+            self.jobs[job] = [0, ["accepted" if x.get("status") is not None else "rejected" for x in json.loads(body)]]
+            return self._reply(request, 202, _json({"job": job}))
+        if route == "jobs" and len(segments) == 2 and method == "GET" and segments[1] in self.jobs:
+            job = self.jobs[segments[1]]
+            job[0] += 1
+            done = job[0] > POLLS_WHILE_RUNNING
+            return self._reply(request, 200, _json({"state": "done", "data": job[1]} if done else {"state": "running"}))
         if route == "login" and method == "POST":
             return self._reply(request, 200, _json({"token": TOKEN}))
         if route == "private":
