@@ -5,6 +5,7 @@ All of these are plain Spark expressions and joins; no Python runs per row.
 
 from __future__ import annotations
 
+import re
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowcall import schema as S
-from rowcall.sources import sinks
 
 _PARSED = "__rowcall_parsed__"
 
@@ -54,31 +54,35 @@ def schema_to_ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {_ddl_type(f.dataType)}" for f in schema.fields)
 
 
+def _json_type(dtype: T.DataType) -> T.DataType | None:
+    """The declared type for values of an inferred one; None for objects that never have a field."""
+    if isinstance(dtype, T.StructType):
+        fields = [(f.name, _json_type(f.dataType)) for f in sorted(dtype.fields, key=lambda f: f.name)]
+        return T.StructType([T.StructField(n, t) for n, t in fields if t is not None]) if any(t for _, t in fields) else None
+    if isinstance(dtype, T.ArrayType):
+        return T.ArrayType(_json_type(dtype.elementType) or T.StringType())
+    if isinstance(dtype, (T.DecimalType, T.DoubleType, T.FloatType)):
+        return T.DoubleType()
+    return dtype if isinstance(dtype, (T.LongType, T.BooleanType)) else T.StringType()
+
+
 def infer_body_schema(df: DataFrame, column: str = S.BODY) -> T.StructType:
     """Infer one schema covering every JSON object in a text column.
 
-    Spark's JSON inference runs distributed over the whole column: integral
-    numbers are BIGINT, other numbers DOUBLE, objects merge their fields,
-    conflicting kinds widen (BIGINT with DOUBLE to DOUBLE, anything with
-    STRING to STRING), fields only ever null are STRING, and fields are sorted
-    by name.  Values that are not a JSON object are skipped.  The candidate
-    bodies are written once, one per line, to the session's checkpoint
-    folder, so the inference itself stays in the JVM.
+    Each task infers the types of its own bodies and the few results are
+    merged: integral numbers are BIGINT, other numbers DOUBLE, objects merge
+    their fields, conflicting kinds widen (BIGINT with DOUBLE to DOUBLE,
+    anything else to STRING), fields only ever null are STRING, and fields are
+    sorted by name.  Values that are not a JSON object, or that name a field
+    twice, are skipped.  The bodies are read once and never written.
     """
-    spark = df.sparkSession
-    objects = df.select(
-        F.regexp_replace(F.col(column), r"[\r\n]+", " ").alias("value")
-    ).where(F.col("value").rlike(r"^\s*\{"))
-    folder = sinks.run_folder(spark, "body-schema")
-    objects.write.text(folder)
-    inferred = (
-        spark.read.option("mode", "DROPMALFORMED")
-        .option("primitivesAsString", "false")
-        .option("prefersDecimal", "false")
-        .json(folder)
-        .schema
-    )
-    return T.StructType([f for f in inferred.fields if f.name != "_corrupt_record"])
+    objects = df.where(F.col(column).rlike(r"^\s*\{")).select(F.try_parse_json(column).alias("value"))
+    found = objects.agg(F.schema_of_variant_agg("value")).first()[0] or "VOID"
+    # Names that need it stand in backticks; everything between them is types.
+    parts = re.split(r"(`(?:[^`]|``)*`)", found)
+    ddl = "".join(p if p.startswith("`") else p.replace("OBJECT<", "STRUCT<") for p in parts)
+    inferred = T._parse_datatype_string(f"value {ddl}")["value"].dataType
+    return (_json_type(inferred) if isinstance(inferred, T.StructType) else None) or T.StructType([])
 
 
 def unbatch(

@@ -211,27 +211,22 @@ def batch_session_per_request(
 def _unbatched_outcomes(batches: DataFrame, source: DataFrame, key: str, text: str) -> DataFrame:
     """One row per id of each batch, joined back to its source row.
 
-    Payload lines and ids are unbatched apart and meet again by batch (its URL
-    and first id) and text, so that no id carries its batch's whole payload.
+    The texts sent are gathered by batch (its URL and first id) and looked for
+    in the payload between line ends, so that texts of several lines are found
+    too and no id carries its batch's whole payload.
     """
     first = F.get(S.ID, F.lit(0))
-    ids = batches.select(S.URL, first.alias("first_id"), S.STATUS_CODE, S.ERROR, F.explode(S.ID).alias("id"))
-    lines = batches.select(
-        F.col(S.URL).alias("line_url"),
-        first.alias("line_batch"),
-        F.explode(F.array_distinct(F.split(F.col(S.DATA), "\n", -1))).alias("line"),
-    )
-    in_batch = (F.col(S.URL) == F.col("line_url")) & (F.col("first_id") == F.col("line_batch"))
-    joined = join_back(source, ids, key, "id").join(
-        lines, in_batch & (F.coalesce(F.col(text), F.lit("null")) == F.col("line")), "left"
-    )
-    return joined.select(
-        F.col(S.URL).alias("url"),
-        key,
-        F.col(S.STATUS_CODE).alias("status_code"),
-        F.col("line").isNotNull().alias("in_payload"),
-        F.col(S.ERROR),
+    ids = batches.select(F.col(S.URL).alias("url"), first.alias("first_id"), F.explode(S.ID).alias("id"))
+    sent = F.struct(F.col(key), F.coalesce(text, F.lit("null")).alias("text"))
+    members = join_back(source, ids, key, "id").groupBy("url", "first_id").agg(F.collect_list(sent).alias("members"))  # a batch's rows
+    payload = F.concat(F.lit("\n"), F.col(S.DATA), F.lit("\n"))
+    joined = batches.join(members, (F.col(S.URL) == F.col("url")) & (first == F.col("first_id")))
+    found = F.transform(
+        "members",
+        lambda m: F.struct(m[key].alias(key), F.contains(payload, F.concat(F.lit("\n"), m["text"], F.lit("\n"))).alias("in_payload")),
     )
+    rows = joined.select("url", F.col(S.STATUS_CODE).alias("status_code"), S.ERROR, F.inline(found))
+    return rows.select("url", key, "status_code", "in_payload", S.ERROR)
 
 
 def batch_timeout_rows(
@@ -343,6 +338,43 @@ def partition_controlled_batches(
 
 
 
+def bulk_index_documents(
+    spark: SparkSession, tables_dir: str, *, session=None, base_url: str = SERVICE_URL, max_bytes: int = 20_000
+) -> DataFrame:
+    """Push every document to a bulk route in JSON arrays of at most ``max_bytes`` bytes.
+
+    Documents too large even for an array of their own are set aside in a table
+    before any call.  One delivery record is written for each request.  Returned
+    for each document: outcome (``indexed``, ``too_large`` or, where the service
+    refused the request, ``failed``), chars_received as the service echoed them,
+    and the request's number (its first document's id) and size.  Documents are
+    batched where they are read, without a shuffle of their texts.
+    """
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    element = F.to_json(F.struct("doc_id", "text"), {"ignoreNullFields": "false"})
+    requests = docs.select(F.col("doc_id").alias(S.ID), element.alias(S.DATA))
+    fits = F.octet_length(S.DATA) + 2 <= max_bytes
+    too_large = materialize(requests.where(~fits).select(F.col(S.ID).alias("doc_id")), "documents-too-large")
+    replies = http_batch(
+        requests.where(fits), f"{base_url}/bulk", "POST", session=session, batch_delimiter=json_array_payload, max_payload_bytes=max_bytes
+    )
+    landed = materialize(replies, "indexed-documents").select(
+        S.ID,
+        F.from_json(S.BODY, "data ARRAY<STRUCT<text: STRING>>")["data"].alias("items"),
+        (F.col(S.STATUS_CODE) == 200).alias("accepted"),
+        F.get(S.ID, F.lit(0)).alias("request_no"),
+        F.octet_length(S.DATA).cast("long").alias("request_bytes"),
+    )
+    indexed = unbatch(landed, "items").select(
+        F.col("id").cast("bigint").alias("doc_id"),
+        F.when(F.col("accepted"), "indexed").otherwise("failed").alias("outcome"),
+        F.length("item.text").cast("long").alias("chars_received"),
+        "request_no",
+        "request_bytes",
+    )
+    return indexed.unionByName(too_large.select("doc_id", F.lit("too_large").alias("outcome")), allowMissingColumns=True)
+
+
 # Expected rows of the newline batches: ordered orders cut every 1000 ranks.
 ORDER_NEWLINE_BATCHES_SQL = """
 WITH r AS (

@@ -9,6 +9,7 @@ from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
 from rowcall import client, csv_payload, http_batch, json_array_payload, schema as S
+from rowcall.plans import bulk
 
 BASE = "http://api.test"
 
@@ -127,3 +128,13 @@ def test_batches_partition_the_input(spark, n, size, partitions):
     assert sorted(ids) == list(range(n))
     assert all(1 <= len(r[S.ID]) <= size for r in out)
     assert all(r[S.DATA] == "\n".join(f"row-{i}" for i in r[S.ID]) for r in out)
+
+
+def test_texts_of_several_lines_are_found_in_their_payload(spark, tmp_path):
+    # Made-up names: with line breaks, equal to a part of another, empty and missing.
+    names = ["a", "a\nb", "b\n", "\n", "", None, "null", "ab"]
+    rows = spark.createDataFrame(list(enumerate(names)), "s_suppkey long, s_name string")
+    rows.write.parquet(str(tmp_path / "supplier.parquet"))
+    got = bulk.batch_timeout_rows(spark, str(tmp_path), batch_size=3).collect()
+    assert len(got) == 2 * len(names) and all(r.in_payload for r in got)
+    assert {(r.status_code, r.timed_out) for r in got} == {(200, False), (None, True)}

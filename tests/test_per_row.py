@@ -283,3 +283,10 @@ def test_written_results_are_not_sent_again(spark):
     assert written.count() == 50 and written.orderBy("name").count() == 50
     assert written.join(source, written["name"] == source["name"]).count() == 50
     assert sent.value == 50
+
+
+def test_missing_timeouts_are_the_default(spark):
+    rows = spark.createDataFrame([(1, f"{BASE}/slow/900", None), (2, f"{BASE}/slow/1100", None), (3, f"{BASE}/slow/1100", 2000)], f"{S.ID} long, {S.URL} string, ms int")
+    got = http_request(rows, "GET", connect_timeout_ms=F.col("ms"), read_timeout_ms=F.col("ms")).collect()
+    assert {r[S.ID]: r[S.STATUS_CODE] for r in got} == {"1": 200, "2": None, "3": 200}
+    assert "timed out after 1 s" in next(r[S.ERROR] for r in got if r[S.ID] == "2")
