@@ -43,7 +43,7 @@ def run_folder(spark: SparkSession, name: str) -> str:
 
 
 def materialize(
-    df: DataFrame, name: str, path: str | None = None, partition_by: list[str] | None = None
+    df: DataFrame, name: str, path: str | None = None, partition_by: list[str] | None = None, compression: str | None = None
 ) -> DataFrame:
     """Write ``df`` once as Parquet and return a DataFrame reading it back.
 
@@ -51,10 +51,13 @@ def materialize(
     of re-running the plan (and its calls).  Task retries of the write may
     still call again, so delivery stays at least once.  ``partition_by``
     writes one folder per value, which later filters on those columns prune.
+    ``compression`` names another codec than the session's.
     """
     spark = df.sparkSession
     target = path or run_folder(spark, name)
     writer = df.write.mode("errorifexists")
+    if compression:
+        writer = writer.option("compression", compression)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
