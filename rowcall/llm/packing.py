@@ -22,10 +22,8 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
 from rowcall.llm.text import prepare_workers
-
 from rowcall.llm.tokens import text_encoder
 from rowcall.plans._common import global_rank
 from rowcall.sources.sinks import materialize
@@ -99,28 +97,41 @@ def _sweep(waiting: dict[int, list[int]], gaps: dict[int, list[list[int]]], capa
 
 
 def cut_documents(docs: DataFrame, specification: str, capacity: int = SEQUENCE_TOKENS, keep_ids: bool = False) -> DataFrame:
-    """Token pieces of every document: its ids and an end mark, cut only where longer than ``capacity``."""
+    """Token pieces of every document: its ids and an end mark, cut only where longer than ``capacity``.
+
+    ``ids`` holds them one after another in two bytes each, or four for a
+    vocabulary of over 65,536, low byte first; ``ids_crc32`` is that of four.
+    """
     prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(specification)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(shared.value)
+        width = "<u2" if encoder.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
         for batch in batches:
-            rows = []
-            for row, ids in enumerate(encoder.encode(batch.column("text"))):
-                ids = np.append(ids, np.uint32(END_OF_DOCUMENT)).astype("<u4")
-                for start in range(0, len(ids), capacity):
-                    part = ids[start : start + capacity]
-                    rows.append((row, start // capacity, start, len(part), zlib.crc32(part.tobytes()), part if keep_ids else None))
-            columns = list(zip(*rows, strict=True)) or [()] * 6
-            kinds = (pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32()))
-            made = [pa.array(c, k) for c, k in zip(columns[1:], kinds, strict=True)]
-            keys = batch.column("doc_id").take(pa.array(columns[0], pa.int64()))
-            yield pa.record_batch([keys, *made], ["doc_id", "piece", "start", "length", "ids_crc32", "ids"])
+            texts = list(encoder.encode(batch.column("text")))
+            sizes = np.array([len(t) + 1 for t in texts], np.int64)
+            ids, inside = np.full(sizes.sum(), END_OF_DOCUMENT, "<u4"), np.ones(sizes.sum(), bool)
+            inside[np.cumsum(sizes) - 1] = False
+            ids[inside] = np.concatenate(texts) if texts else []
+            counts = -(-sizes // capacity)
+            row = np.repeat(np.arange(len(sizes)), counts)
+            piece = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+            edges = np.append((np.cumsum(sizes) - sizes)[row] + piece * capacity, len(ids))
+            view = memoryview(ids).cast("B") if len(ids) else b""
+            sums = [zlib.crc32(view[4 * a : 4 * b]) for a, b in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True)]
+            columns = [piece.astype(np.int32), piece * capacity, np.diff(edges), pa.array(sums, pa.int64())]
+            if keep_ids:
+                packed = ids.astype(width)
+                places = (edges * packed.itemsize).astype(np.int32)
+                columns.append(pa.Array.from_buffers(pa.binary(), len(row), [None, pa.py_buffer(places), pa.py_buffer(packed)]))
+            else:
+                columns.append(pa.nulls(len(row), pa.binary()))
+            yield pa.record_batch([batch.column("doc_id").take(pa.array(row)), *columns], ["doc_id", "piece", "start", "length", "ids_crc32", "ids"])
 
     rows = docs.select("doc_id", "text")
     kind = dict(rows.dtypes)["doc_id"]
-    return rows.mapInArrow(cut, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long, ids array<int>")
+    return rows.mapInArrow(cut, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long, ids binary")
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TOKENS, keep_ids: bool = False) -> DataFrame:
@@ -135,7 +146,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENC
     with open(tokenizer_file, encoding="utf-8") as file:
         specification = file.read()
     cut = cut_documents(docs, specification, capacity, keep_ids).withColumn("row", F.monotonically_increasing_id())
-    pieces = materialize(cut if keep_ids else cut.drop("ids"), "token-pieces")
+    pieces = materialize(cut if keep_ids else cut.drop("ids"), "token-pieces", compression="zstd")
     ranked = global_rank(pieces.drop("ids"), ["length", "row"], "rank")
     sizes = ranked.groupBy("length").count().orderBy("length").collect()  # at most ``capacity`` rows
     placed = best_fit(np.array([r["length"] for r in sizes]), np.array([r["count"] for r in sizes]), capacity)
@@ -152,18 +163,21 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENC
     columns = ["doc_id", "piece", "start", "length", "ids_crc32"]
     result = ranked.withColumn("place", place("rank")).select("row", *columns, "place.sequence_id", "place.offset")
     if keep_ids:
-        result = result.join(pieces.select("row", "ids"), "row")
+        result = result.join(pieces.select("row", "ids"), "row").withColumn("ids", token_ids("ids", "length"))
     return result.drop("row")
 
 
-@F.pandas_udf(LongType())
-def ids_checksum(ids: pd.Series) -> pd.Series:
-    """CRC-32 of token ids as little-endian 32-bit numbers."""
-    return ids.map(lambda row: zlib.crc32(np.asarray(row, "<u4").tobytes())).astype("int64")
+@F.arrow_udf("array<int>")
+def token_ids(packed: pa.Array, lengths: pa.Array) -> pa.Array:
+    """The ids in ``packed``, whose width follows from how many there are."""
+    ends = np.concatenate(([0], np.cumsum(lengths.to_numpy(zero_copy_only=False)))).astype(np.int32)
+    data = b"".join(packed.to_pylist())
+    ids = np.frombuffer(data, f"<u{len(data) // max(int(ends[-1]), 1) or 4}").astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(ids))
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents packed into sequences of 4096 tokens, which are written; checksums are of the written ids."""
+    """All documents packed into sequences of 4096 tokens, which are written with their ids."""
     docs = spark.read.parquet(os.path.join(tables_dir, "documents.parquet"))
     packed = pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), keep_ids=True)
-    return materialize(packed, "packed-tokens").withColumn("ids_crc32", ids_checksum("ids")).drop("ids")
+    return materialize(packed, "packed-tokens", compression="zstd").drop("ids")

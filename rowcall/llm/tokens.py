@@ -164,9 +164,9 @@ class TextEncoder:
                 yield self._whole(texts[block.first + i].as_py()) if whole[i] else ids[edges[i] : edges[i + 1]]
 
     def _beyond_words(self, block: Words) -> np.ndarray:
-        """Whether each text holds characters that must be seen in their place."""
+        """Whether each text holds characters that must be seen in their place, such as U+0130, whose lower case is two."""
         data, nexts = block.data, np.append(block.data[1:], 0)
-        at = np.flatnonzero(self.odd[data] | (data == 0xC2) & ((nexts == 0x85) | (nexts == 0xA0)) | (data == ord("<")) & (nexts == ord("|")))
+        at = np.flatnonzero(self.odd[data] | (data == 0xC2) & ((nexts == 0x85) | (nexts == 0xA0)) | (data == 0xC4) & (nexts == 0xB0) | (data == ord("<")) & (nexts == ord("|")))
         found = np.zeros(len(block), bool)
         found[np.searchsorted(np.append(block.starts, len(data))[block.bounds[1:]], at, "right")] = True
         return found

@@ -135,6 +135,18 @@ def test_packing_keeps_every_token(docs, rows):
         assert at <= 256
 
 
+@needs_tokenizers
+def test_characters_with_a_longer_lower_case_keep_their_tokens(spark):
+    from tokenizers import Tokenizer
+
+    file = os.path.join(TOKENIZERS, "word_bpe_49k.json")
+    texts = ["İ", "xİy wİ", "İstanbul and aİ,b", "ȺȾ ẞ straße ĳ Ĳ ŉ ǰ", "plain text"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.ids for r in pack_documents(docs, file, keep_ids=True).collect()}
+    tokenizer = Tokenizer.from_file(file)
+    assert got == {i: [*tokenizer.encode(t, add_special_tokens=False).ids, 1] for i, t in enumerate(texts)}
+
+
 @needs_tokenizers
 def test_packed_tokens_are_written(spark, docs, tmp_path):
     docs.write.parquet(str(tmp_path / "documents.parquet"))
