@@ -22,6 +22,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
 from rowcall.llm.text import prepare_workers
 from rowcall.llm.tokens import text_encoder
@@ -167,7 +168,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENC
     return result.drop("row")
 
 
-@F.arrow_udf("array<int>")
+@F.arrow_udf(ArrayType(IntegerType()))
 def token_ids(packed: pa.Array, lengths: pa.Array) -> pa.Array:
     """The ids in ``packed``, whose width follows from how many there are."""
     ends = np.concatenate(([0], np.cumsum(lengths.to_numpy(zero_copy_only=False)))).astype(np.int32)
@@ -180,4 +181,4 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents packed into sequences of 4096 tokens, which are written with their ids."""
     docs = spark.read.parquet(os.path.join(tables_dir, "documents.parquet"))
     packed = pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), keep_ids=True)
-    return materialize(packed, "packed-tokens", compression="zstd").drop("ids")
+    return materialize(packed, "packed-tokens").drop("ids")

@@ -7,13 +7,16 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from rowcall.llm.text import Words, byte_values, process_cache, span_hashes, word_blocks
+from rowcall.llm.text import SPACES, Words, byte_values, process_cache, span_hashes, word_blocks
 
 #: Slots of the table of known words; at half of them it starts anew.
 TABLE_SLOTS = 1 << 21
 PROBES = 6
 
 
+_BYTE_KINDS = np.array([1 if b >= 0x80 or chr(b).isalpha() else 0 if b in SPACES else 2 for b in range(256)], np.uint8)
+
+
 class WordTable:
     """Ids of known words in flat arrays, found by the words' 64-bit hashes."""
 
@@ -65,15 +68,16 @@ def _units(block: Words) -> tuple[Words, np.ndarray]:
     """
     data = block.data
     nexts = np.append(data[1:], 0)
-    letter = (data >= 0x80) | ((data | 32) >= ord("a")) & ((data | 32) <= ord("z"))
+    kind = _BYTE_KINDS[data]  # 0 for white space, 1 for letters, 2 for others
+    letter = kind == 1
     joins = (data == ord("'")) | (data == 0xC2) | (data == 0xC3) & ((nexts == 0x97) | (nexts == 0xB7))
     seen = np.concatenate(([0], np.cumsum(joins, dtype=np.int32)))
     whole = seen[block.ends] > seen[block.starts]
-    turns = np.flatnonzero(letter[1:] != letter[:-1]) + 1
+    turns = np.flatnonzero(kind[1:] * kind[:-1] == 2) + 1  # from a letter to another sign or back
     of = np.searchsorted(block.starts, turns, "right") - 1
     inside = (of >= 0) & (turns > block.starts[of]) & (turns < block.ends[of]) & ~whole[of] if len(block.starts) else np.zeros(0, bool)
     turns = turns[inside]
-    starts, ends = np.sort(np.concatenate((block.starts, turns))), np.sort(np.concatenate((block.ends, turns)))
+    starts, ends = np.sort(np.concatenate((block.starts, turns)), kind="stable"), np.sort(np.concatenate((block.ends, turns)), kind="stable")
     edges = np.append(block.starts, len(data))[block.bounds]
     hashes = span_hashes(byte_values(True)[data], starts, ends)
     plain = letter[starts] & (seen[ends] == seen[starts])
