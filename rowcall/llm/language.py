@@ -126,8 +126,9 @@ def identify(
 ) -> DataFrame:
     """One row for each input row: key, language, confidence and whether to keep it.
 
-    ``declared`` is the language that markup or metadata claims; null or unknown
-    claims say nothing.  ``host`` is the source's address; what follows its
+    ``declared`` is the language that markup or metadata claims, as the model
+    names it in any case, or with a region after it, like ``en-GB``; null or
+    unknown claims say nothing.  ``host`` is the source's address; what follows its
     last dot is the suffix.  A text without letters, or null, has no language
     and is not kept; nor is one whose best posterior is under
     ``min_confidence``, as where the text is in none of the model's languages.
@@ -175,11 +176,13 @@ def identify(
         .select(F.col("host").alias("of_host"), F.array(*smoothed("n", [F.get("suffix_prior", F.lit(i)) for i in range(n)])).alias("prior"))
     )
     joined = scored.join(by_host, F.col("host").eqNullSafe(F.col("of_host")), "left")
-    claim = F.lower(F.substring(F.trim("declared"), 1, 2))
-    known = claim.isin(*model.languages)
+    labels = [k.lower() for k in model.languages]
+    stated = F.lower(F.trim("declared"))
+    claim = F.when(stated.isin(*labels), stated).otherwise(F.regexp_extract(stated, "^[^-_]*", 0))
+    known = claim.isin(*labels)
 
     def log_posterior(i: int) -> Column:
-        right = F.when(claim == model.languages[i], 1 - DECLARED_ERROR).otherwise(DECLARED_ERROR / n)
+        right = F.when(claim == labels[i], 1 - DECLARED_ERROR).otherwise(DECLARED_ERROR / n)
         return F.get("scores", F.lit(i)) + _log_share(F.col("prior"), i) + F.when(known, F.log(right)).otherwise(0.0)
 
     other = F.log(F.when(known, DECLARED_ERROR / n).otherwise(1.0) * (OTHER_LANGUAGE / (1 - OTHER_LANGUAGE)))

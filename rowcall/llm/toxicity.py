@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 from rowcall.llm.text import NOT_LETTERS, Words, prefix_hashes, prepare_workers, word_blocks
 from rowcall.sources.sinks import materialize
 
-#: Labelled texts the model is fitted on at most.
+#: Labelled texts the model is fitted on at most, half of them toxic and half clean.
 TRAINING_TEXTS = 12_000
+#: Features of the model at most: of more telling ones, those that most toxic texts hold.
+MOST_FEATURES = 1000
 #: Lengths in bytes of the word beginnings that are features beside the words.
 PREFIXES = (4, 5)
 #: Grades of toxic texts: mild, medium, severe; 0 is clean.
@@ -53,7 +55,7 @@ def _hits(block: Words, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     return found // len(features), found % len(features), times
 
 
-def _telling_features(texts: DataFrame, n_toxic: int, n_clean: int, most: int = 400) -> np.ndarray:
+def _telling_features(texts: DataFrame, n_toxic: int, n_clean: int, most: int = MOST_FEATURES) -> np.ndarray:
     """Features that mark toxic texts: in at least 5 of them, and 20 times as common there as in clean ones."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,12 +112,13 @@ def fit_severity(docs: DataFrame, labels: DataFrame, max_texts: int = TRAINING_T
     """Learn from yes/no labels: ``labels`` has doc_id and toxic, ``docs`` doc_id and text.
 
     At most ``max_texts`` labelled texts are used, chosen by the hash of their
-    id.  The labels carry no grade, so toxic texts are graded by thirds of how
+    id, half of them toxic where there are enough: a rare label is learnt too.  The labels carry no grade, so toxic texts are graded by thirds of how
     many telling words they hold.  Without labels of both kinds nothing is toxic.
     """
     prepare_workers(docs.sparkSession)
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").select(F.col("doc_id").alias("id"), "toxic")
-    chosen = known.orderBy(F.xxhash64("id"), "id").limit(max_texts)  # bounded, so it may be broadcast
+    halves = [known.where(label).orderBy(F.xxhash64("id"), "id").limit(max_texts // 2) for label in ("toxic > 0", "toxic <= 0")]
+    chosen = halves[0].union(halves[1])  # bounded, so it may be broadcast
     texts = docs.join(F.broadcast(chosen), docs["doc_id"] == chosen["id"]).select(F.col("toxic").cast("int").alias("toxic"), "text")
     texts = materialize(texts, "labelled-texts")
     counts = {row.toxic > 0: row["count"] for row in texts.groupBy((F.col("toxic") > 0).cast("int").alias("toxic")).count().collect()}

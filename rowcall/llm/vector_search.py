@@ -177,13 +177,20 @@ def _search_shard(index: pd.DataFrame, wanted: pd.DataFrame, k: int, block: int
     unit, aim = _unit(vectors).astype(np.float32), _unit(asked).astype(np.float32)
     graph = build_graph(unit)
     lengths, ids, asker = np.linalg.norm(vectors, axis=1), index["ids"].to_numpy(), wanted["id"].to_numpy()
+    smallest = np.array([copies[0] for copies in ids])
+
+    def cosines(rows: np.ndarray, q: int) -> np.ndarray:
+        return (vectors[rows] * asked[q]).sum(axis=1) / (lengths[rows] * np.linalg.norm(asked[q]))
+
     out: dict[str, list] = {"query_id": [], "vec_id": [], "score": []}
     for a in range(0, len(asked), block):
-        found = search_graph(graph, unit, aim[a : a + block])[:, : k + 8]
-        for q, near in enumerate(found, a):
+        for q, near in enumerate(search_graph(graph, unit, aim[a : a + block]), a):
             near = near[near >= 0]
-            score = (vectors[near] * asked[q]).sum(axis=1) / (lengths[near] * np.linalg.norm(asked[q]))
-            kept = np.argsort(-score, kind="stable")[: k + 1]
+            score = cosines(near, q)
+            if k < len(near) < len(vectors) and score.min() == np.partition(score, -k)[-k]:
+                near = np.arange(len(vectors))  # the last in view ties with the k-th: others out of view may too
+                score = cosines(near, q)
+            kept = np.lexsort((smallest[near], -score))[: k + 1]
             for s, copies in zip(score[kept].tolist(), ids[near[kept]], strict=True):
                 others = [i for i in copies if i != asker[q]]
                 out["query_id"] += [int(asker[q])] * len(others)

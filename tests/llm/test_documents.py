@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowcall.llm.fingerprints import containment, distinct_count, fingerprint_documents, merged, resemblance, sketches
-from rowcall.llm.language import identify_documents
+from rowcall.llm.language import fit_trigrams, identify, identify_documents
 from rowcall.llm.near_duplicates import near_duplicates
 from rowcall.llm.packing import best_fit, pack_documents, packed_documents
 from rowcall.llm.piece_lattice import encode_pieces
@@ -208,6 +208,30 @@ def test_rare_languages_are_learnt_and_unlabelled_ones_rejected(spark):
     assert not any(got[i].kept for i, (_, k) in enumerate(texts) if not k)
 
 
+def test_declared_languages_are_compared_whole(spark):
+    # Made-up texts: those to judge hold words of both languages alike.
+    english, german = _made_up_texts("the and of with that this from have", 40), _made_up_texts("der und die mit das von haben nicht", 40)
+    rows = [(i, t, k, "a.example.com") for i, (t, k) in enumerate([*((t, "eng") for t in english), *((t, "deu") for t in german)])]
+    model = fit_trigrams(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"), "text", "lang")
+    both = "zz"  # says as much for either
+    claims = ["eng", "deu", " DEU ", "deu-AT", "eng_GB", "de", None]
+    asked = spark.createDataFrame([(i, both, c, "a.example.com") for i, c in enumerate(claims)], "doc_id long, text string, lang string, source string")
+    got = {r.doc_id: r for r in identify(asked, "doc_id", "text", F.col("lang"), F.col("source"), model).collect()}
+    assert [got[i].language for i in range(5)] == ["eng", "deu", "deu", "deu", "eng"]
+    assert got[5].confidence == got[6].confidence and all(got[i].confidence > got[6].confidence for i in range(5))
+
+
+def test_rare_toxic_labels_are_learnt(spark):
+    # One made-up toxic text in 5,000.
+    docs = spark.range(50_000).select(
+        F.col("id").alias("doc_id"),
+        F.concat(F.lit("some plain words number "), F.chr(97 + F.col("id") % 26), F.when(F.col("id") % 5000 == 7, " silly fool").otherwise("")).alias("text"),
+    )
+    labels = docs.select("doc_id", (F.col("doc_id") % 5000 == 7).cast("int").alias("toxic"))
+    scored = score_severity(docs, fit_severity(docs, labels))
+    assert {r.doc_id for r in scored.where("toxic").collect()} == set(range(7, 50_000, 5000))
+
+
 def test_empty_tables(spark, no_docs):
     for result in (
         remove_repeats(no_docs),

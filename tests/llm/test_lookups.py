@@ -56,3 +56,17 @@ def test_nearest_neighbours(spark):
         hits += len({m[1] for m in mine} & set(best.tolist()))
     assert len(got) == 150 and hits >= 0.9 * 150
     assert nearest(table.limit(0), table.limit(0), "vec_id", "embedding").count() == 0
+
+
+def test_equally_near_vectors_go_by_id(spark):
+    """Scaled copies of a vector are exactly as near, be they few or more than a search keeps in view."""
+    random = np.random.default_rng(8)
+    for copies in (20, 300):
+        one = random.normal(size=8)
+        ids = [int(i) for i in random.permutation(np.arange(81, 81 + copies))]
+        rows = [(i, (one * 2.0 ** (n - copies / 2)).tolist()) for n, i in enumerate(ids)]
+        rows += [(1000 + i, random.normal(size=8).tolist()) for i in range(500)] + [(50, one.tolist())]
+        table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+        got = nearest(table, table.where("vec_id = 50"), "vec_id", "embedding").orderBy("rank").collect()
+        exact = sorted((-float((np.array(v) * one).sum() / (np.linalg.norm(v) * np.linalg.norm(one))), i) for i, v in rows if i != 50)[:5]
+        assert [(r.vec_id, r.score) for r in got] == [(i, -s) for s, i in exact]
