@@ -48,10 +48,18 @@ class Lattice(NamedTuple):
     piece: np.ndarray
     start: np.ndarray
     stop: np.ndarray
+    word: np.ndarray
     first: np.ndarray  # state before each word
     last: np.ndarray  # state after it
 
 
+def _order(places: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Edges by place, then by word: two passes over short numbers, which sort in linear time."""
+    short = np.uint16 if max(places.max(initial=0), words.max(initial=0)) < 1 << 16 else np.int64
+    by_word = np.argsort(words.astype(short), kind="stable")
+    return by_word[np.argsort(places[by_word].astype(short), kind="stable")]
+
+
 def word_lattice(data: np.ndarray, bounds: np.ndarray, pieces: Pieces) -> Lattice:
     """The lattices of the words ``data[bounds[i]:bounds[i + 1]]``: every piece they hold, and every single byte."""
     sizes = np.diff(bounds)
@@ -70,10 +78,10 @@ def word_lattice(data: np.ndarray, bounds: np.ndarray, pieces: Pieces) -> Lattic
         found.append((heads[hit[same]], np.full(int(same.sum()), length), pieces.ids[row[same]].astype(np.int64)))
     at, length, piece = (np.concatenate(c) for c in zip(*found, strict=True))
     start = at - bounds[:-1][word[at]]
-    order = np.argsort((start + length) * (len(data) + 1) + at, kind="stable")  # by end, then by word
+    order = _order(start + length, word[at])
     at, length, piece, start = at[order], length[order], piece[order], start[order]
     source = at + word[at]  # a word has one state more than bytes
-    return Lattice(source, source + length, piece, start, start + length, bounds[:-1] + np.arange(len(sizes)), bounds[1:] + np.arange(len(sizes)))
+    return Lattice(source, source + length, piece, start, start + length, word[at], bounds[:-1] + np.arange(len(sizes)), bounds[1:] + np.arange(len(sizes)))
 
 
 def _summed(values: np.ndarray, opens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -87,7 +95,7 @@ def _paths(lattice: Lattice, weights: np.ndarray, back: bool = False) -> np.ndar
     reached, other, place = (lattice.source, lattice.target, lattice.start) if back else (lattice.target, lattice.source, lattice.stop)
     total = np.full((int(lattice.last[-1]) + 1, *weights.shape[1:]), UNLIKELY)
     total[lattice.last if back else lattice.first] = 0
-    order = np.lexsort((reached, place)) if back else None
+    order = _order(place, lattice.word) if back else None
     places = place[order] if back else place
     steps = np.flatnonzero(np.diff(places, prepend=-1, append=-1))
     runs = list(zip(steps[:-1].tolist(), steps[1:].tolist(), strict=True))
@@ -102,8 +110,7 @@ def _paths(lattice: Lattice, weights: np.ndarray, back: bool = False) -> np.ndar
 def expected_pieces(lattice: Lattice, weights: np.ndarray) -> np.ndarray:
     """How often each edge is taken, over all segmentations of its word."""
     ahead, behind = _paths(lattice, weights), _paths(lattice, weights, back=True)
-    whole = np.repeat(ahead[lattice.last], np.diff(lattice.first, append=lattice.last[-1] + 1))
-    return np.exp(ahead[lattice.source] + weights + behind[lattice.target] - whole[lattice.source])
+    return np.exp(ahead[lattice.source] + weights + behind[lattice.target] - ahead[lattice.last][lattice.word])
 
 
 class Parts(NamedTuple):
@@ -212,7 +219,7 @@ def fit_pieces(words: DataFrame, classes: int, model_file: str) -> np.ndarray:
                 word, kind = np.nonzero(counted)
                 for parts in _parts(batch.column("word").take(pa.array(word))):
                     lattice = word_lattice(parts.data, parts.bounds, pieces.value)
-                    places = lattice.piece * classes + np.repeat(kind[parts.word], np.diff(parts.bounds) + 1)[lattice.source]
+                    places = lattice.piece * classes + kind[parts.word][lattice.word]
                     total += np.bincount(places, expected_pieces(lattice, held.value.ravel()[places]), minlength=len(total))
             used = np.flatnonzero(total)
             yield pa.record_batch([used, total[used]], ["place", "value"])
