@@ -139,7 +139,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENC
     """Give every piece of every document a place: ``sequence_id`` and ``offset``.
 
     Returns doc_id, piece, start, length, ids_crc32, sequence_id, offset and,
-    with ``keep_ids``, the token ids.  A null or empty text is a lone end mark.
+    with ``keep_ids``, the token ids as ``cut_documents`` packs them, which
+    ``token_ids`` turns into arrays.  A null or empty text is a lone end mark.
     Repeated rows are packed as often as they occur; an empty table packs into
     nothing.  Texts are encoded once and the pieces written; only their sizes
     are sorted.
@@ -164,13 +165,13 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENC
     columns = ["doc_id", "piece", "start", "length", "ids_crc32"]
     result = ranked.withColumn("place", place("rank")).select("row", *columns, "place.sequence_id", "place.offset")
     if keep_ids:
-        result = result.join(pieces.select("row", "ids"), "row").withColumn("ids", token_ids("ids", "length"))
+        result = result.join(pieces.select("row", "ids"), "row")
     return result.drop("row")
 
 
 @F.arrow_udf(ArrayType(IntegerType()))
 def token_ids(packed: pa.Array, lengths: pa.Array) -> pa.Array:
-    """The ids in ``packed``, whose width follows from how many there are."""
+    """The ids packed in a column, given how many each row has."""
     ends = np.concatenate(([0], np.cumsum(lengths.to_numpy(zero_copy_only=False)))).astype(np.int32)
     data = b"".join(packed.to_pylist())
     ids = np.frombuffer(data, f"<u{len(data) // max(int(ends[-1]), 1) or 4}").astype(np.int32)

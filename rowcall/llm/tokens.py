@@ -71,7 +71,8 @@ def _units(block: Words) -> tuple[Words, np.ndarray]:
     kind = _BYTE_KINDS[data]  # 0 for white space, 1 for letters, 2 for others
     letter = kind == 1
     joins = (data == ord("'")) | (data == 0xC2) | (data == 0xC3) & ((nexts == 0x97) | (nexts == 0xB7))
-    seen = np.concatenate(([0], np.cumsum(joins, dtype=np.int32)))
+    seen = np.zeros(len(data) + 1, np.int32)
+    np.cumsum(joins, out=seen[1:])
     whole = seen[block.ends] > seen[block.starts]
     turns = np.flatnonzero(kind[1:] * kind[:-1] == 2) + 1  # from a letter to another sign or back
     of = np.searchsorted(block.starts, turns, "right") - 1

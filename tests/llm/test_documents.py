@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rowcall.llm.fingerprints import containment, distinct_count, fingerprint_documents, merged, resemblance, sketches
 from rowcall.llm.language import fit_trigrams, identify, identify_documents
 from rowcall.llm.near_duplicates import near_duplicates
-from rowcall.llm.packing import best_fit, pack_documents, packed_documents
+from rowcall.llm.packing import best_fit, pack_documents, packed_documents, token_ids
 from rowcall.llm.piece_lattice import encode_pieces
 from rowcall.llm.repeated_passages import remove_repeats
 from rowcall.llm.sharding import hilbert_index, quantised, shard_documents, write_shards
@@ -120,7 +120,7 @@ def test_packing_keeps_every_token(docs, rows):
     file = os.path.join(TOKENIZERS, "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(file)
     pieces, places = defaultdict(list), defaultdict(list)
-    for r in pack_documents(docs.dropDuplicates(["doc_id"]), file, capacity=256, keep_ids=True).collect():
+    for r in pack_documents(docs.dropDuplicates(["doc_id"]), file, capacity=256, keep_ids=True).withColumn("ids", token_ids("ids", "length")).collect():
         pieces[r.doc_id].append((r.piece, r.start, r.ids))
         places[r.sequence_id].append((r.offset, r.length))
     for doc_id, text in {r[0]: r[1] for r in rows}.items():
@@ -142,7 +142,7 @@ def test_characters_with_a_longer_lower_case_keep_their_tokens(spark):
     file = os.path.join(TOKENIZERS, "word_bpe_49k.json")
     texts = ["İ", "xİy wİ", "İstanbul and aİ,b", "ȺȾ ẞ straße ĳ Ĳ ŉ ǰ", "plain text"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    got = {r.doc_id: r.ids for r in pack_documents(docs, file, keep_ids=True).collect()}
+    got = {r.doc_id: r.ids for r in pack_documents(docs, file, keep_ids=True).withColumn("ids", token_ids("ids", "length")).collect()}
     tokenizer = Tokenizer.from_file(file)
     assert got == {i: [*tokenizer.encode(t, add_special_tokens=False).ids, 1] for i, t in enumerate(texts)}
 
@@ -154,7 +154,7 @@ def test_packed_tokens_are_written(spark, docs, tmp_path):
     before = set(root.glob("packed-tokens-*"))
     got = packed_documents(spark, str(tmp_path))
     (folder,) = set(root.glob("packed-tokens-*")) - before
-    written = spark.read.parquet(str(folder)).collect()
+    written = spark.read.parquet(str(folder)).withColumn("ids", token_ids("ids", "length")).collect()
     want = Counter((r.doc_id, r.piece, r.sequence_id, r.offset, zlib.crc32(np.array(r.ids, "<u4").tobytes())) for r in written)
     assert Counter(map(tuple, got.select("doc_id", "piece", "sequence_id", "offset", "ids_crc32").collect())) == want
     assert all(r.ids_crc32 == zlib.crc32(np.array(r.ids, "<u4").tobytes()) for r in written)
