@@ -7,8 +7,11 @@ unbatch and join back to its source.
 """
 
 from rowcall.client import login_session, new_session, use_sessions
+from rowcall.functions.sql_call import register_http_call
 from rowcall.operators.batch import csv_payload, http_batch, json_array_payload, newline_payload
 from rowcall.operators.per_row import http_request
+from rowcall.operators.stored_replies import refresh_replies
+from rowcall.sources.http_format import register_http_format
 from rowcall.sources.requests import build_requests
 from rowcall.operators.responses import (
     flatten,
@@ -23,6 +26,9 @@ from rowcall.operators.responses import (
 __all__ = [
     "http_request",
     "http_batch",
+    "register_http_format",
+    "register_http_call",
+    "refresh_replies",
     "build_requests",
     "newline_payload",
     "json_array_payload",

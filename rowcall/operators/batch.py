@@ -18,6 +18,7 @@ import csv
 import io
 import itertools
 import logging
+import time
 from typing import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
@@ -85,6 +86,7 @@ def http_batch(
     batch_delimiter: PayloadBuilder = newline_payload,
     batch_key: str | Sequence[str] | None = None,
     max_payload_bytes: int | None = None,
+    in_order: str | None = None,
 ) -> DataFrame:
     """Send each chunk of ``batch_size`` rows as one request.
 
@@ -102,6 +104,12 @@ def http_batch(
     alone isn't sent and comes back as an error row.  It needs a built-in
     payload of lines or a JSON array, whose size follows from its rows.
 
+    ``in_order`` names a batch key whose requests depend on one another, such as
+    an account.  They are sent one by one; once one fails or is answered outside
+    200-299, those after it aren't sent and come back as error rows.  Keep the
+    rows of a value in one partition.  Adds ``__STARTED_AT__``, when the call
+    began (NULL if nothing was sent).
+
     Output: ``rowcall.schema.BATCH_RESPONSE_SCHEMA``, one row per chunk,
     followed by the ``batch_key`` columns (constant within a chunk).  A
     failed call keeps all of its ids and its payload, with the error text.
@@ -121,6 +129,8 @@ def http_batch(
             raise ValueError(f"{what}: max_payload_bytes needs newline_payload or json_array_payload")
     keys = [batch_key] if isinstance(batch_key, str) else list(batch_key or [])
     S.require_columns(df, keys, what)
+    if in_order is not None and in_order not in keys:
+        raise ValueError(f"{what}: in_order must be one of the batch keys {keys}, got {in_order!r}")
     clash = sorted(set(keys) & {f.name for f in S.BATCH_RESPONSE_SCHEMA.fields})
     if clash:
         raise ValueError(f"{what}: batch key column(s) {clash} clash with response columns")
@@ -150,6 +160,7 @@ def http_batch(
         keys=keys,
         max_bytes=max_payload_bytes,
         frame=2 if batch_delimiter is json_array_payload else 0,
+        in_order=in_order,
     )
     log.info(
         "http_batch url=%s method=%s header_names=%s param_names=%s batch_size=%d",
@@ -160,10 +171,43 @@ def http_batch(
         batch_size,
     )
     ship_package()
-    out_schema = T.StructType(S.BATCH_RESPONSE_SCHEMA.fields + [df.schema[k] for k in keys])
+    stamp = [T.StructField(S.STARTED_AT, T.TimestampType())] if in_order else []
+    out_schema = T.StructType(S.BATCH_RESPONSE_SCHEMA.fields + stamp + [df.schema[k] for k in keys])
     return source.mapInArrow(settings.run, out_schema)
 
 
+def send_arrays(
+    rows: Iterable[tuple[object, str]],
+    url: str,
+    *,
+    method: str,
+    batch_size: int,
+    session: client.SessionFactory,
+    hidden_params: dict[str, str],
+    connect_timeout_ms: int,
+    read_timeout_ms: int,
+) -> Iterator[pa.RecordBatch]:
+    """``http_batch`` with JSON arrays for code that already runs in a task: ids and JSON texts in, delivery records out."""
+    settings = _BatchSettings(
+        url=url,
+        method=method,
+        headers={},
+        params=dict(hidden_params),
+        hidden=list(hidden_params.values()),
+        handler=client.default_batch_handler,
+        build=json_array_payload,
+        session=session,
+        connect_ms=connect_timeout_ms,
+        read_ms=read_timeout_ms,
+        size=batch_size,
+        keys=[],
+        max_bytes=None,
+        frame=2,
+        in_order=None,
+    )
+    return settings.records({_ID_TEXT: None if i is None else str(i), S.DATA: text} for i, text in rows)
+
+
 class _BatchSettings:
     def __init__(self, **kw) -> None:
         self.__dict__.update(kw)
@@ -198,12 +242,24 @@ class _BatchSettings:
         size = self.frame + self._bytes(chunk[0])
         return f"payload of {size} bytes is over the limit of {self.max_bytes}: nothing sent" if size > self.max_bytes else None
 
-    def call(self, chunk: list[dict]) -> tuple:
+    def call_in_order(self, chunks: Iterable[list[dict]]) -> Iterator[tuple]:
+        """Call chunk by chunk; after a failure, the rest of that value's chunks only say so."""
+        stopped = value = None
+        for chunk in chunks:
+            if stopped is None or chunk[0][_KEY][self.in_order] != value:
+                stopped, value = None, chunk[0][_KEY][self.in_order]
+            began = None if stopped else int(time.time() * 1e6)
+            result = self.call(chunk, stopped, (began,))
+            if result[3] is None or not 200 <= result[3] < 300:
+                stopped = f"an earlier request of the same {self.in_order} failed: nothing sent"
+            yield result
+
+    def call(self, chunk: list[dict], stopped: str | None = None, stamp: tuple = ()) -> tuple:
         ids = [r[_ID_TEXT] for r in chunk]
         key = chunk[0][_KEY] if self.keys else {}
-        tail = tuple(key[k] for k in self.keys)
+        tail = stamp + tuple(key[k] for k in self.keys)
         handed = [{k: v for k, v in r.items() if k not in (_ID_TEXT, _KEY)} for r in chunk]
-        if refused := self._refused(chunk):
+        if refused := stopped or self._refused(chunk):
             return (ids, None, [], None, None, refused, 0, self.url, self.build(handed)) + tail
         session = self.session()
         try:
@@ -232,9 +288,15 @@ class _BatchSettings:
         if self.keys:
             key_type = first.schema.field(_KEY).type
             key_fields = [key_type.field(k) for k in self.keys]
-        writer = BatchWriter(pa.schema(list(S.ARROW_BATCH_RESPONSE_SCHEMA) + key_fields))
-        for chunk in self.chunks(iter_rows(itertools.chain([first], batches))):
-            out = writer.add(self.call(chunk))
+        if self.in_order:
+            key_fields = [pa.field(S.STARTED_AT, pa.timestamp("us", "UTC")), *key_fields]
+        yield from self.records(iter_rows(itertools.chain([first], batches)), key_fields)
+
+    def records(self, rows: Iterator[dict], key_fields: Sequence[pa.Field] = ()) -> Iterator[pa.RecordBatch]:
+        writer = BatchWriter(pa.schema([*S.ARROW_BATCH_RESPONSE_SCHEMA, *key_fields]))
+        chunks = self.chunks(rows)
+        for result in self.call_in_order(chunks) if self.in_order else map(self.call, chunks):
+            out = writer.add(result)
             if out is not None:
                 yield out
         out = writer.flush()

@@ -38,7 +38,11 @@ _ID_TEXT = "__rowcall_id__"
 
 
 class Call(NamedTuple):
-    """One request of a dialogue, sent after a pause."""
+    """One request of a dialogue, sent after a pause.
+
+    ``session_headers`` stay with the session, so later calls and dialogues on it
+    send them too: a renewed login goes there.
+    """
 
     method: str
     url: str
@@ -46,6 +50,7 @@ class Call(NamedTuple):
     headers: Mapping[str, str] = {}
     params: Mapping[str, str] = {}
     pause_ms: int = 0
+    session_headers: Mapping[str, str] = {}
 
 
 class Reply(NamedTuple):
@@ -157,6 +162,7 @@ class _Dialogues:
             yield (rid, None, [], None, None, text, 0, url, body, len(statuses), list(statuses), *carried)
 
     def _send(self, call: Call, session) -> tuple[tuple, Reply]:
+        session.headers.update(call.session_headers)
         sent = {**self.headers, **call.headers}, {**call.params, **self.hidden}
         response, failure, elapsed = client.timed_call(
             lambda: client.send(session, call.method, call.url, *sent, call.body, *self.timeouts)

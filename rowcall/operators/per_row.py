@@ -205,6 +205,46 @@ def http_request(
     return source.mapInArrow(settings.run, out_schema)
 
 
+def call_batches(
+    batches: Iterable[pa.RecordBatch],
+    method: str,
+    *,
+    session: client.SessionFactory,
+    headers: dict[str, str] | None = None,
+    params: dict[str, str] | None = None,
+    hidden_params: dict[str, str] | None = None,
+    connect_timeout_ms: int = CONNECT_TIMEOUT_MS,
+    read_timeout_ms: int = READ_TIMEOUT_MS,
+    thread_pool_size: int = 1,
+    batch_size: int = 5000,
+) -> Iterator[pa.RecordBatch]:
+    """``http_request`` for code that already runs in a task: request batches in, response batches out."""
+    settings = _Settings(
+        method=method,
+        headers=dict(headers or {}),
+        params=dict(params or {}),
+        hidden=dict(hidden_params or {}),
+        handler=client.default_row_handler,
+        custom=False,
+        session=session,
+        connect_ms=connect_timeout_ms,
+        read_ms=read_timeout_ms,
+        pool=thread_pool_size,
+        per_session=batch_size,
+        carry=[],
+        rate_limit=None,
+        timed=False,
+        journal=None,
+    )
+
+    def with_text(batch: pa.RecordBatch) -> pa.RecordBatch:
+        kept = [c for c in (S.DATA, S.HEADERS, S.PARAMS, S.HIDDEN_PARAMS) if c in batch.schema.names]
+        texts = [batch.column(c).cast(pa.string()) for c in (S.ID, S.URL)]
+        return pa.RecordBatch.from_arrays([*map(batch.column, kept), *texts], [*kept, _ID_TEXT, _URL_TEXT])
+
+    return settings.run(map(with_text, batches))
+
+
 class _Settings:
     """Everything a task needs; pickled into the closure, never into the plan."""
 

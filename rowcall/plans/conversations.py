@@ -111,6 +111,51 @@ def import_orders_async(
     )
 
 
+def private_record(url: str, login_url: str):
+    """A dialogue that fetches ``url`` and, where the session's login has run out, logs in and asks once more."""
+
+    def ask(row: dict):
+        reply = yield Call("GET", url)
+        if reply.status == 401:
+            login = yield Call("POST", login_url)
+            if login.status == 200:
+                yield Call("GET", url, session_headers={"Authorization": f"Bearer {login.json()['token']}"})
+
+    return ask
+
+
+def renew_expired_logins(
+    spark: SparkSession,
+    tables_dir: str,
+    *,
+    session: client.SessionFactory | None = None,
+    base_url: str = SERVICE_URL,
+    thread_pool_size: int = 4,
+) -> DataFrame:
+    """Fetch a private record for every person from a service whose logins run out during the job.
+
+    Every session logs in when it starts and again when it is refused; the refused
+    call is then repeated.  Returned for each person: the status and the number
+    in the reply, and how often the record was asked for.
+    """
+    login_url = f"{base_url}/login?lease=short"
+    people = spread(read_table(spark, tables_dir, "people").select("person_id"))
+    replies = http_dialogue(
+        people.select(F.col("person_id").alias(S.ID), "person_id"),
+        private_record(f"{base_url}/private", login_url),
+        session=client.login_session(login_url, base=session),
+        thread_pool_size=thread_pool_size,
+        last_only=True,
+        carry=["person_id"],
+    )
+    return materialize(replies, "private-records").select(
+        "person_id",
+        F.col(S.STATUS_CODE).alias("status_code"),
+        F.get_json_object(S.BODY, "$.calls").cast("int").alias("call_number"),
+        F.when(F.col(S.STEP) == 3, 2).otherwise(1).alias("tries"),
+    )
+
+
 # Expected hits: one for each character of a last name.
 SEARCH_HITS_SQL = """
 SELECT person_id, CAST((i - 1) // 5 + 1 AS INTEGER) AS page, CAST(i AS INTEGER) AS hit_id, chars[i] AS title

@@ -19,7 +19,16 @@ what was sent.  Routes (any host):
   ``job``.  On the same session ``GET /jobs/{job}`` answers ``running`` twice, then
   ``done`` with one text for each element: ``rejected`` without a status, else
   ``accepted``.
-- ``POST /login``: a token for ``Authorization: Bearer <token>``.
+- ``POST /login``: a token for ``Authorization: Bearer <token>``.  With
+  ``?lease=short`` it is good for 50 answered ``/private`` calls on its session;
+  the next login starts the count again.
+- ``POST /strict``: takes a JSON array of ``{"id", "payload"}`` whole, or answers 422
+  where a payload isn't text that starts with ``{``.
+- ``POST /customers``: 201 and a new ``id`` for ``{"ref", "name"}``; 422 without a name.
+- ``GET /parts/{k}`` with the header ``x-run``: a record with an ``etag``.  In run 2,
+  keys ending in 0 have changed and those ending in 1 are gone (404).  304 without
+  a body where ``if-none-match`` equals the etag.
+- ``POST /translate``: ``text`` with each word reversed; 413 for over 1,000 characters.
 - ``/private``: 401 without the token; with it, 200 and the number of
   ``/private`` calls made through this adapter (one adapter per session).
 - anything else: 200 with an ``allow`` header and an empty body.
@@ -29,6 +38,8 @@ from __future__ import annotations
 
 import io
 import json
+import math
+import re
 import threading
 import time
 from collections import Counter
@@ -45,6 +56,8 @@ PROFILE_AGE = 25
 PROFILE_SALARY = 25000
 HITS_PER_PAGE = 5
 POLLS_WHILE_RUNNING = 2
+CALLS_PER_SHORT_LEASE = 50
+MAX_TRANSLATED_CHARS = 1000
 
 
 def _json(value) -> bytes:
@@ -65,6 +78,7 @@ class TestService(HTTPAdapter):
     def __init__(self) -> None:
         super().__init__()
         self.private_calls = 0
+        self.lease = math.inf
         self.jobs: dict[str, list] = {}  # by number: polls so far, results
         self._build = HTTPAdapter()
 
@@ -135,15 +149,42 @@ class TestService(HTTPAdapter):
             job[0] += 1
             done = job[0] > POLLS_WHILE_RUNNING
             return self._reply(request, 200, _json({"state": "done", "data": job[1]} if done else {"state": "running"}))
+        if route == "strict" and method == "POST":
+            payloads = [record["payload"] for record in json.loads(body)]
+            taken = all(p is not None and p.startswith("{") for p in payloads)
+            return self._reply(request, 200 if taken else 422, _json({"taken": len(payloads) if taken else 0}))
+        if route == "customers" and method == "POST":
+            customer = json.loads(body)
+            if customer.get("name") is None:
+                return self._reply(request, 422, _json({"error": "a name is needed"}))
+            return self._reply(request, 201, _json({"id": f"c-{customer['ref']}"}))
+        if route == "parts" and len(segments) == 2 and method == "GET":
+            return self._part(request, segments[1], _text(request.headers.get("x-run")) == "2")
+        if route == "translate" and method == "POST":
+            text = json.loads(body)["text"]
+            if len(text) > MAX_TRANSLATED_CHARS:
+                return self._reply(request, 413, _json({"error": "text too long"}))
+            return self._reply(request, 200, _json({"text": re.sub(r"[^ \t\r\n]+", lambda word: word[0][::-1], text)}))
         if route == "login" and method == "POST":
+            if "lease=short" in parts.query:
+                self.private_calls, self.lease = 0, CALLS_PER_SHORT_LEASE
             return self._reply(request, 200, _json({"token": TOKEN}))
         if route == "private":
-            if not has_token:
+            if not has_token or self.private_calls >= self.lease:
                 return self._reply(request, 401, _json({"error": "unauthorized"}))
             self.private_calls += 1
             return self._reply(request, 200, _json({"calls": self.private_calls}))
         return self._reply(request, 200, b"", [("allow", ALLOW)], content_type=None)
 
+    def _part(self, request, key: str, second_run: bool):
+        if second_run and key.endswith("1"):
+            return self._reply(request, 404, _json({"error": "no such part"}))
+        version = 2 if second_run and key.endswith("0") else 1
+        etag = f'"{key}-{version}"'
+        if _text(request.headers.get("if-none-match")) == etag:
+            return self._reply(request, 304, b"", [("etag", etag)])
+        return self._reply(request, 200, _json({"part": int(key), "version": version}), [("etag", etag)])
+
     def _reply(self, request, status, body, extra=(), content_type="application/json; charset=utf-8"):
         headers = HTTPHeaderDict()
         if content_type:
