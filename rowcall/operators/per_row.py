@@ -30,7 +30,6 @@ from pyspark.sql import types as T
 from rowcall import client, schema as S
 from rowcall._shipping import ship_package
 from rowcall.operators._rows import BatchWriter, iter_rows
-from rowcall.operators.journal import Journal, shared_folder
 from rowcall.operators.pacing import Gate, RateLimit
 
 log = logging.getLogger("rowcall.http")
@@ -82,8 +81,6 @@ def http_request(
     not_before: Column | None = None,
     rate_limit: RateLimit | None = None,
     timed: bool = False,
-    journal: str | None = None,
-    journal_wait_ms: int = 120000,
 ) -> DataFrame:
     """Send one request per row and return one response row per input row.
 
@@ -116,12 +113,6 @@ def http_request(
     for rows laid out as by ``rowcall.operators.pacing.rate_limited``.  ``timed``
     adds ``__STARTED_AT__``, when the call began (NULL if nothing was sent).
 
-    ``journal`` names a shared folder (``rowcall.operators.journal``) where
-    each task attempt records its calls, so that a retried or speculative
-    attempt of the same partition returns the recorded response instead of
-    calling again; ``journal_wait_ms`` bounds how long an attempt waits for
-    a sibling's call in flight.
-
     Output: ``rowcall.schema.RESPONSE_SCHEMA``.  A reply of any status is an
     ordinary row with a NULL ``__ERROR__``; an exception becomes a row with a
     NULL status, an empty header map and the error text.
@@ -153,8 +144,6 @@ def http_request(
     read = _setting(read_timeout_ms, "read_timeout_ms", _READ, helper_cols)
     pool = _setting(thread_pool_size, "thread_pool_size", _POOL, helper_cols)
     per_session = _setting(batch_size, "batch_size", _PER_SESSION, helper_cols)
-    if journal and timed:
-        raise ValueError(f"{what}: recorded calls have no start time; use either journal or timed")
     if not_before is not None:
         helper_cols.append(F.unix_micros(not_before).alias(_NOT_BEFORE))
     if rate_limit is not None:
@@ -186,9 +175,6 @@ def http_request(
         carry=carry,
         rate_limit=rate_limit,
         timed=timed,
-        journal=journal and shared_folder(df.sparkSession, journal),
-        journal_wait_s=journal_wait_ms / 1000.0,
-        journal_watch=df.sparkSession.sparkContext.getConf().get("spark.speculation", "false").lower() == "true",
     )
     log.info(
         "http_request method=%s header_names=%s param_names=%s hidden_param_names=%s pool=%s per_session=%s",
@@ -234,7 +220,6 @@ def call_batches(
         carry=[],
         rate_limit=None,
         timed=False,
-        journal=None,
     )
 
     def with_text(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -254,21 +239,10 @@ class _Settings:
     def __repr__(self) -> str:
         return "<rowcall http_request settings>"
 
-    def call(self, row: dict, session, journal=None) -> tuple:
-        carried = tuple(row[c] for c in self.carry)
-        rid = row[_ID_TEXT]
-        if self.timed:
-            result = self._call(row, session)
-            return (*result, row.get(S.STARTED_AT), *carried)
-        if journal is None or rid is None:
-            return self._call(row, session) + carried
-        recorded = journal.answered(rid)
-        if recorded is not None:
-            recorded[2] = [tuple(pair) for pair in recorded[2]]
-            return tuple(recorded) + carried
+    def call(self, row: dict, session) -> tuple:
         result = self._call(row, session)
-        journal.record(rid, result)
-        return result + carried
+        stamp = (row.get(S.STARTED_AT),) if self.timed else ()
+        return (*result, *stamp, *[row[c] for c in self.carry])
 
     def _call(self, row: dict, session) -> tuple:
         rid = row[_ID_TEXT]
@@ -326,18 +300,12 @@ class _Settings:
         fields = list(S.ARROW_RESPONSE_SCHEMA) + stamp + [first.schema.field(c) for c in self.carry]
         writer = BatchWriter(pa.schema(fields))
         rows = iter_rows(itertools.chain([first], batches))
-        journal = self._open_journal()
         self.gate = self._open_gate()
-        try:
-            for (pool, per_session), run in itertools.groupby(rows, key=self._pool_settings):
-                calls = self._serial(run, per_session, journal) if pool == 1 else self._threaded(run, pool, per_session, journal)
-                for result in calls:
-                    out = writer.add(result)
-                    if out is not None:
-                        yield out
-        finally:
-            if journal is not None:
-                journal.close()
+        for (pool, per_session), run in itertools.groupby(rows, key=self._pool_settings):
+            for result in self._serial(run, per_session) if pool == 1 else self._threaded(run, pool, per_session):
+                out = writer.add(result)
+                if out is not None:
+                    yield out
         out = writer.flush()
         if out is not None:
             yield out
@@ -346,17 +314,7 @@ class _Settings:
         """Calls in flight and calls per session for ``row``; a Column's NULL or non-positive value counts as 1."""
         return self.pool or max(row[_POOL] or 1, 1), self.per_session or max(row[_PER_SESSION] or 1, 1)
 
-    def _open_journal(self):
-        if not self.journal:
-            return None
-        from pyspark import TaskContext
-
-        context = TaskContext.get()
-        return Journal(
-            self.journal, context.partitionId(), context.attemptNumber(), self.journal_wait_s, self.journal_watch
-        )
-
-    def _serial(self, rows: Iterator[dict], per_session: int, journal=None) -> Iterator[tuple]:
+    def _serial(self, rows: Iterator[dict], per_session: int) -> Iterator[tuple]:
         session, used = None, 0
         try:
             for row in rows:
@@ -365,12 +323,12 @@ class _Settings:
                         session.close()
                     session, used = self.session(), 0
                 used += 1
-                yield self.call(row, session, journal)
+                yield self.call(row, session)
         finally:
             if session is not None:
                 session.close()
 
-    def _threaded(self, rows: Iterator[dict], pool: int, per_session: int, journal=None) -> Iterator[tuple]:
+    def _threaded(self, rows: Iterator[dict], pool: int, per_session: int) -> Iterator[tuple]:
         local = threading.local()
         opened: list = []
         lock = threading.Lock()
@@ -386,7 +344,7 @@ class _Settings:
                 with lock:
                     opened.append(state["session"])
             state["used"] += 1
-            return self.call(row, state["session"], journal)
+            return self.call(row, state["session"])
 
         window = pool * 4
         pending: deque = deque()

@@ -12,7 +12,6 @@ import tempfile
 import textwrap
 import time
 from collections import Counter, defaultdict
-from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import quote, quote_plus
 
 import pandas as pd
@@ -22,7 +21,6 @@ from pyspark.sql import functions as F
 from conftest import DATA_DIR, assert_same_rows, duckdb_rows
 from rowcall import client, http_request, schema as S
 from rowcall.functions import first_header
-from rowcall.operators.journal import Journal
 from rowcall.plans import bulk, delivery, dispatch, log_analytics
 from rowcall.streaming import dispatch_stream, error_windows
 from rowcall.testing import in_flight_session, service_session
@@ -276,33 +274,6 @@ def test_upsert_twice_gives_the_same_table(spark, sf001):
     assert first.select(columns).exceptAll(second.select(columns)).isEmpty()
 
 
-def test_interleaved_attempts_call_once(tmp_path):
-    # The later attempt claims and looks before the earlier one's claim lands.
-    late, early = (Journal(str(tmp_path), 0, n, wait_s=20) for n in (1, 0))
-    assert late.answered("r1") is None
-    with ThreadPoolExecutor(1) as pool:
-        waiting = pool.submit(early.answered, "r1")
-        time.sleep(0.3)
-        assert not waiting.done()
-        late.record("r1", ("r1", "reply"))
-        assert waiting.result(timeout=10) == ["r1", "reply"]
-        both = [ThreadPoolExecutor(1).submit(j.answered, "r2") for j in (late, early)]
-        time.sleep(0.5)
-        callers = [f.done() and f.result() is None for f in both]
-        assert sum(callers) == 1
-        (late, early)[callers.index(True)].record("r2", ("r2", "reply"))
-        assert both[callers.index(False)].result(timeout=10) == ["r2", "reply"]
-
-
-def test_retry_after_a_crash_does_not_wait(tmp_path):
-    dead = Journal(str(tmp_path), 0, 0, wait_s=120, watch=False)
-    dead.record("r1", ("r1", "reply"))
-    started = time.monotonic()
-    retry = Journal(str(tmp_path), 0, 1, wait_s=120, watch=False)
-    assert retry.answered("r1") == ["r1", "reply"] and retry.answered("r2") is None
-    assert time.monotonic() - started < 5
-
-
 def test_resume_sends_only_unlogged_ids_and_then_nothing(spark, sf001):
     log_path = os.path.join(tempfile.mkdtemp(prefix="run-"), "log")
     first = {r[S.ID] for r in dispatch.resume_dispatch_after_stop(spark, sf001, log_path=log_path).collect()}
@@ -483,14 +454,14 @@ def test_error_windows_over_many_micro_batches(spark, sf01):
     assert_same_rows(error_windows.final_windows(spark, out_path), columns, rows)
 
 
-def test_task_retries_do_not_call_again(tmp_path):
+def test_a_lost_task_repeats_its_calls_under_the_same_keys(tmp_path, sf001):
     script = textwrap.dedent(
         f"""
         import os, sys
         sys.path.insert(0, {REPO!r})
         from pyspark import TaskContext
-        from pyspark.sql import SparkSession, functions as F
-        from rowcall import client, http_request
+        from pyspark.sql import SparkSession
+        from rowcall.plans import careful_dispatch
         from rowcall.testing import service_session
 
         calls = {str(tmp_path)!r}
@@ -498,30 +469,36 @@ def test_task_retries_do_not_call_again(tmp_path):
         class Crash(BaseException):
             pass
 
-        def flaky(row, session, url, headers, params, method, connect_ms, read_ms):
-            ctx = TaskContext.get()
-            done = os.path.join(calls, f"{{ctx.partitionId()}}-{{ctx.attemptNumber()}}")
-            sent = sum(1 for _ in open(done)) if os.path.exists(done) else 0
-            if ctx.attemptNumber() == 0 and sent == 20:
-                raise Crash("made-up executor loss")
-            reply = client.send(session, method, url, headers, params, row.get("__DATA__"), connect_ms, read_ms)
-            with open(done, "a") as f:
-                f.write(str(row["__ID__"]) + "\\n")
-            return reply
+        def flaky():
+            session, task = service_session(), TaskContext.get()
+            send = session.request
+
+            def request(verb, url, **kw):
+                log = os.path.join(calls, f"{{task.partitionId()}}-{{task.attemptNumber()}}")
+                if task.partitionId() == 0 and task.attemptNumber() == 0 and os.path.exists(log) and sum(1 for _ in open(log)) == 20:
+                    raise Crash("made-up executor loss")
+                with open(log, "a") as f:
+                    f.write(kw["headers"]["Idempotency-Key"] + "\\n")
+                return send(verb, url, **kw)
+
+            session.request = request
+            return session
 
         spark = (SparkSession.builder.master("local[2,3]").config("spark.ui.enabled", "false")
                  .config("spark.checkpoint.dir", os.path.join(calls, "ck")).getOrCreate())
-        df = spark.range(200).select(F.col("id").alias("__ID__"), F.lit("http://api.test/echo").alias("__URL__"),
-                                     F.col("id").cast("string").alias("__DATA__")).repartition(2)
-        rows = http_request(df, "POST", session=service_session, request_handler=flaky, journal=os.path.join(calls, "journal")).collect()
-        sent = [l for n in os.listdir(calls) if "-" in n for l in open(os.path.join(calls, n))]
-        print("RESULT", len(rows), len({{r["__ID__"] for r in rows}}), len(sent), len(set(sent)))
+        log = os.path.join(calls, "log")
+        for _ in range(2):  # the second run finds everything landed
+            rows = careful_dispatch.delivery_once_under_task_retries(
+                spark, {sf001!r}, session=flaky, thread_pool_size=1, log_path=log).select("__ID__", "__ERROR__").collect()
+        sent = [l for n in os.listdir(calls) if n[0].isdigit() for l in open(os.path.join(calls, n))]
+        valid = [r for r in rows if not (r["__ERROR__"] or "").startswith("Invalid Method")]
+        print("RESULT", len(rows) - len({{r["__ID__"] for r in rows}}), len(sent) - len(set(sent)), len(set(sent)) - len(valid))
         """
     )
     done = subprocess.run([sys.executable, "-c", script], capture_output=True, text=True, timeout=600)
     result = [line for line in done.stdout.splitlines() if line.startswith("RESULT")]
     assert result, done.stderr[-3000:]
-    assert result[0].split()[1:] == ["200", "200", "200", "200"]
+    assert result[0].split()[1:] == ["0", "20", "0"]
     assert any(name.endswith("-1") for name in os.listdir(tmp_path))
 
 
