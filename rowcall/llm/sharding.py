@@ -146,11 +146,22 @@ def _size(text: str) -> Column:
 def write_shards(docs: DataFrame, shards: int = SHARDS, path: str | None = None) -> DataFrame:
     """Write whole documents, one folder for each shard and in curve order, and return the written table.
 
+    It has the documents' columns, then ``size``, ``shard`` and ``slot``.  A column of
+    the input with one of these names is kept as ``input_`` and its name.
+
     Shards, and the files in them, are narrow in source, language and length at
     once: filters on ``source``, ``lang`` and ``size`` skip most of them.  Copies
     of a text lie next to each other.  ``path`` must be new; without it, the
     table goes to the session's folder for durable results.
     """
+    taken = {c.lower() for c in docs.columns}
+    for c in docs.columns:
+        if c.lower() in ("size", "shard", "slot"):
+            kept = f"input_{c}"
+            while kept.lower() in taken:
+                kept = f"input_{kept}"
+            taken.add(kept.lower())
+            docs = docs.withColumnRenamed(c, kept)
     rows = docs.withColumns({"size": _size("text"), "__crc32": F.crc32(_bytes("text"))})
     dealt = curve_shards(rows, ["source", "lang", "size"], ["__crc32", "doc_id"], shards).drop("__crc32")
     return materialize(dealt.sortWithinPartitions("shard", "slot"), "shards", path, partition_by=["shard"])

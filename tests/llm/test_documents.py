@@ -96,6 +96,16 @@ def test_shard_folders_hold_whole_documents_in_order(docs, rows, tmp_path):
         assert slots == sorted(slots)
 
 
+def test_shards_keep_columns_named_like_their_own(docs, rows):
+    clashing = docs.withColumns({"shard": F.lit("mine"), "Slot": F.lit(1.5), "size": F.col("doc_id"), "input_size": F.lit(7)})
+    got = write_shards(clashing, 5).collect()
+    assert len(got) == len(rows)
+    for r in got:
+        assert (r.input_shard, r.input_Slot, r.input_input_size, r.input_size) == ("mine", 1.5, r.doc_id, 7)
+        assert r["size"] == len((r.text or "").encode()) + 8 and r.shard in range(5)
+    assert {r.doc_id for r in shard_documents(clashing, 5).collect()} == {r[0] for r in rows}
+
+
 def test_texts_that_begin_alike_are_told_apart(spark):
     rows = spark.range(640).select(F.format_string("https://example.com/%03d", F.col("id") % 64).alias("source"))
     cells = quantised(rows.union(spark.sql("SELECT CAST(NULL AS STRING)")), ["source"], 3).groupBy("source").agg(F.collect_set("__source").alias("cells"))
