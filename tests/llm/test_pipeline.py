@@ -7,6 +7,8 @@ import pytest
 
 import corpus_pipeline as pipeline
 
+from .conftest import words_of
+
 needs_tokenizers = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR names no folder")
 
 
@@ -64,7 +66,7 @@ def test_shared_passages_are_cut_and_other_texts_left_alone(spark, docs, rows, f
     given = {r[0]: r[1] for r in rows}
     assert texts.keys() == given.keys()
     assert all(texts[i] == {given[i]} for i in (0, 1, 2, 3, 4, 5, 12, 13))
-    assert texts[10] == {"after it, é ü ñ wide"} and texts[14] == {""}
+    assert texts[10] == {" ".join(words_of(given[10])[50:])} and texts[14] == {""}
     assert texts[9] == {""}  # its row is there twice
 
 
