@@ -20,9 +20,7 @@ import itertools
 import json
 import threading
 import time
-from collections import deque
 from collections.abc import Callable, Generator, Iterable, Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -33,6 +31,7 @@ from pyspark.sql import types as T
 from rowcall import client, schema as S
 from rowcall._shipping import ship_package
 from rowcall.operators._rows import BatchWriter, iter_rows
+from rowcall.operators._threads import side_by_side
 
 _ID_TEXT = "__rowcall_id__"
 
@@ -144,7 +143,8 @@ class _Dialogues:
             call = next(talk, None)
             while call is not None:
                 url, body = call.url, call.body
-                time.sleep(call.pause_ms / 1000)
+                if call.pause_ms:
+                    time.sleep(call.pause_ms / 1000)
                 fields, reply = self._send(call, session)
                 statuses.append(reply.status)
                 echoed = body if call.method.upper() in S.METHODS_WITH_BODY else ""
@@ -206,16 +206,9 @@ class _Dialogues:
                 opened.append(local.session)
             return list(self.hold(chunk, local.session))
 
-        pending: deque = deque()
-        executor = ThreadPoolExecutor(self.pool, thread_name_prefix="rowcall-dialogue")
         try:
-            for chunk in chunks:
-                pending.append(executor.submit(work, chunk))
-                if len(pending) >= 2 * self.pool:
-                    yield from pending.popleft().result()
-            while pending:
-                yield from pending.popleft().result()
+            for results in side_by_side(work, chunks, self.pool, ahead=2 * self.pool):
+                yield from results
         finally:
-            executor.shutdown(wait=True, cancel_futures=True)
             for session in opened:
                 session.close()
