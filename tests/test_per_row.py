@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import json
 
+import pyarrow as pa
 import pytest
 import requests
 from pyspark.sql import functions as F
 
 from rowcall import client, http_request, schema as S
+from rowcall.operators._rows import iter_rows
 from rowcall.testing import service_session
 
 BASE = "http://api.test"
@@ -290,3 +292,11 @@ def test_missing_timeouts_are_the_default(spark):
     got = http_request(rows, "GET", connect_timeout_ms=F.col("ms"), read_timeout_ms=F.col("ms")).collect()
     assert {r[S.ID]: r[S.STATUS_CODE] for r in got} == {"1": 200, "2": None, "3": 200}
     assert "timed out after 1 s" in next(r[S.ERROR] for r in got if r[S.ID] == "2")
+
+
+def test_maps_of_cut_batches_stay_with_their_rows():
+    maps = [[("a", "1"), ("b", None)], None, [], [("c", "3")], [("d", "4"), ("e", "5")]]
+    batch = pa.RecordBatch.from_arrays([pa.array(maps, pa.map_(pa.string(), pa.string()))], ["m"])
+    for start, length in ((0, 5), (1, 4), (1, 1), (2, 2), (3, 2)):
+        got = [row["m"] for row in iter_rows([batch.slice(start, length)])]
+        assert got == [None if m is None else dict(m) for m in maps[start : start + length]]
