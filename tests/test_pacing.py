@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import time
 from collections import Counter, defaultdict
 
 import pytest
@@ -12,6 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from rowcall import http_batch, http_request, schema as S
+from rowcall.operators import per_row
 from rowcall.operators.pacing import RateLimit, rate_limited
 from rowcall.plans import careful_dispatch, dispatch
 
@@ -53,6 +55,16 @@ def test_calls_wait_for_their_earliest_start(spark):
     assert len(got) == 4 and all(r.at is None or r[S.STARTED_AT] >= r.at for r in got)
 
 
+def test_a_start_that_has_passed_costs_no_pause(monkeypatch):
+    slept = []
+    monkeypatch.setattr(per_row.time, "sleep", slept.append)
+    settings = per_row._Settings(gate=None, timed=False)
+    settings._await_start({per_row._NOT_BEFORE: 1})
+    assert not slept
+    settings._await_start({per_row._NOT_BEFORE: int((time.time() + 50) * 1e6)})
+    assert len(slept) == 1 and 40 < slept[0] <= 50
+
+
 def test_rate_limited_dispatch_sends_the_same_requests(spark, sf001):
     got = careful_dispatch.rate_limited_dispatch(spark, sf001, per_second=100).collect()
     plain = dispatch.dispatch_request_queue(spark, sf001).collect()
